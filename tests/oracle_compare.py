@@ -1,0 +1,51 @@
+"""Compare a DataFrame with reference SQL run by DuckDB over the raw tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+from collections import Counter
+
+import duckdb
+
+RAW_TABLES = (
+    "market_orders", "market_order_items", "market_customers", "market_products",
+    "market_sellers", "market_reviews", "market_payments", "market_geolocation",
+    "category_translation",
+)
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return value.normalize() if value == value else value
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    return value
+
+
+def duckdb_rows(sf_dir: str, sql: str):
+    con = duckdb.connect()
+    for name in RAW_TABLES:
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+    rel = con.sql(sql)
+    return rel.columns, [tuple(_norm(v) for v in row) for row in rel.fetchall()]
+
+
+def spark_rows(df):
+    return df.columns, [tuple(_norm(v) for v in row) for row in df.collect()]
+
+
+def compare(df, sf_dir: str, sql: str) -> str | None:
+    """None when equal as multisets (and in column names), else a short description."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(sf_dir, sql)
+    if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
+        return f"columns differ: {s_cols} vs {d_cols}"
+    sc, dc = Counter(s_rows), Counter(d_rows)
+    if sc == dc:
+        return None
+    only_s = list((sc - dc).elements())[:3]
+    only_d = list((dc - sc).elements())[:3]
+    return (f"{len(s_rows)} vs {len(d_rows)} rows; only spark: {only_s}; only duckdb: {only_d}")
