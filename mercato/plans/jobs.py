@@ -16,7 +16,9 @@ from mercato.operators.quality import quality_report as evaluate_checks
 from mercato.plans import models as model_plans
 from mercato.session import warehouse_root
 from mercato.sources.raw import MODEL_SOURCES, read_raw, read_raw_tables
-from mercato.sources.tables import publish_view, read_table, replace_table
+from mercato.sources.ingest import uppercase_columns as upper_names
+from mercato.sources.tables import publish_view, read_table
+from mercato.sources.tables import replace_table as write_table
 
 # Source time zone of the export's time text.
 SOURCE_TZ = "UTC"
@@ -33,7 +35,7 @@ def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     warehouse = warehouse_root(spark)
-    replace_table(_models(spark, root).mart(name), warehouse, name)
+    write_table(_models(spark, root).mart(name), warehouse, name)
     return read_table(spark, warehouse, name)
 
 
@@ -134,3 +136,17 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     warehouse = warehouse_root(spark)
     model_plans.publish_marts(_models(spark, root), warehouse)
     return evaluate_checks(model_plans.read_marts(spark, warehouse))
+
+
+def replace_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw item lines to one table twice (files of at most 50,000 rows); read it back."""
+    items = read_raw(spark, root, "market_order_items")
+    warehouse = warehouse_root(spark)
+    write_table(items, warehouse, "market_order_items_copy")
+    write_table(items, warehouse, "market_order_items_copy")
+    return read_table(spark, warehouse, "market_order_items_copy")
+
+
+def uppercase_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The raw products with every column name upper-cased."""
+    return upper_names(read_raw(spark, root, "market_products"))

@@ -81,3 +81,37 @@ def warehouse_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint dir for one run of one job."""
     return f"{checkpoint_root(spark)}/mercato-{purpose}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Jobs that run Python on executors (``mapInPandas`` and pandas UDFs) refer to
+    helpers of this package.  The package is zipped in memory, written to the
+    shared checkpoint folder and added with ``addPyFile``, once per context.
+    """
+    import io
+    import os
+    import zipfile
+
+    from mercato.sources.archives import write_bytes
+
+    context_id = spark.sparkContext.applicationId
+    if context_id in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    archive.write(full, rel)
+    target = f"{checkpoint_root(spark)}/mercato-package-{uuid.uuid4().hex}.zip"
+    write_bytes(target, buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(context_id)
