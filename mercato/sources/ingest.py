@@ -185,3 +185,27 @@ def load_row_audit(spark: SparkSession, sources: dict[str, str], warehouse: str)
         rows.append((table_name, records, loaded, records == loaded))
     return spark.createDataFrame(
         rows, "table_name string, source_records bigint, loaded_rows bigint, matches boolean")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests: a loaded table
+# equals its source table with upper-cased column names.
+LOADED_TABLE_SQL: dict[str, str] = {
+    stem: "SELECT " + ", ".join(f'{f.name} AS "{f.name.upper()}"' for f in schema.fields)
+    + f" FROM {stem}"
+    for stem, schema in RAW_SCHEMAS.items()
+}
+
+INGEST_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{stem.upper()}' AS table_name, count(*) AS row_count FROM {stem}"
+    for stem in RAW_SCHEMAS)
+
+LOAD_ROW_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{stem.upper()}' AS table_name, count(*) AS source_records, "
+    f"count(*) AS loaded_rows, true AS matches FROM {stem}"
+    for stem in RAW_SCHEMAS)
+
+INGEST_WITH_FAILED_MEMBER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{stem.upper()}' AS table_name, "
+    f"'{'failed' if stem == 'market_reviews' else 'loaded'}' AS status, count(*) AS row_count "
+    f"FROM {stem}"
+    for stem in RAW_SCHEMAS)
