@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import marts
+from mercato.operators import audits, marts, reports
 from mercato.operators.quality import quality_report as evaluate_checks
 from mercato.plans import models as model_plans
 from mercato.session import warehouse_root
-from mercato.sources.raw import MODEL_SOURCES, read_raw, read_raw_tables
 from mercato.sources.ingest import uppercase_columns as upper_names
+from mercato.sources.raw import MODEL_SOURCES, RAW_TABLES, read_raw, read_raw_tables
 from mercato.sources.tables import publish_view, read_table
 from mercato.sources.tables import replace_table as write_table
 
@@ -150,3 +150,54 @@ def replace_table(spark: SparkSession, root: str) -> DataFrame:
 def uppercase_columns(spark: SparkSession, root: str) -> DataFrame:
     """The raw products with every column name upper-cased."""
     return upper_names(read_raw(spark, root, "market_products"))
+
+
+def staging_unique_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of the implied key of each staged table."""
+    m = _models(spark, root)
+    return audits.staging_unique_checks(m.stg_orders, m.stg_customers, m.stg_products,
+                                        m.stg_order_items)
+
+
+def referential_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows without a parent for the six links between the raw tables."""
+    names = ("market_orders", "market_order_items", "market_customers", "market_products",
+             "market_sellers", "market_reviews", "market_payments")
+    return audits.referential_checks(read_raw_tables(spark, root, names))
+
+
+def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row, NULL and distinct counts for every column of the nine raw tables."""
+    return audits.profile_raw_tables(read_raw_tables(spark, root, RAW_TABLES))
+
+
+def negative_amount_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged item lines with a negative price or freight."""
+    return audits.negative_amount_rows(_models(spark, root).stg_order_items)
+
+
+def ascii_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per text column of the nine raw tables: values a US-ASCII decode would reject."""
+    return audits.ascii_audit(read_raw_tables(spark, root, RAW_TABLES))
+
+
+def payment_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows, distinct orders and total value per payment type."""
+    return reports.payment_type_summary(read_raw(spark, root, "market_payments"))
+
+
+def seller_state_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Seller sales rolled up to the seller's state."""
+    return reports.seller_state_performance(
+        _models(spark, root).int_order_items_sales, read_raw(spark, root, "market_sellers"))
+
+
+def repeat_buyer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Persons by number of distinct active orders."""
+    m = _models(spark, root)
+    return reports.repeat_buyer_counts(m.stg_orders, m.stg_customers)
+
+
+def delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per category."""
+    return reports.delivery_days_quantiles(_models(spark, root).items_with_products)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from mercato.operators import intermediate, marts, quality, staging
+import math
+
+from mercato.operators import audits, intermediate, marts, quality, reports, staging
 from mercato.plans import jobs
 from tests.oracle_compare import compare
 
@@ -29,6 +31,15 @@ CASES = {
     "fact_product_performance_english": (jobs.fact_product_performance_english,
                                          marts.FACT_PRODUCT_PERFORMANCE_ENGLISH_SQL),
     "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
+    "staging_unique_checks": (jobs.staging_unique_checks, audits.STAGING_UNIQUE_CHECKS_SQL),
+    "referential_checks": (jobs.referential_checks, audits.REFERENTIAL_CHECKS_SQL),
+    "profile_raw_tables": (jobs.profile_raw_tables, audits.PROFILE_RAW_TABLES_SQL),
+    "negative_amount_rows": (jobs.negative_amount_rows, audits.NEGATIVE_AMOUNT_ROWS_SQL),
+    "ascii_audit": (jobs.ascii_audit, audits.ASCII_AUDIT_SQL),
+    "payment_type_summary": (jobs.payment_type_summary, reports.PAYMENT_TYPE_SUMMARY_SQL),
+    "seller_state_performance": (jobs.seller_state_performance,
+                                 reports.SELLER_STATE_PERFORMANCE_SQL),
+    "repeat_buyer_counts": (jobs.repeat_buyer_counts, reports.REPEAT_BUYER_COUNTS_SQL),
 }
 
 
@@ -71,3 +82,26 @@ def test_build_models_counts_and_rerun(spark, data_dir):
         first["int_orders_clean"][1]
     second = {r["model"]: (r["kind"], r["row_count"]) for r in jobs.build_models(spark, root).collect()}
     assert first == second
+
+
+def test_delivery_quantiles_within_rank_bound(spark, data_dir):
+    """Each quantile must sit within max(1, 1% of n) positions of ceil(q * n)."""
+    root = f"{data_dir}/sf0.01"
+    days: dict[str, list[int]] = {}
+    for row in jobs.items_with_products(spark, root).collect():
+        if row["order_delivery_days"] is not None:
+            days.setdefault(row["product_category_name"], []).append(row["order_delivery_days"])
+    result = jobs.delivery_days_quantiles(spark, root).collect()
+    assert len(result) == len({r["product_category_name"] for r in
+                               jobs.items_with_products(spark, root).collect()})
+    for row in result:
+        values = sorted(days.get(row["product_category_name"], []))
+        assert row["n_days"] == len(values)
+        if not values:
+            assert row["p50_days"] is None and row["p90_days"] is None
+            continue
+        for q, got in ((0.5, row["p50_days"]), (0.9, row["p90_days"])):
+            target = math.ceil(q * len(values))
+            slack = max(1, 0.01 * len(values))
+            positions = [i + 1 for i, v in enumerate(values) if v == got]
+            assert positions and min(abs(p - target) for p in positions) <= slack
