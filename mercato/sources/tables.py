@@ -45,7 +45,7 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     # Milliseconds first so versions sort by write time; the suffix keeps
     # concurrent writers apart.
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
@@ -60,7 +60,7 @@ def replace_table(df: DataFrame, root: str, name: str,
     current.
     """
     spark = df.sparkSession
-    version = _new_version()
+    version = new_version()
     base = table_dir(root, name)
     observation = Observation(f"rows_{name}_{version}".replace("-", "_"))
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
