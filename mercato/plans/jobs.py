@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import audits, marts, reports
+from mercato.operators import audits, marts, predictive, reports
 from mercato.operators.quality import quality_report as evaluate_checks
 from mercato.plans import models as model_plans
 from mercato.session import warehouse_root
@@ -201,3 +201,28 @@ def repeat_buyer_counts(spark: SparkSession, root: str) -> DataFrame:
 def delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per category."""
     return reports.delivery_days_quantiles(_models(spark, root).items_with_products)
+
+
+def review_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each later review will be low, learned from earlier orders."""
+    t = read_raw_tables(spark, root, (
+        "market_reviews", "market_orders", "market_order_items", "market_products",
+        "market_customers", "market_sellers", "market_payments"))
+    return predictive.review_score_model(
+        t["market_reviews"], t["market_orders"], t["market_order_items"], t["market_products"],
+        t["market_customers"], t["market_sellers"], t["market_payments"])
+
+
+def late_delivery_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability, at purchase time, that each later order arrives after its estimate."""
+    t = read_raw_tables(spark, root, (
+        "market_orders", "market_order_items", "market_products", "market_customers",
+        "market_sellers"))
+    return predictive.late_delivery_forecast(
+        t["market_orders"], t["market_order_items"], t["market_products"],
+        t["market_customers"], t["market_sellers"])
+
+
+def zip_area_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery areas: zip prefixes clustered by their median coordinates."""
+    return predictive.zip_area_clusters(read_raw(spark, root, "market_geolocation"))
