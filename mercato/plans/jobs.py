@@ -17,8 +17,7 @@ from mercato.plans import models as model_plans
 from mercato.session import warehouse_root
 from mercato.sources.ingest import uppercase_columns as upper_names
 from mercato.sources.raw import MODEL_SOURCES, RAW_TABLES, read_raw, read_raw_tables
-from mercato.sources.tables import publish_view, read_table
-from mercato.sources.tables import replace_table as write_table
+from mercato.sources.tables import publish_view, write_version
 
 # Source time zone of the export's time text.
 SOURCE_TZ = "UTC"
@@ -34,9 +33,7 @@ def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    warehouse = warehouse_root(spark)
-    write_table(_models(spark, root).mart(name), warehouse, name)
-    return read_table(spark, warehouse, name)
+    return write_version(_models(spark, root).mart(name), warehouse_root(spark), name).read(spark)
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -133,18 +130,16 @@ def build_models(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the four marts, then evaluate the 24 checks on the stored copies."""
-    warehouse = warehouse_root(spark)
-    model_plans.publish_marts(_models(spark, root), warehouse)
-    return evaluate_checks(model_plans.read_marts(spark, warehouse))
+    written = model_plans.publish_marts(_models(spark, root), warehouse_root(spark))
+    return evaluate_checks({name: version.read(spark) for name, version in written.items()})
 
 
 def replace_table(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw item lines to one table twice (files of at most 50,000 rows); read it back."""
     items = read_raw(spark, root, "market_order_items")
     warehouse = warehouse_root(spark)
-    write_table(items, warehouse, "market_order_items_copy")
-    write_table(items, warehouse, "market_order_items_copy")
-    return read_table(spark, warehouse, "market_order_items_copy")
+    write_version(items, warehouse, "market_order_items_copy")
+    return write_version(items, warehouse, "market_order_items_copy").read(spark)
 
 
 def uppercase_columns(spark: SparkSession, root: str) -> DataFrame:

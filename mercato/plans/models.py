@@ -9,13 +9,15 @@ Views are registered by name; marts are written as full-refresh tables.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators import intermediate, marts, staging
-from mercato.sources.tables import publish_view, read_table, replace_table
+from mercato.sources.tables import TableVersion, publish_view, read_table, write_version
 
 log = logging.getLogger(__name__)
 
@@ -40,22 +42,62 @@ def _lower_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-@dataclass
 class Models:
-    """The thirteen models as lazy DataFrames."""
-
-    stg_orders: DataFrame
-    stg_order_items: DataFrame
-    stg_customers: DataFrame
-    stg_products: DataFrame
-    int_orders_clean: DataFrame
-    int_products_clean: DataFrame
-    int_order_items_sales: DataFrame
-    int_orders_join_customers: DataFrame
-    int_order_items_join_orders: DataFrame
-    items_with_products: DataFrame
+    """The models over a set of raw tables, each defined on first use.
+
+    Defining a DataFrame costs a round of analysis on the driver, so a job that
+    needs one mart only defines the models on its path.
+    """
+
+    def __init__(self, raw: dict[str, DataFrame], source_tz: str):
+        self.raw = raw
+        self.source_tz = source_tz
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return staging.stg_orders(_lower_columns(self.raw["market_orders"]), self.source_tz)
+
+    @cached_property
+    def stg_order_items(self) -> DataFrame:
+        return staging.stg_order_items(_lower_columns(self.raw["market_order_items"]),
+                                       self.source_tz)
+
+    @cached_property
+    def stg_customers(self) -> DataFrame:
+        return staging.stg_customers(_lower_columns(self.raw["market_customers"]))
+
+    @cached_property
+    def stg_products(self) -> DataFrame:
+        return staging.stg_products(_lower_columns(self.raw["market_products"]))
+
+    @cached_property
+    def int_orders_clean(self) -> DataFrame:
+        return intermediate.int_orders_clean(self.stg_orders)
+
+    @cached_property
+    def int_products_clean(self) -> DataFrame:
+        return intermediate.int_products_clean(self.stg_products)
+
+    @cached_property
+    def int_order_items_sales(self) -> DataFrame:
+        return intermediate.int_order_items_sales(self.stg_order_items)
+
+    @cached_property
+    def int_orders_join_customers(self) -> DataFrame:
+        return intermediate.int_orders_join_customers(self.stg_orders, self.stg_customers)
+
+    @cached_property
+    def int_order_items_join_orders(self) -> DataFrame:
+        return intermediate.int_order_items_join_orders(self.stg_order_items, self.stg_orders)
+
+    @cached_property
+    def items_with_products(self) -> DataFrame:
+        return intermediate.items_with_products(self.int_order_items_join_orders,
+                                                self.stg_products)
 
     def view(self, name: str) -> DataFrame:
+        if name not in VIEW_NAMES and name != "items_with_products":
+            raise KeyError(name)
         return getattr(self, name)
 
     def mart(self, name: str) -> DataFrame:
@@ -71,27 +113,11 @@ class Models:
 
 
 def define_models(raw: dict[str, DataFrame], source_tz: str) -> Models:
-    """Wire the models over raw tables keyed market_orders, market_order_items, ...
+    """The models over raw tables keyed market_orders, market_order_items, ...
 
     Raw column names may be in any case (loaded tables are upper-cased).
     """
-    orders = staging.stg_orders(_lower_columns(raw["market_orders"]), source_tz)
-    items = staging.stg_order_items(_lower_columns(raw["market_order_items"]), source_tz)
-    customers = staging.stg_customers(_lower_columns(raw["market_customers"]))
-    products = staging.stg_products(_lower_columns(raw["market_products"]))
-    items_orders = intermediate.int_order_items_join_orders(items, orders)
-    return Models(
-        stg_orders=orders,
-        stg_order_items=items,
-        stg_customers=customers,
-        stg_products=products,
-        int_orders_clean=intermediate.int_orders_clean(orders),
-        int_products_clean=intermediate.int_products_clean(products),
-        int_order_items_sales=intermediate.int_order_items_sales(items),
-        int_orders_join_customers=intermediate.int_orders_join_customers(orders, customers),
-        int_order_items_join_orders=items_orders,
-        items_with_products=intermediate.items_with_products(items_orders, products),
-    )
+    return Models(raw, source_tz)
 
 
 def publish_views(models: Models) -> None:
@@ -99,10 +125,17 @@ def publish_views(models: Models) -> None:
         publish_view(models.view(name), name)
 
 
-def publish_marts(models: Models, warehouse: str,
-                  names: tuple[str, ...] = MART_NAMES) -> dict[str, int]:
-    """Write each mart as a full-refresh table; returns rows written per mart."""
-    return {name: replace_table(models.mart(name), warehouse, name) for name in names}
+def publish_marts(models: Models, warehouse: str, names: tuple[str, ...] = MART_NAMES,
+                  parallel: int = 4) -> dict[str, TableVersion]:
+    """Write each mart as a full-refresh table; returns the committed version of each.
+
+    The marts are independent jobs, so they are submitted from several driver
+    threads and Spark schedules their stages side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_version, models.mart(name), warehouse, name)
+                   for name in names}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def read_marts(spark: SparkSession, warehouse: str,
@@ -110,6 +143,14 @@ def read_marts(spark: SparkSession, warehouse: str,
     return {name: read_table(spark, warehouse, name) for name in names}
 
 
+def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several DataFrames in one job (a union of one-row counts)."""
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+              for name, df in frames.items()]
+    union = reduce(lambda a, b: a.unionByName(b), counts)
+    return {row["name"]: row["n"] for row in union.collect()}
+
+
 def build_models(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
                  source_tz: str = "UTC") -> DataFrame:
     """Register the nine views, write the four marts; one (model, kind, row_count) row each.
@@ -120,9 +161,10 @@ def build_models(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
     """
     models = define_models(raw, source_tz)
     publish_views(models)
-    rows = [(name, "view", spark.table(name).count()) for name in VIEW_NAMES]
+    view_counts = count_rows({name: spark.table(name) for name in VIEW_NAMES})
+    rows = [(name, "view", view_counts[name]) for name in VIEW_NAMES]
     written = publish_marts(models, warehouse)
-    rows += [(name, "table", written[name]) for name in MART_NAMES]
+    rows += [(name, "table", written[name].rows) for name in MART_NAMES]
     for name, kind, count in rows:
         log.info("model %s (%s): %d rows", name, kind, count)
     return spark.createDataFrame(rows, BUILD_SCHEMA)

@@ -97,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    from mercato.sources.archives import write_bytes
+    from mercato.sources.files import write_bytes
 
     context_id = spark.sparkContext.applicationId
     if context_id in _SHIPPED:

@@ -19,9 +19,7 @@ A corrupt archive, or a member whose path is absolute or climbs out with
 from __future__ import annotations
 
 import io
-import os
 import posixpath
-import uuid
 import zipfile
 from collections.abc import Iterator
 
@@ -29,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import ship_package
+from mercato.sources.files import local_path, write_bytes
 
 UNPACKED_SCHEMA = "archive string, member string, content binary, size bigint"
 EXTRACTED_SCHEMA = "archive string, member string, path string, size bigint, utf8_valid boolean, error string"
@@ -91,41 +90,6 @@ def unpack_archives(spark: SparkSession, path: str) -> DataFrame:
     return _read_archives(spark, path).mapInPandas(unpack, UNPACKED_SCHEMA)
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
-
-
-def write_bytes(path: str, data: bytes) -> None:
-    """Write a whole file on a local/shared mount or any file system pyarrow reaches.
-
-    The bytes go to a temporary name first and are then renamed, so a retried
-    task never leaves a half-written member behind a complete name.
-    """
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.tmp-{uuid.uuid4().hex}"
-        with open(tmp, "wb") as handle:
-            handle.write(data)
-        os.replace(tmp, local)
-        return
-    from pyarrow import fs as pafs
-
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    filesystem.create_dir(posixpath.dirname(inner), recursive=True)
-    tmp = f"{inner}.tmp-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(tmp) as handle:
-        handle.write(data)
-    filesystem.move(tmp, inner)
-
-
 def extract_archives(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Executors write every member to ``<target>/<archive>/<member>``.
 

@@ -61,8 +61,13 @@ def raw_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw table; column pruning and filters reach the Parquet reader."""
-    return spark.read.parquet(raw_path(root, name))
+    """Scan one raw table with its declared schema (no footer inference).
+
+    Column pruning and filters reach the Parquet reader.
+    """
+    schema = RAW_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(raw_path(root, name))
 
 
 def read_raw_tables(spark: SparkSession, root: str,

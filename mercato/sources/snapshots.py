@@ -12,7 +12,10 @@ and a batch id already in the log is skipped.
 Layout::
 
     <root>/<name>/<part>/v-<version>/part-*.parquet
-    <root>/<name>/commits/part-*.json
+    <root>/<name>/commits/<seq>.<batch id>.json
+
+The commit file names carry the sequence number and the batch id, so the
+newest commit and the applied batches are known from the folder listing.
 
 Parts are either *replaced* (the new folder supersedes the old one) or
 *appended* (the new folder is added to the part's list).  Appending keeps the
@@ -23,23 +26,19 @@ Commits assume one writer per store at a time.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.sources.files import list_names, read_bytes, write_bytes
 from mercato.sources.tables import ROWS_PER_FILE, new_version
 
 log = logging.getLogger(__name__)
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-    T.StructField("rows", T.MapType(T.StringType(), T.LongType())),
-    T.StructField("committed_at", T.TimestampType()),
-])
 
 
 class SnapshotStore:
@@ -53,28 +52,23 @@ class SnapshotStore:
         self._latest: dict | None = None
         self._loaded = False
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.base}/commits")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _commit_names(self) -> list[str]:
+        return list_names(f"{self.base}/commits", ".json")
 
     def latest(self) -> dict | None:
         """The newest commit record, or None for an empty store."""
         if not self._loaded:
-            commits = self._commits()
-            row = None if commits is None else commits.orderBy(F.col("seq").desc()).first()
-            self._latest = None if row is None else row.asDict(recursive=True)
+            names = self._commit_names()
+            self._latest = (json.loads(read_bytes(f"{self.base}/commits/{names[-1]}"))
+                            if names else None)
             self._loaded = True
         return self._latest
 
     def applied(self, batch_id: str) -> bool:
-        commits = self._commits()
-        if commits is None:
-            return False
-        return not commits.where(F.col("batch_id") == batch_id).isEmpty()
+        """Whether a commit for ``batch_id`` exists."""
+        wanted = quote(batch_id, safe="")
+        return any(name.split(".", 1)[1][:-len(".json")] == wanted
+                   for name in self._commit_names())
 
     def read(self, part: str) -> DataFrame:
         """Current content of a part (empty with its schema when never written)."""
@@ -110,10 +104,10 @@ class SnapshotStore:
                 else:
                     parts[part] = parts.get(part, []) + [folder]
         seq = 0 if latest is None else latest["seq"] + 1
-        record = self.spark.createDataFrame(
-            [(seq, batch_id, parts, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(f"{self.base}/commits")
+        record = {"seq": seq, "batch_id": batch_id, "parts": parts, "rows": rows,
+                  "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        write_bytes(f"{self.base}/commits/{seq:012d}.{quote(batch_id, safe='')}.json",
+                    json.dumps(record).encode("utf-8"))
         self._loaded = False
         log.info("store %s: batch %s committed as #%d", self.base, batch_id, seq)
         return rows

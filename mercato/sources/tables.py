@@ -8,8 +8,12 @@ committed version, so a failed or interrupted write is never visible and the
 previous copy stays readable.  Both the data and the log are written by Spark,
 so the layout works the same on a local disk, HDFS or an object store:
 
-    <root>/<name>/v-<version>/part-*.parquet
-    <root>/<name>/commits/part-*.json      one {"version", "row_count", "committed_at"} per write
+    <root>/<name>/v-<version>/part-*.parquet    data, written by Spark
+    <root>/<name>/commits/<version>.json        one small record per committed write
+
+Versions start with the write time, so the newest commit is found from the
+folder listing alone; the record holds the row count and the schema, so reading
+a table needs no footer scan to infer it.
 
 Older versions are kept; removing them is left to the operator's retention job.
 """
@@ -17,24 +21,23 @@ Older versions are kept; removing them is left to the operator's retention job.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.sources.files import list_names, read_bytes, write_bytes
+
 log = logging.getLogger(__name__)
 
 # Largest number of rows written to a single data file.
 ROWS_PER_FILE = 50_000
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
 
 
 class TableNotFoundError(FileNotFoundError):
@@ -51,50 +54,69 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_table(df: DataFrame, root: str, name: str,
-                  rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Replace table ``name`` under ``root`` with ``df``; return the rows written.
+@dataclass(frozen=True)
+class TableVersion:
+    """One committed version of a table: where its files are, its schema and row count."""
+
+    path: str
+    schema: T.StructType
+    rows: int
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        # The schema is known, so no footer has to be read to infer it.
+        return spark.read.schema(self.schema).parquet(self.path)
+
+
+def write_version(df: DataFrame, root: str, name: str,
+                  rows_per_file: int = ROWS_PER_FILE) -> TableVersion:
+    """Write ``df`` as the new current version of table ``name`` under ``root``.
 
     The row count is gathered by an ``Observation`` during the write itself, so
     the data is read once.  Any error propagates and leaves the previous version
     current.
     """
-    spark = df.sparkSession
     version = new_version()
     base = table_dir(root, name)
+    path = f"{base}/v-{version}"
     observation = Observation(f"rows_{name}_{version}".replace("-", "_"))
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (counted.write.mode("errorifexists")
      .option("maxRecordsPerFile", rows_per_file)
-     .parquet(f"{base}/v-{version}"))
+     .parquet(path))
     rows = int(observation.get["rows"])
-    commit = spark.createDataFrame(
-        [(version, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(f"{base}/commits")
+    record = {"version": version, "row_count": rows, "schema": df.schema.jsonValue(),
+              "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    write_bytes(f"{base}/commits/{version}.json", json.dumps(record).encode("utf-8"))
     log.info("table %s replaced: %d rows (version %s)", name, rows, version)
-    return rows
+    return TableVersion(path, df.schema, rows)
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str:
+def replace_table(df: DataFrame, root: str, name: str,
+                  rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Replace table ``name`` under ``root`` with ``df``; return the rows written."""
+    return write_version(df, root, name, rows_per_file).rows
+
+
+def current(spark: SparkSession, root: str, name: str) -> TableVersion:
     """Newest committed version of a table."""
-    commits_path = f"{table_dir(root, name)}/commits"
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(commits_path)
-        latest = commits.agg(F.max("version").alias("v")).first()
-    except Exception as exc:  # the commit log does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise TableNotFoundError(f"table {name} has no committed version") from exc
-        raise
-    if latest is None or latest["v"] is None:
+    commits = f"{table_dir(root, name)}/commits"
+    names = [n for n in list_names(commits, ".json") if n[:1].isdigit()]
+    if not names:
         raise TableNotFoundError(f"table {name} has no committed version")
-    return latest["v"]
+    record = json.loads(read_bytes(f"{commits}/{names[-1]}"))
+    schema = T.StructType.fromJson(record["schema"])
+    return TableVersion(f"{table_dir(root, name)}/v-{record['version']}", schema,
+                        record["row_count"])
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str:
+    """Version id of the newest committed version of a table."""
+    return current(spark, root, name).path.rsplit("/v-", 1)[1]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the newest committed version of a table."""
-    version = current_version(spark, root, name)
-    return spark.read.parquet(f"{table_dir(root, name)}/v-{version}")
+    return current(spark, root, name).read(spark)
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import ship_package
-from mercato.sources.archives import write_bytes
+from mercato.sources.files import write_bytes
 
 REPORT_SCHEMA = "file_name string, ok boolean, error string, output string"
 

@@ -9,12 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
-from mercato.sources.archives import (
-    UnsafeMemberError,
-    local_path,
-    safe_member_path,
-    unpack_archives,
-)
+from mercato.sources.archives import UnsafeMemberError, safe_member_path, unpack_archives
+from mercato.sources.files import local_path
 from mercato.sources.csv import (
     EmptyInputError,
     read_csv_checked,

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from mercato.plans.jobs import fact_orders
-from mercato.sources.archives import local_path
+from mercato.sources.files import local_path
 from mercato.sources.csv import write_csv
 from mercato.sources.raw import RAW_SCHEMAS, read_raw
 from mercato.streaming import files as file_streams
