@@ -27,6 +27,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -37,12 +38,22 @@ WAREHOUSE_SETTING = "spark.mercato.warehouse"
 
 
 def build_session(master: str | None = None, app_name: str = "mercato",
-                  settings: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's settings."""
+                  settings: dict[str, str] | None = None,
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package's settings.
+
+    ``shuffle_partitions`` sets the number of partitions a shuffle starts with;
+    adaptive execution then coalesces them to about 256 MB each.  Size it from
+    the largest shuffle (for example shuffle bytes / 128 MB: 100 TB of item lines
+    needs tens of thousands), because AQE can merge small partitions but cannot
+    split a large one that is not skewed.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     merged = dict(DEFAULT_SETTINGS)
+    if shuffle_partitions:
+        merged["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     merged.update(settings or {})
     for key, value in merged.items():
         builder = builder.config(key, value)

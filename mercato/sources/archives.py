@@ -18,6 +18,7 @@ A corrupt archive, or a member whose path is absolute or climbs out with
 
 from __future__ import annotations
 
+import codecs
 import io
 import posixpath
 import zipfile
@@ -27,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import ship_package
-from mercato.sources.files import local_path, write_bytes
+from mercato.sources.files import write_chunks
 
 UNPACKED_SCHEMA = "archive string, member string, content binary, size bigint"
 EXTRACTED_SCHEMA = "archive string, member string, path string, size bigint, utf8_valid boolean, error string"
@@ -90,12 +91,47 @@ def unpack_archives(spark: SparkSession, path: str) -> DataFrame:
     return _read_archives(spark, path).mapInPandas(unpack, UNPACKED_SCHEMA)
 
 
+# Bytes copied at a time when a member is written out.
+CHUNK_BYTES = 8 * 1024 * 1024
+
+
+class _Utf8Check:
+    """Counts and strictly decodes a member's bytes while they are copied."""
+
+    def __init__(self, member: str):
+        self.member = member
+        self.size = 0
+        self.valid = True
+        self.error: str | None = None
+        self._decoder = codecs.getincrementaldecoder("utf-8")(errors="strict")
+
+    def _feed(self, chunk: bytes, final: bool = False) -> None:
+        if not self.valid:
+            return
+        try:
+            self._decoder.decode(chunk, final=final)
+        except UnicodeDecodeError as exc:
+            self.valid = False
+            self.error = f"{self.member}: invalid UTF-8 near byte {self.size}: {exc.reason}"
+
+    def watch(self, archive: zipfile.ZipFile, info: zipfile.ZipInfo):
+        with archive.open(info) as source:
+            while True:
+                chunk = source.read(CHUNK_BYTES)
+                if not chunk:
+                    break
+                self._feed(chunk)
+                self.size += len(chunk)
+                yield chunk
+        self._feed(b"", final=True)
+
+
 def extract_archives(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Executors write every member to ``<target>/<archive>/<member>``.
 
     Returns one row per member with the written path, its size, and whether
-    its bytes decode strictly as UTF-8 (checked in the same task, while the
-    bytes are in memory).
+    its bytes decode strictly as UTF-8 (checked in the same task while the
+    member is copied in chunks, so a task holds one chunk of a member at a time).
     """
     ship_package(spark)
     target = target.rstrip("/")
@@ -106,15 +142,11 @@ def extract_archives(spark: SparkSession, path: str, target: str) -> DataFrame:
             for archive_path, content in zip(batch["path"], batch["content"]):
                 archive_name = _archive_name(archive_path)
                 for member, info, archive in _members(archive_path, content):
-                    data = archive.read(info)
                     destination = f"{target}/{archive_name}/{member}"
-                    write_bytes(destination, data)
-                    try:
-                        data.decode("utf-8", errors="strict")
-                        valid, error = True, None
-                    except UnicodeDecodeError as exc:
-                        valid, error = False, f"{member}: {exc}"
-                    rows.append((archive_name, member, destination, len(data), valid, error))
+                    check = _Utf8Check(member)
+                    write_chunks(destination, check.watch(archive, info))
+                    rows.append((archive_name, member, destination, check.size, check.valid,
+                                 check.error))
             yield pd.DataFrame(rows, columns=[
                 "archive", "member", "path", "size", "utf8_valid", "error"])
 

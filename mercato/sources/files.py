@@ -29,7 +29,12 @@ def _remote(path: str):
 
 
 def write_bytes(path: str, data: bytes) -> None:
-    """Write a whole file; the bytes go to a temporary name first and are then renamed.
+    """Write a whole file; see :func:`write_chunks`."""
+    write_chunks(path, [data])
+
+
+def write_chunks(path: str, chunks) -> None:
+    """Write a file from an iterable of byte chunks, to a temporary name first, then rename.
 
     A retried task or an interrupted writer never leaves a half-written file
     behind a complete name.
@@ -39,14 +44,16 @@ def write_bytes(path: str, data: bytes) -> None:
         os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
         tmp = f"{local}.tmp-{uuid.uuid4().hex}"
         with open(tmp, "wb") as handle:
-            handle.write(data)
+            for chunk in chunks:
+                handle.write(chunk)
         os.replace(tmp, local)
         return
     filesystem, inner = _remote(path)
     filesystem.create_dir(posixpath.dirname(inner), recursive=True)
     tmp = f"{inner}.tmp-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(tmp) as handle:
-        handle.write(data)
+        for chunk in chunks:
+            handle.write(chunk)
     filesystem.move(tmp, inner)
 
 
