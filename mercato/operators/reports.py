@@ -1,15 +1,20 @@
-"""Reports beyond the four marts: payments, seller states, repeat buyers, delivery quantiles."""
+"""Reports beyond the four marts.
+
+Payments by type, sales by seller state, repeat buyers, delivery-day quantiles,
+seller delivery lateness and review scores by category.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import is_active, to_money
+from mercato.functions.columns import exact_avg, is_active, local_date, to_money
 from mercato.operators.intermediate import (
     INT_ORDER_ITEMS_SALES_SQL,
     INT_ORDERS_JOIN_CUSTOMERS_SQL,
 )
+from mercato.operators.staging import STG_ORDERS_SQL, STG_PRODUCTS_SQL
 
 # Rank error bound of percentile_approx is 1 / accuracy of the group's row count.
 QUANTILE_ACCURACY = 10_000
@@ -67,6 +72,51 @@ def delivery_days_quantiles(items_products: DataFrame,
                     F.col("q")[1].cast("int").alias("p90_days")))
 
 
+def seller_delivery_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, those delivered after the estimate, and the mean delay.
+
+    Counts use item lines of order rows whose status is exactly 'delivered' and
+    whose delivery time is known; dates are local calendar dates.  The delay is
+    delivery date minus estimated date, averaged over lines (negative = early).
+    """
+    delivered = orders.where((F.col("order_status") == "delivered")
+                             & F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id",
+        F.datediff(local_date("order_delivered_customer_date"),
+                   local_date("order_estimated_delivery_date")).alias("delay_days"))
+    lines = items.select("seller_id", "order_id").join(delivered, "order_id", "inner")
+    late = F.col("delay_days") > 0
+    counted = lines.groupBy("seller_id").agg(
+        F.countDistinct("order_id").alias("delivered_orders"),
+        F.countDistinct(F.when(late, F.col("order_id"))).alias("late_orders"),
+        exact_avg("delay_days").alias("avg_delay_days"))
+    return counted.select(
+        "seller_id", "delivered_orders", "late_orders",
+        (F.col("late_orders").cast("decimal(20,0)") / F.col("delivered_orders"))
+        .cast("decimal(7,6)").alias("late_share"),
+        "avg_delay_days")
+
+
+def category_review_scores(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category: reviewed orders, mean review score and share of low scores (1-2).
+
+    A (review, order) pair counts once for every category among its order's
+    lines; uncategorized products and reviews of orders without lines drop out.
+    """
+    pairs = reviews.select("review_id", "order_id", "review_score").distinct()
+    categories = (items.select("order_id", "product_id")
+                  .join(products.where(F.col("product_category_name").isNotNull())
+                        .select("product_id", "product_category_name"), "product_id", "inner")
+                  .select("order_id", F.col("product_category_name").alias("category"))
+                  .distinct())
+    scored = pairs.join(categories, "order_id", "inner")
+    low = (F.col("review_score") <= 2).cast("int")
+    return scored.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        exact_avg("review_score").alias("avg_score"),
+        exact_avg(low).alias("low_share"))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,
@@ -87,3 +137,40 @@ WITH oc AS ({INT_ORDERS_JOIN_CUSTOMERS_SQL}),
 p AS (SELECT customer_unique_id, count(DISTINCT order_id) AS n FROM oc GROUP BY 1)
 SELECT n AS orders_per_person, count(*) AS persons FROM p GROUP BY n
 """
+
+SELLER_DELIVERY_SCORECARD_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}),
+d AS (SELECT order_id, CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+        CAST(order_delivered_customer_date AS DATE)) AS BIGINT) AS delay_days
+      FROM o WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+l AS (SELECT i.seller_id, i.order_id, d.delay_days FROM market_order_items i JOIN d
+      ON i.order_id = d.order_id),
+g AS (SELECT seller_id, count(DISTINCT order_id) AS delivered_orders,
+        count(DISTINCT CASE WHEN delay_days > 0 THEN order_id END) AS late_orders,
+        sum(delay_days) AS s, count(delay_days) AS n
+      FROM l GROUP BY seller_id)
+SELECT seller_id, delivered_orders, late_orders,
+  CAST(CAST((2 * late_orders * 1000000 + delivered_orders) // (2 * delivered_orders) AS DECIMAL(38,0))
+       * 0.000001 AS DECIMAL(7,6)) AS late_share,
+  CAST(CAST(sign(s) * ((2 * abs(s) * 1000000 + n) // (2 * n)) AS DECIMAL(38,0))
+       * 0.000001 AS DECIMAL(25,6)) AS avg_delay_days
+FROM g
+"""
+
+CATEGORY_REVIEW_SCORES_SQL = f"""
+WITH p AS ({STG_PRODUCTS_SQL}),
+pairs AS (SELECT DISTINCT review_id, order_id, review_score FROM market_reviews),
+cats AS (SELECT DISTINCT i.order_id, p.product_category_name AS category
+         FROM market_order_items i JOIN p ON i.product_id = p.product_id
+         WHERE p.product_category_name IS NOT NULL),
+s AS (SELECT c.category, r.review_score, CASE WHEN r.review_score <= 2 THEN 1 ELSE 0 END AS low
+      FROM pairs r JOIN cats c ON r.order_id = c.order_id),
+g AS (SELECT category, count(*) AS n_reviews, sum(review_score) AS s, count(review_score) AS n,
+        sum(low) AS s_low FROM s GROUP BY category)
+SELECT category, n_reviews,
+  CAST(CAST(sign(s) * ((2 * abs(s) * 1000000 + n) // (2 * n)) AS DECIMAL(38,0))
+       * 0.000001 AS DECIMAL(25,6)) AS avg_score,
+  CAST(CAST(sign(s_low) * ((2 * abs(s_low) * 1000000 + n_reviews) // (2 * n_reviews)) AS DECIMAL(38,0))
+       * 0.000001 AS DECIMAL(25,6)) AS low_share
+FROM g
+"""

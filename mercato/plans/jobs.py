@@ -221,3 +221,16 @@ def late_delivery_forecast(spark: SparkSession, root: str) -> DataFrame:
 def zip_area_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Delivery areas: zip prefixes clustered by their median coordinates."""
     return predictive.zip_area_clusters(read_raw(spark, root, "market_geolocation"))
+
+
+def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: delivered orders, late deliveries and the mean delay against the estimate."""
+    m = _models(spark, root)
+    return reports.seller_delivery_scorecard(m.stg_order_items, m.stg_orders)
+
+
+def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per product category: reviewed orders, mean score and share of low scores."""
+    m = _models(spark, root)
+    return reports.category_review_scores(read_raw(spark, root, "market_reviews"),
+                                          m.stg_order_items, m.stg_products)

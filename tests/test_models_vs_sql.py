@@ -40,6 +40,9 @@ CASES = {
     "seller_state_performance": (jobs.seller_state_performance,
                                  reports.SELLER_STATE_PERFORMANCE_SQL),
     "repeat_buyer_counts": (jobs.repeat_buyer_counts, reports.REPEAT_BUYER_COUNTS_SQL),
+    "seller_delivery_scorecard": (jobs.seller_delivery_scorecard,
+                                  reports.SELLER_DELIVERY_SCORECARD_SQL),
+    "category_review_scores": (jobs.category_review_scores, reports.CATEGORY_REVIEW_SCORES_SQL),
 }
 
 
