@@ -65,7 +65,7 @@ def item_features(items_raw: DataFrame, products_raw: DataFrame) -> DataFrame:
         F.sum("weight").alias("total_weight"),
         F.sum("volume").alias("total_volume"),
         F.avg("photos").alias("avg_photos"),
-        F.first("seller_id", ignorenulls=True).alias("main_seller_id"))
+        F.min("seller_id").alias("main_seller_id"))
 
 
 def place_features(orders: DataFrame, customers_raw: DataFrame, sellers_raw: DataFrame,
@@ -132,7 +132,14 @@ def _train_and_score(examples: DataFrame, label: str, features: list[str],
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     model = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
                           stepSize=0.1, seed=SEED)
-    fitted = Pipeline(stages=[assembler, model]).fit(filled.where(train_mask))
+    # The trees sample their split candidates; a fixed partitioning (one partition
+    # per core of the cluster) and row order of the training rows make that
+    # sample, and so the model, repeatable.
+    partitions = examples.sparkSession.sparkContext.defaultParallelism
+    training = (filled.where(train_mask)
+                .repartition(partitions, *id_columns[:2])
+                .sortWithinPartitions(*id_columns[:2]))
+    fitted = Pipeline(stages=[assembler, model]).fit(training)
     scored = fitted.transform(filled.where(score_mask))
     return scored.select(*id_columns,
                          vector_to_array("probability")[1].alias(output))
