@@ -131,7 +131,7 @@ def ascii_audit(raw: dict[str, DataFrame]) -> DataFrame:
     return _union([ascii_audit_table(df, name) for name, df in raw.items()])
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 STAGING_UNIQUE_CHECKS_SQL = f"""
 WITH i AS ({STG_ORDER_ITEMS_SQL})
 SELECT 'stg_orders' AS model, 'order_id' AS key_column, order_id AS value, count(*) AS n_records

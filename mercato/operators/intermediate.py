@@ -92,7 +92,7 @@ def items_with_products(items_orders: DataFrame, products: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 INT_ORDERS_CLEAN_SQL = f"""
 WITH stg_orders AS ({STG_ORDERS_SQL})
 SELECT * FROM stg_orders WHERE order_status IN ('shipped', 'approved', 'delivered')

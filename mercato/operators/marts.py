@@ -120,7 +120,7 @@ def with_english_category(performance: DataFrame, translation: DataFrame) -> Dat
         "avg_product_photos_qty")
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 FACT_ORDERS_SQL = f"""
 WITH o AS ({STG_ORDERS_SQL})
 SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS order_purchase_year, order_status,

@@ -35,7 +35,7 @@ class Check:
     expression: str | None = None  # predicate text for expression_is_true
 
 
-def _checks() -> tuple[Check, ...]:
+def _declared_checks() -> tuple[Check, ...]:
     out: list[Check] = []
     nn, uq, ex = "not_null", "unique", "expression_is_true"
     out += [Check("fact_orders", "order_purchase_year", nn),
@@ -63,7 +63,7 @@ def _checks() -> tuple[Check, ...]:
 
 
 # The 24 checks declared on the four marts.
-MART_CHECKS: tuple[Check, ...] = _checks()
+MART_CHECKS: tuple[Check, ...] = _declared_checks()
 
 REPORT_COLUMNS = ("model", "column", "check", "failures", "severity", "status")
 
@@ -131,7 +131,7 @@ def quality_report(marts: dict[str, DataFrame],
     return _with_status(report)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 QUALITY_REPORT_SQL = f"""
 WITH fo AS ({FACT_ORDERS_SQL}), fg AS ({FACT_ORDERS_GEOGRAPHY_SQL}),
 fs AS ({FACT_SELLER_PERFORMANCE_SQL}), fp AS ({FACT_PRODUCT_PERFORMANCE_SQL}),

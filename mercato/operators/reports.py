@@ -117,7 +117,7 @@ def category_review_scores(reviews: DataFrame, items: DataFrame, products: DataF
         exact_avg(low).alias("low_share"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,
   CAST(sum(CAST(payment_value AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_payment_value

@@ -73,7 +73,7 @@ def stg_products(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 STG_ORDERS_SQL = """
 SELECT order_id, customer_id, order_status,
   timezone('America/Sao_Paulo', timezone('UTC', strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S'))) AS order_purchase_timestamp,

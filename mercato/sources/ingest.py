@@ -187,7 +187,7 @@ def load_row_audit(spark: SparkSession, sources: dict[str, str], warehouse: str)
         rows, "table_name string, source_records bigint, loaded_rows bigint, matches boolean")
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests: a loaded table
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests: a loaded table
 # equals its source table with upper-cased column names.
 LOADED_TABLE_SQL: dict[str, str] = {
     stem: "SELECT " + ", ".join(f'{f.name} AS "{f.name.upper()}"' for f in schema.fields)

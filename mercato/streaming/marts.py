@@ -158,7 +158,7 @@ def stream_windowed_orders_with_watermark(spark: SparkSession, source_dir: str,
                          {"windows": counts.schema}).read("windows")
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 HOURLY_ACTIVE_ORDERS_SQL = """
 WITH o AS (
   SELECT order_id, order_status,

@@ -1,4 +1,4 @@
-"""Each model against its reference SQL, run by DuckDB over the same raw tables."""
+"""Each model against SQL stating its expected result, run by DuckDB over the same raw tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import math
 
 from mercato.operators import audits, intermediate, marts, quality, reports, staging
 from mercato.plans import jobs
-from tests.oracle_compare import compare
+from tests.sql_compare import compare
 
 CASES = {
     "stg_orders": (jobs.stg_orders, staging.STG_ORDERS_SQL),
