@@ -1,10 +1,13 @@
 """ZIP archives of CSV exports, unpacked by executors.
 
-``spark.read.format("binaryFile")`` gives one row per archive; a
-``mapInPandas`` task opens each archive with :mod:`zipfile` and emits its
-members.  Archives are not splittable (and ``binaryFile`` stops at 2 GB per
-file), so the work scales across archives: many archives, many tasks.  The
-driver only ever sees member names and sizes, never contents.
+``spark.read.format("binaryFile")`` lists the archives (path only: the
+``content`` column is never selected, so Spark does not load the bytes); a
+``mapInPandas`` task opens each archive by path as a seekable stream with
+:mod:`zipfile` and reads its members in chunks, so neither the 2 GB limit of a
+``binaryFile`` row nor the archive's size bounds what a task can handle.
+Archives are not splittable, so the work scales across archives: many
+archives, many tasks.  The driver only ever sees member names and sizes, never
+contents.
 
 Two forms:
 
@@ -19,7 +22,6 @@ A corrupt archive, or a member whose path is absolute or climbs out with
 from __future__ import annotations
 
 import codecs
-import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
@@ -28,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import ship_package
-from mercato.sources.files import write_chunks
+from mercato.sources.files import open_input, write_chunks
 
 UNPACKED_SCHEMA = "archive string, member string, content binary, size bigint"
 EXTRACTED_SCHEMA = "archive string, member string, path string, size bigint, utf8_valid boolean, error string"
@@ -53,10 +55,17 @@ def _archive_name(path: str) -> str:
     return posixpath.basename(path.rstrip("/"))
 
 
-def _members(path: str, content: bytes) -> Iterator[tuple[str, zipfile.ZipInfo, zipfile.ZipFile]]:
+def _members(path: str, source, verify_first: bool
+             ) -> Iterator[tuple[str, zipfile.ZipInfo, zipfile.ZipFile]]:
+    """Safe member paths of an open archive.
+
+    With ``verify_first`` every member's checksum is tested before the first
+    one is yielded, so a corrupt archive yields nothing; otherwise the checksum
+    is still tested while each member is read to its end.
+    """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        bad = archive.testzip()
+        archive = zipfile.ZipFile(source)
+        bad = archive.testzip() if verify_first else None
     except zipfile.BadZipFile as exc:
         raise zipfile.BadZipFile(f"corrupt archive {path}: {exc}") from exc
     if bad is not None:
@@ -72,7 +81,7 @@ def _read_archives(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.zip")
             .load(path)
-            .select("path", "content"))
+            .select("path"))
 
 
 def unpack_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -81,12 +90,13 @@ def unpack_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for archive_path, content in zip(batch["path"], batch["content"]):
-                for member, info, archive in _members(archive_path, content):
-                    data = archive.read(info)
-                    yield pd.DataFrame({
-                        "archive": [_archive_name(archive_path)], "member": [member],
-                        "content": [data], "size": [len(data)]})
+            for archive_path in batch["path"]:
+                with open_input(archive_path) as source:
+                    for member, info, archive in _members(archive_path, source, True):
+                        data = archive.read(info)
+                        yield pd.DataFrame({
+                            "archive": [_archive_name(archive_path)], "member": [member],
+                            "content": [data], "size": [len(data)]})
 
     return _read_archives(spark, path).mapInPandas(unpack, UNPACKED_SCHEMA)
 
@@ -139,14 +149,15 @@ def extract_archives(spark: SparkSession, path: str, target: str) -> DataFrame:
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for archive_path, content in zip(batch["path"], batch["content"]):
+            for archive_path in batch["path"]:
                 archive_name = _archive_name(archive_path)
-                for member, info, archive in _members(archive_path, content):
-                    destination = f"{target}/{archive_name}/{member}"
-                    check = _Utf8Check(member)
-                    write_chunks(destination, check.watch(archive, info))
-                    rows.append((archive_name, member, destination, check.size, check.valid,
-                                 check.error))
+                with open_input(archive_path) as source:
+                    for member, info, archive in _members(archive_path, source, False):
+                        destination = f"{target}/{archive_name}/{member}"
+                        check = _Utf8Check(member)
+                        write_chunks(destination, check.watch(archive, info))
+                        rows.append((archive_name, member, destination, check.size,
+                                     check.valid, check.error))
             yield pd.DataFrame(rows, columns=[
                 "archive", "member", "path", "size", "utf8_valid", "error"])
 

@@ -43,20 +43,39 @@ def write_chunks(path: str, chunks) -> None:
     if local is not None:
         os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
         tmp = f"{local}.tmp-{uuid.uuid4().hex}"
-        with open(tmp, "wb") as handle:
-            for chunk in chunks:
-                handle.write(chunk)
+        try:
+            with open(tmp, "wb") as handle:
+                for chunk in chunks:
+                    handle.write(chunk)
+        except BaseException:
+            # The temporary file was made by this call; a failed copy leaves nothing.
+            if os.path.exists(tmp):
+                os.remove(tmp)
+            raise
         os.replace(tmp, local)
         return
     filesystem, inner = _remote(path)
     filesystem.create_dir(posixpath.dirname(inner), recursive=True)
     tmp = f"{inner}.tmp-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(tmp) as handle:
-        for chunk in chunks:
-            handle.write(chunk)
+    try:
+        with filesystem.open_output_stream(tmp) as handle:
+            for chunk in chunks:
+                handle.write(chunk)
+    except BaseException:
+        filesystem.delete_file(tmp)
+        raise
     filesystem.move(tmp, inner)
 
 
+def open_input(path: str):
+    """A seekable binary reader of a whole file, local or remote; read in chunks, never whole."""
+    local = local_path(path)
+    if local is not None:
+        return open(local, "rb")
+    filesystem, inner = _remote(path)
+    return filesystem.open_input_file(inner)
+
+
 def read_bytes(path: str) -> bytes:
     local = local_path(path)
     if local is not None:

@@ -3,16 +3,20 @@
 Each file is decoded strictly (an invalid byte is an error, never a
 replacement character) and written next to the input with a suffix
 (``orders.csv`` -> ``orders_utf8.csv``).  Line endings are kept byte for byte
-because the whole text is decoded and re-encoded, never split into lines.
-
-Files are read with ``binaryFile`` and converted by ``mapInPandas`` tasks, one
-file per row, so many files convert in parallel; a file that fails gets no
-sibling while the other files still convert.  The per-file report is
-checkpointed so the conversion runs exactly once.
+because the text is re-encoded as a stream: an incremental decoder carries a
+character split between two chunks over to the next one, so the result equals
+decoding line by line, and a very long line never has to fit in memory.
+
+``binaryFile`` lists the files (path only; the bytes are not loaded into rows)
+and ``mapInPandas`` tasks convert them, one file per row, so many files convert
+in parallel and a task holds one chunk at a time.  A file that fails gets no
+sibling (its partial copy is removed) while the other files still convert.
+The per-file report is checkpointed so the conversion runs exactly once.
 """
 
 from __future__ import annotations
 
+import codecs
 import posixpath
 from collections.abc import Iterator
 
@@ -21,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import ship_package
-from mercato.sources.files import write_bytes
+from mercato.sources.files import open_input, write_chunks
 
 REPORT_SCHEMA = "file_name string, ok boolean, error string, output string"
 
+# Bytes read at a time from an input file.
+CHUNK_BYTES = 8 * 1024 * 1024
+
 
 class TranscodeError(ValueError):
     """Some files hold bytes that are invalid in the declared input encoding."""
@@ -39,6 +46,34 @@ def sibling_path(path: str, suffix: str) -> str:
     return stem + suffix
 
 
+def recode_chunks(source, input_encoding: str, output_encoding: str,
+                  chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """Re-encode a binary stream chunk by chunk; raises UnicodeDecodeError on an invalid byte.
+
+    The error's ``start`` is made absolute (a byte offset in the whole stream).
+    """
+    decoder = codecs.getincrementaldecoder(input_encoding)(errors="strict")
+    encoder = codecs.getincrementalencoder(output_encoding)(errors="strict")
+    offset = 0
+    while True:
+        chunk = source.read(chunk_bytes)
+        final = not chunk
+        # Bytes of a character begun in the previous chunk are decoded again with this one.
+        carried = len(decoder.getstate()[0])
+        try:
+            text = decoder.decode(chunk, final=final)
+        except UnicodeDecodeError as exc:
+            at = offset - carried + exc.start
+            raise UnicodeDecodeError(exc.encoding, exc.object, exc.start, exc.end,
+                                     f"{exc.reason} at byte {at}") from None
+        offset += len(chunk)
+        data = encoder.encode(text, final=final)
+        if data:
+            yield data
+        if final:
+            return
+
+
 def transcode_text(spark: SparkSession, path: str, input_encoding: str = "US-ASCII",
                    output_encoding: str = "UTF-8", suffix: str = "_utf8.csv",
                    strict: bool = True) -> DataFrame:
@@ -52,15 +87,16 @@ def transcode_text(spark: SparkSession, path: str, input_encoding: str = "US-ASC
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for file_path, content in zip(batch["path"], batch["content"]):
+            for file_path in batch["path"]:
                 name = posixpath.basename(file_path)
+                output = sibling_path(file_path, suffix)
                 try:
-                    text = bytes(content).decode(input_encoding, errors="strict")
+                    with open_input(file_path) as source:
+                        write_chunks(output, recode_chunks(source, input_encoding,
+                                                           output_encoding))
                 except UnicodeDecodeError as exc:
                     rows.append((name, False, f"{name}: {exc}", None))
                     continue
-                output = sibling_path(file_path, suffix)
-                write_bytes(output, text.encode(output_encoding))
                 rows.append((name, True, None, output))
             yield pd.DataFrame(rows, columns=["file_name", "ok", "error", "output"])
 
@@ -68,7 +104,7 @@ def transcode_text(spark: SparkSession, path: str, input_encoding: str = "US-ASC
              .option("pathGlobFilter", "*.csv")
              .load(path)
              .where(~F.col("path").endswith(suffix))
-             .select("path", "content"))
+             .select("path"))
     report = files.mapInPandas(convert, REPORT_SCHEMA).checkpoint(eager=True)
     if strict:
         failed = report.where(~F.col("ok")).select("error").limit(20).collect()

@@ -25,7 +25,7 @@ from mercato.sources.ingest import (
 )
 from mercato.sources.raw import RAW_SCHEMAS
 from mercato.sources.tables import read_table
-from mercato.sources.text import TranscodeError, transcode_text
+from mercato.sources.text import TranscodeError, recode_chunks, transcode_text
 
 SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -144,6 +144,21 @@ def test_transcode(spark, scratch):
         ("latin.csv", False), ("plain.csv", True)]
     assert not os.path.exists(f"{strict_folder}/latin_utf8.csv")
     assert os.path.exists(f"{strict_folder}/plain_utf8.csv")
+    assert sorted(os.listdir(strict_folder)) == ["latin.csv", "plain.csv", "plain_utf8.csv"]
+
+
+def test_recode_chunks_keeps_split_characters_and_line_endings():
+    import io
+
+    text = "a,b\r\nsão,\"x\ny\"\r\n€\n"
+    for size in (1, 2, 3, 5, 64):
+        out = b"".join(recode_chunks(io.BytesIO(text.encode("utf-8")), "UTF-8", "UTF-8", size))
+        assert out == text.encode("utf-8")
+        out = b"".join(recode_chunks(io.BytesIO(text.encode("utf-16")), "UTF-16", "UTF-8", size))
+        assert out == text.encode("utf-8")
+    # A truncated multi-byte character at the very end is an error, not dropped.
+    with pytest.raises(UnicodeDecodeError, match="at byte 3"):
+        b"".join(recode_chunks(io.BytesIO(b"abc\xe2\x82"), "UTF-8", "UTF-8", 2))
 
 
 def _export(spark, scratch, name, rows) -> bytes:
