@@ -1,12 +1,13 @@
 """Reports beyond the four marts.
 
 Payments by type, sales by seller state, repeat buyers, delivery-day quantiles,
-seller delivery lateness and review scores by category.
+seller delivery lateness, review scores by category, buyer cohorts and
+installment plans by payment type and month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import exact_avg, is_active, local_date, to_money
@@ -16,6 +17,13 @@ from mercato.operators.intermediate import (
 )
 from mercato.operators.staging import STG_ORDERS_SQL, STG_PRODUCTS_SQL
 
+SHARE = "decimal(7,6)"
+
+
+def _share(part: str, whole: Column) -> Column:
+    """part / whole as a six-decimal share, rounded half up."""
+    return (F.col(part).cast("decimal(20,0)") / whole).cast(SHARE)
+
 # Rank error bound of percentile_approx is 1 / accuracy of the group's row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -117,6 +125,68 @@ def category_review_scores(reviews: DataFrame, items: DataFrame, products: DataF
         exact_avg(low).alias("low_share"))
 
 
+def customer_cohort_retention(orders_customers: DataFrame) -> DataFrame:
+    """Persons by month of first active purchase, and how many of them buy in each later month.
+
+    One row per (cohort_month, months_since): cohort_persons is the number of
+    persons whose first active purchase falls in cohort_month, active_persons
+    those of them with an active purchase months_since months later (0 is the
+    cohort month itself, so retention there is 1).  Months are local calendar
+    months; orders without a purchase time belong to no month.
+
+    Everything runs on distinct (person, month) pairs, formed by a partial
+    aggregate before the shuffle, so a person with very many orders adds at
+    most one row per month; the first month is a window minimum per person over
+    those pairs, and the cohort sizes a window over the small aggregated result.
+    """
+    pairs = (orders_customers.where(F.col("order_purchase_date").isNotNull())
+             .select("customer_unique_id",
+                     F.trunc("order_purchase_date", "month").alias("activity_month"))
+             .distinct())
+    placed = pairs.withColumn(
+        "cohort_month", F.min("activity_month").over(Window.partitionBy("customer_unique_id")))
+    months_since = ((F.year("activity_month") - F.year("cohort_month")) * 12
+                    + F.month("activity_month") - F.month("cohort_month"))
+    counts = placed.groupBy("cohort_month", months_since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_persons"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_persons"))).over(
+        Window.partitionBy("cohort_month"))
+    sized = counts.withColumn("cohort_persons", size)
+    return sized.select("cohort_month", "months_since", "cohort_persons", "active_persons",
+                        _share("active_persons", F.col("cohort_persons")).alias("retention"))
+
+
+def payment_installment_profile(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Payments per payment type, local purchase month and number of installments.
+
+    Copies of a payment row (same order and sequence number) count once.  The
+    purchase month is that of the order's earliest staged purchase time; a
+    payment whose order has no row or no purchase time keeps a NULL month
+    instead of being dropped.  payment_share is the group's part of the
+    payments of its (payment_type, purchase_month).
+
+    The orders are reduced to one row per order before the join, so repeated or
+    revised order rows never multiply payments; that aggregate is already
+    partitioned by order_id, which the join to the payments reuses.
+    """
+    purchases = orders.groupBy("order_id").agg(
+        F.min("order_purchase_timestamp").alias("purchased_at"))
+    paid = (payments.select("order_id", "payment_sequential", "payment_type",
+                            "payment_installments", "payment_value")
+            .distinct()
+            .withColumn("payment_value", to_money("payment_value")))
+    joined = paid.join(purchases, on="order_id", how="left")
+    month = F.trunc(local_date("purchased_at"), "month").alias("purchase_month")
+    counts = joined.groupBy("payment_type", month, "payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.countDistinct("order_id").alias("cnt_distinct_order"),
+        F.sum("payment_value").alias("total_value"))
+    month_total = F.sum("payments").over(Window.partitionBy("payment_type", "purchase_month"))
+    return counts.select("payment_type", "purchase_month", "payment_installments", "payments",
+                         "cnt_distinct_order", "total_value",
+                         _share("payments", month_total).alias("payment_share"))
+
+
 # Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,
@@ -174,3 +244,42 @@ SELECT category, n_reviews,
        * 0.000001 AS DECIMAL(25,6)) AS low_share
 FROM g
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH oc AS ({INT_ORDERS_JOIN_CUSTOMERS_SQL}),
+p AS (SELECT DISTINCT customer_unique_id,
+        CAST(date_trunc('month', order_purchase_date) AS DATE) AS m
+      FROM oc WHERE order_purchase_date IS NOT NULL),
+f AS (SELECT customer_unique_id, min(m) AS c FROM p GROUP BY 1),
+g AS (SELECT f.c AS cohort_month,
+        CAST((year(p.m) - year(f.c)) * 12 + month(p.m) - month(f.c) AS INTEGER) AS months_since,
+        count(*) AS active_persons
+      FROM p JOIN f ON p.customer_unique_id = f.customer_unique_id GROUP BY 1, 2),
+s AS (SELECT cohort_month, active_persons AS cohort_persons FROM g WHERE months_since = 0)
+SELECT g.cohort_month, g.months_since, s.cohort_persons, g.active_persons,
+  CAST(CAST((2 * g.active_persons * 1000000 + s.cohort_persons) // (2 * s.cohort_persons)
+       AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(7,6)) AS retention
+FROM g JOIN s ON g.cohort_month = s.cohort_month
+"""
+
+PAYMENT_INSTALLMENT_PROFILE_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}),
+op AS (SELECT order_id, min(order_purchase_timestamp) AS purchased_at FROM o GROUP BY order_id),
+p AS (SELECT order_id, payment_sequential, payment_type, payment_installments,
+        CAST(payment_value AS DECIMAL(10,2)) AS payment_value
+      FROM (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments,
+              payment_value FROM market_payments)),
+j AS (SELECT p.*, CAST(date_trunc('month', CAST(op.purchased_at AS DATE)) AS DATE) AS purchase_month
+      FROM p LEFT JOIN op ON p.order_id = op.order_id),
+g AS (SELECT payment_type, purchase_month, payment_installments, count(*) AS payments,
+        count(DISTINCT order_id) AS cnt_distinct_order,
+        CAST(sum(payment_value) AS DECIMAL(20,2)) AS total_value
+      FROM j GROUP BY 1, 2, 3),
+t AS (SELECT *, sum(payments) OVER (PARTITION BY payment_type, purchase_month) AS month_total
+      FROM g)
+SELECT payment_type, purchase_month, payment_installments, payments, cnt_distinct_order,
+  total_value,
+  CAST(CAST((2 * payments * 1000000 + month_total) // (2 * month_total) AS DECIMAL(38,0))
+       * 0.000001 AS DECIMAL(7,6)) AS payment_share
+FROM t
+"""

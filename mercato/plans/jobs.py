@@ -234,3 +234,14 @@ def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     return reports.category_review_scores(read_raw(spark, root, "market_reviews"),
                                           m.stg_order_items, m.stg_products)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Persons by month of first active purchase and how many buy again in each later month."""
+    return reports.customer_cohort_retention(_models(spark, root).int_orders_join_customers)
+
+
+def payment_installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, orders and value per payment type, purchase month and installments."""
+    return reports.payment_installment_profile(read_raw(spark, root, "market_payments"),
+                                               _models(spark, root).stg_orders)

@@ -43,6 +43,10 @@ CASES = {
     "seller_delivery_scorecard": (jobs.seller_delivery_scorecard,
                                   reports.SELLER_DELIVERY_SCORECARD_SQL),
     "category_review_scores": (jobs.category_review_scores, reports.CATEGORY_REVIEW_SCORES_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention,
+                                  reports.CUSTOMER_COHORT_RETENTION_SQL),
+    "payment_installment_profile": (jobs.payment_installment_profile,
+                                    reports.PAYMENT_INSTALLMENT_PROFILE_SQL),
 }
 
 
