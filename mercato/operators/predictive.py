@@ -241,6 +241,7 @@ def zip_area_clusters(geolocation_raw: DataFrame, areas: int = 12) -> DataFrame:
     dlat = lat2 - lat1
     dlng = F.radians("center_lng") - F.radians("lng")
     a = F.sin(dlat / 2) ** 2 + F.cos(lat1) * F.cos(lat2) * F.sin(dlng / 2) ** 2
+    # The centers are ``areas`` rows whatever the data size, so broadcasting them is safe.
     return (labelled.join(F.broadcast(center_df), "area")
             .select("zip_prefix", "area", "lat", "lng", "center_lat", "center_lng",
                     (2 * 6371.0 * F.asin(F.sqrt(a))).alias("distance_km")))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import reports
+from mercato.plans import jobs
 from mercato.plans.jobs import _models
 from mercato.sources.raw import RAW_SCHEMAS
 
@@ -25,6 +26,27 @@ def test_marts_stay_in_the_jvm(spark, data_dir, name):
         assert forbidden not in plan
 
 
+REPORTS = ("payment_type_summary", "seller_state_performance", "repeat_buyer_counts",
+           "delivery_days_quantiles", "seller_delivery_scorecard", "category_review_scores",
+           "customer_cohort_retention", "payment_installment_profile")
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_stay_in_the_jvm(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.01"))
+    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+                      "BroadcastNestedLoopJoin"):
+        assert forbidden not in plan
+
+
+def test_cohorts_deduplicate_before_the_person_window(spark, data_dir):
+    """The per-person window sees (person, month) pairs already made distinct."""
+    plan = _plan(jobs.customer_cohort_retention(spark, f"{data_dir}/sf0.01"))
+    window_at = plan.index("Window [min(activity_month")
+    below = plan[window_at:]
+    assert "HashAggregate(keys=[customer_unique_id" in below
+
+
 def test_status_filter_and_pruning_reach_the_scan(spark, data_dir):
     df = _models(spark, f"{data_dir}/sf0.01").mart("fact_orders")
     plan = _plan(df)
