@@ -1,8 +1,9 @@
 """Reports beyond the four marts.
 
 Payments by type, sales by seller state, repeat buyers, delivery-day quantiles,
-seller delivery lateness, review scores by category, buyer cohorts and
-installment plans by payment type and month.
+seller delivery lateness, review scores by category and by seller, buyer
+cohorts, installment plans by payment type and month, and the distance goods
+travel between seller and customer states.
 """
 
 from __future__ import annotations
@@ -15,10 +16,23 @@ from mercato.operators.intermediate import (
     INT_ORDER_ITEMS_SALES_SQL,
     INT_ORDERS_JOIN_CUSTOMERS_SQL,
 )
-from mercato.operators.staging import STG_ORDERS_SQL, STG_PRODUCTS_SQL
+from mercato.operators.staging import (
+    STG_CUSTOMERS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDERS_SQL,
+    STG_PRODUCTS_SQL,
+)
 
 SHARE = "decimal(7,6)"
 
+# Bounding box of the country the marketplace serves (latitude, longitude in
+# degrees); geolocation points outside it are data errors and are ignored.
+COUNTRY_LAT = (-34.0, 6.0)
+COUNTRY_LNG = (-74.0, -34.0)
+
+# Mean Earth radius used by the haversine distance, in kilometres.
+EARTH_RADIUS_KM = 6371.0
+
 
 def _share(part: str, whole: Column) -> Column:
     """part / whole as a six-decimal share, rounded half up."""
@@ -187,6 +201,100 @@ def payment_installment_profile(payments: DataFrame, orders: DataFrame) -> DataF
                          _share("payments", month_total).alias("payment_share"))
 
 
+def seller_review_scores(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: reviewed orders, mean review score and share of low scores (1-2).
+
+    A (review, order, score) triple counts once for every seller with a line in
+    that order; reviews of orders without lines drop out.  Item lines are
+    reduced to distinct (order, seller) pairs before the join, so a seller with
+    a large share of all lines adds one row per order, not per line.
+    """
+    triples = reviews.select("review_id", "order_id", "review_score").distinct()
+    sellers = items.select("order_id", "seller_id").distinct()
+    scored = triples.join(sellers, "order_id", "inner")
+    low = (F.col("review_score") <= 2).cast("int")
+    return scored.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        exact_avg("review_score").alias("avg_score"),
+        exact_avg(low).alias("low_share"))
+
+
+def zip_prefix(c: Column | str) -> Column:
+    """Five-digit zip prefix text; restores leading zeros lost to a numeric cast."""
+    column = F.col(c) if isinstance(c, str) else c
+    return F.lpad(column.cast("string"), 5, "0")
+
+
+def zip_centroids(geolocation: DataFrame) -> DataFrame:
+    """Mean coordinates per five-digit zip prefix over its distinct in-country points.
+
+    Repeated rows are removed first so a repeated point carries no extra weight.
+    The result has at most 100,000 rows (one per five-digit prefix) whatever
+    the size of the geolocation table.
+    """
+    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
+    inside = (lat.between(*COUNTRY_LAT) & lng.between(*COUNTRY_LNG))
+    points = (geolocation.where(inside)
+              .select(zip_prefix("geolocation_zip_code_prefix").alias("zip_prefix"),
+                      lat.alias("lat"), lng.alias("lng"))
+              .where(F.col("zip_prefix").rlike("^[0-9]{5}$"))
+              .distinct())
+    return points.groupBy("zip_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+
+
+def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance in kilometres between two points given in degrees."""
+    dlat = F.radians(lat2) - F.radians(lat1)
+    dlng = F.radians(lng2) - F.radians(lng1)
+    a = (F.sin(dlat / 2) ** 2
+         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(dlng / 2) ** 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(a))
+
+
+def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                             sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Shipments and mean distance in km from seller to customer, per (seller_state, customer_state).
+
+    A shipment is a distinct (active order, seller, customer account) triple.
+    Its distance runs between the mean coordinates of the seller's and the
+    customer's zip prefixes, rounded to metres; shipments whose seller or
+    customer has no located zip count in ``shipments`` but not in the mean.
+    States are kept as stored (a NULL state is its own group); sellers and
+    customers without a row drop out with their shipments.
+
+    Orders, lines and customers are reduced to distinct keys before they are
+    joined, so repeated or revised rows never multiply shipments.  The zip
+    centroids have a fixed upper bound of 100,000 rows, so they are broadcast
+    to both lookups instead of shuffling the shipments twice more.
+    """
+    active = (orders.where(is_active("order_status"))
+              .select("order_id", "customer_id").distinct())
+    pairs = items.select("order_id", "seller_id").distinct()
+    accounts = customers.select(
+        "customer_id", "customer_state",
+        zip_prefix("customer_zip_code_prefix").alias("customer_zip")).distinct()
+    places = sellers.select(
+        "seller_id", "seller_state",
+        zip_prefix("seller_zip_code_prefix").alias("seller_zip")).distinct()
+    shipments = (pairs.join(active, "order_id", "inner")
+                 .join(accounts, "customer_id", "inner")
+                 .join(places, "seller_id", "inner"))
+    centroids = F.broadcast(zip_centroids(geolocation))
+    located = (shipments
+               .join(centroids.select(F.col("zip_prefix").alias("seller_zip"),
+                                      F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")),
+                     "seller_zip", "left")
+               .join(centroids.select(F.col("zip_prefix").alias("customer_zip"),
+                                      F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")),
+                     "customer_zip", "left"))
+    distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
+    return (located.withColumn("distance_km", distance.cast("decimal(12,3)"))
+            .groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("shipments"),
+                 F.count("distance_km").alias("located_shipments"),
+                 F.avg("distance_km").alias("avg_distance_km")))
+
+
 # Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,
@@ -283,3 +391,54 @@ SELECT payment_type, purchase_month, payment_installments, payments, cnt_distinc
        * 0.000001 AS DECIMAL(7,6)) AS payment_share
 FROM t
 """
+
+SELLER_REVIEW_SCORES_SQL = f"""
+WITH i AS ({STG_ORDER_ITEMS_SQL}),
+t AS (SELECT DISTINCT review_id, order_id, review_score FROM market_reviews),
+p AS (SELECT DISTINCT order_id, seller_id FROM i),
+s AS (SELECT p.seller_id, t.review_score, CASE WHEN t.review_score <= 2 THEN 1 ELSE 0 END AS low
+      FROM t JOIN p ON t.order_id = p.order_id),
+g AS (SELECT seller_id, count(*) AS n_reviews, sum(review_score) AS s, count(review_score) AS n,
+        sum(low) AS s_low FROM s GROUP BY seller_id)
+SELECT seller_id, n_reviews,
+  CAST(CAST(sign(s) * ((2 * abs(s) * 1000000 + n) // (2 * n)) AS DECIMAL(38,0))
+       * 0.000001 AS DECIMAL(25,6)) AS avg_score,
+  CAST(CAST(sign(s_low) * ((2 * abs(s_low) * 1000000 + n_reviews) // (2 * n_reviews)) AS DECIMAL(38,0))
+       * 0.000001 AS DECIMAL(25,6)) AS low_share
+FROM g
+"""
+
+SELLER_CUSTOMER_DISTANCE_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}), c AS ({STG_CUSTOMERS_SQL}), i AS ({STG_ORDER_ITEMS_SQL}),
+active AS (SELECT DISTINCT order_id, customer_id FROM o
+           WHERE order_status IN ('shipped', 'approved', 'delivered')),
+pairs AS (SELECT DISTINCT order_id, seller_id FROM i),
+accounts AS (SELECT DISTINCT customer_id, customer_state,
+               lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0') AS customer_zip FROM c),
+places AS (SELECT DISTINCT seller_id, seller_state,
+             lpad(CAST(seller_zip_code_prefix AS VARCHAR), 5, '0') AS seller_zip FROM market_sellers),
+pts AS (SELECT DISTINCT lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0') AS z,
+          geolocation_lat AS lat, geolocation_lng AS lng
+        FROM market_geolocation
+        WHERE geolocation_lat BETWEEN -34.0 AND 6.0 AND geolocation_lng BETWEEN -74.0 AND -34.0),
+cen AS (SELECT z, avg(lat) AS lat, avg(lng) AS lng FROM pts
+        WHERE regexp_full_match(z, '[0-9]{{5}}') GROUP BY z),
+sh AS (SELECT pl.seller_state, a.customer_state, a.customer_zip, pl.seller_zip
+       FROM pairs p JOIN active ac ON p.order_id = ac.order_id
+       JOIN accounts a ON ac.customer_id = a.customer_id
+       JOIN places pl ON p.seller_id = pl.seller_id),
+d AS (SELECT sh.seller_state, sh.customer_state,
+        CAST(2 * 6371.0 * asin(sqrt(
+          sin((radians(cc.lat) - radians(sc.lat)) / 2) ^ 2
+          + cos(radians(sc.lat)) * cos(radians(cc.lat))
+            * sin((radians(cc.lng) - radians(sc.lng)) / 2) ^ 2)) AS DECIMAL(12,3)) AS km
+      FROM sh LEFT JOIN cen sc ON sh.seller_zip = sc.z LEFT JOIN cen cc ON sh.customer_zip = cc.z),
+g AS (SELECT seller_state, customer_state, count(*) AS shipments, count(km) AS located_shipments,
+        CAST(sum(km) * 1000 AS HUGEINT) AS s, count(km) AS n
+      FROM d GROUP BY 1, 2)
+SELECT seller_state, customer_state, shipments, located_shipments,
+  CASE WHEN n = 0 THEN NULL ELSE
+    CAST(CAST(sign(s) * ((2 * abs(s) * 10000 + n) // (2 * n)) AS DECIMAL(38,0))
+         * 0.0000001 AS DECIMAL(16,7)) END AS avg_distance_km
+FROM g
+"""

@@ -245,3 +245,17 @@ def payment_installment_profile(spark: SparkSession, root: str) -> DataFrame:
     """Payments, orders and value per payment type, purchase month and installments."""
     return reports.payment_installment_profile(read_raw(spark, root, "market_payments"),
                                                _models(spark, root).stg_orders)
+
+
+def seller_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: reviewed orders, mean score and share of low scores."""
+    return reports.seller_review_scores(read_raw(spark, root, "market_reviews"),
+                                        _models(spark, root).stg_order_items)
+
+
+def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments and mean seller-to-customer distance per pair of states."""
+    m = _models(spark, root)
+    return reports.seller_customer_distance(
+        m.stg_orders, m.stg_customers, m.stg_order_items,
+        read_raw(spark, root, "market_sellers"), read_raw(spark, root, "market_geolocation"))

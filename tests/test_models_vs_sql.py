@@ -47,6 +47,9 @@ CASES = {
                                   reports.CUSTOMER_COHORT_RETENTION_SQL),
     "payment_installment_profile": (jobs.payment_installment_profile,
                                     reports.PAYMENT_INSTALLMENT_PROFILE_SQL),
+    "seller_review_scores": (jobs.seller_review_scores, reports.SELLER_REVIEW_SCORES_SQL),
+    "seller_customer_distance": (jobs.seller_customer_distance,
+                                 reports.SELLER_CUSTOMER_DISTANCE_SQL),
 }
 
 

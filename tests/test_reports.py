@@ -58,3 +58,77 @@ def test_payment_installment_profile_by_hand(spark):
         ("credit_card", None, 1, 1, 1, Decimal("7.25"), Decimal("1.000000")),
         ("voucher", D(2017, 12, 1), 1, 1, 1, Decimal("5.00"), Decimal("1.000000")),
     ]
+
+
+def test_seller_review_scores_by_hand(spark):
+    from mercato.operators.reports import seller_review_scores
+
+    reviews = spark.createDataFrame([
+        ("r1", "o1", 5), ("r1", "o1", 5),   # an exact copy counts once
+        ("r2", "o2", 1),
+        ("r3", "o2", 4),                    # a second review of the same order
+        ("r4", "o9", 2),                    # an order without lines
+    ], "review_id string, order_id string, review_score bigint")
+    items = spark.createDataFrame([
+        ("o1", "s1"), ("o1", "s1"),         # two lines of one seller count once
+        ("o2", "s1"), ("o2", "s2"),
+    ], "order_id string, seller_id string")
+    got = sorted(tuple(r) for r in seller_review_scores(reviews, items).collect())
+    assert got == [
+        ("s1", 3, Decimal("3.333333"), Decimal("0.333333")),
+        ("s2", 2, Decimal("2.500000"), Decimal("0.500000")),
+    ]
+
+
+def test_seller_customer_distance_against_brute_force(spark):
+    import math
+
+    from mercato.operators.reports import seller_customer_distance
+
+    geolocation = spark.createDataFrame([
+        ("01001", -23.55, -46.63, "sao paulo", "SP"),
+        ("01001", -23.55, -46.63, "sao paulo", "SP"),   # a repeat carries no extra weight
+        ("01001", -23.57, -46.65, "sao paulo", "SP"),
+        ("01001", 38.7, -9.1, "lisboa", "SP"),          # outside the country: ignored
+        ("20010", -22.90, -43.17, "rio de janeiro", "RJ"),
+        ("30110", -19.92, -43.94, "belo horizonte", "MG"),
+    ], "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double, "
+       "geolocation_city string, geolocation_state string")
+    sellers = spark.createDataFrame([
+        ("s1", "01001", "sao paulo", "SP"),
+        ("s2", "99999", "nowhere", "RS"),               # zip not located
+    ], "seller_id string, seller_zip_code_prefix string, seller_city string, "
+       "seller_state string")
+    customers = spark.createDataFrame([
+        ("c1", "u1", 20010, "rio de janeiro", "RJ"),
+        ("c2", "u2", 30110, "belo horizonte", "MG"),
+        ("c3", "u3", 1001, "sao paulo", "SP"),          # lost its leading zero
+    ], "customer_id string, customer_unique_id string, customer_zip_code_prefix bigint, "
+       "customer_city string, customer_state string")
+    orders = spark.createDataFrame([
+        ("o1", "c1", "delivered"), ("o1", "c1", "shipped"),   # two versions: one shipment
+        ("o2", "c2", "delivered"),
+        ("o3", "c3", "approved"),
+        ("o4", "c1", "canceled"),                              # not active
+    ], "order_id string, customer_id string, order_status string")
+    items = spark.createDataFrame([
+        ("o1", "s1"), ("o1", "s1"), ("o1", "s2"), ("o2", "s1"), ("o3", "s1"), ("o4", "s1"),
+    ], "order_id string, seller_id string")
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in
+           seller_customer_distance(orders, customers, items, sellers, geolocation).collect()}
+
+    def km(a, b):
+        (lat1, lng1), (lat2, lng2) = a, b
+        dlat, dlng = math.radians(lat2 - lat1), math.radians(lng2 - lng1)
+        h = (math.sin(dlat / 2) ** 2
+             + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(dlng / 2) ** 2)
+        return Decimal(str(round(2 * 6371.0 * math.asin(math.sqrt(h)), 3)))
+
+    sp, rj, mg = (-23.56, -46.64), (-22.90, -43.17), (-19.92, -43.94)
+    assert set(got) == {("SP", "RJ"), ("RS", "RJ"), ("SP", "MG"), ("SP", "SP")}
+    assert got[("RS", "RJ")] == (1, 0, None)
+    for key, point in ((("SP", "RJ"), rj), (("SP", "MG"), mg)):
+        shipments, located, mean = got[key]
+        assert (shipments, located) == (1, 1)
+        assert abs(mean - km(sp, point)) <= Decimal("0.001")
+    assert got[("SP", "SP")] == (1, 1, Decimal("0E-7"))
