@@ -5,8 +5,9 @@ that dies midway leaves nothing readable.  ``replace_table`` therefore writes
 every refresh into a new version folder and, only after Spark has committed that
 folder, appends one line to the table's commit log.  Readers take the newest
 committed version, so a failed or interrupted write is never visible and the
-previous copy stays readable.  Both the data and the log are written by Spark,
-so the layout works the same on a local disk, HDFS or an object store:
+previous copy stays readable.  Spark writes the data; the driver writes the
+small commit record under a temporary name and renames it into place, through
+the local file system or any file system pyarrow reaches (HDFS, object stores):
 
     <root>/<name>/v-<version>/part-*.parquet    data, written by Spark
     <root>/<name>/commits/<version>.json        one small record per committed write
