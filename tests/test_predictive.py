@@ -34,3 +34,13 @@ def test_zip_clusters_cover_every_prefix_once(spark, data_dir):
     assert areas.select("zip_prefix").distinct().count() == prefixes
     assert areas.select("area").distinct().count() <= 12
     assert areas.where(F.col("distance_km") < 0).count() == 0
+
+
+def test_zip_clusters_assign_each_prefix_to_its_nearest_center(spark, data_dir):
+    """Brute force over all centers: no other center is closer to a prefix's point."""
+    rows = jobs.zip_area_clusters(spark, f"{data_dir}/sf0.01").collect()
+    centers = {r["area"]: (r["center_lat"], r["center_lng"]) for r in rows}
+    for r in rows:
+        own = (r["lat"] - r["center_lat"]) ** 2 + (r["lng"] - r["center_lng"]) ** 2
+        nearest = min((r["lat"] - lat) ** 2 + (r["lng"] - lng) ** 2 for lat, lng in centers.values())
+        assert own <= nearest + 1e-9
