@@ -15,7 +15,14 @@ Spark's CSV defaults lose information the exports carry, so the reader sets:
 
 Columns are bound by header name: the declared schema is reordered to the
 file's header before the scan and the result is selected back in declared
-order.  A multi-line file is one split, so parallelism comes from many files.
+order.
+
+A multi-line file is one split (a record may continue on any later line), so
+its parallelism comes from many files.  Exports whose text never holds a line
+break can be read with ``multi_line=False``: Spark then splits a large file
+across many tasks.  The switch states that the text has no line breaks; a
+quoted break met by the line-based parser usually leaves a record with too few
+fields or a value of the wrong type, which ``FAILFAST`` turns into an error.
 """
 
 from __future__ import annotations
@@ -68,7 +75,7 @@ def bind_schema(header: list[str], schema: T.StructType) -> T.StructType:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
-             line_sep: str | None = None) -> DataFrame:
+             line_sep: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV export(s) at ``path`` with the declared ``schema``, bound by header name."""
     header, detected = read_header(spark, path)
     ordered = bind_schema(header, schema)
@@ -76,7 +83,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
           .schema(ordered)
           .option("header", True)
           .option("enforceSchema", False)
-          .option("multiLine", True)
+          .option("multiLine", multi_line)
           .option("quote", '"')
           .option("escape", '"')
           .option("lineSep", line_sep or detected)
@@ -101,10 +108,11 @@ def require_rows(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType,
+                     multi_line: bool = True) -> DataFrame:
     """scan_csv plus the guards: a missing path raises, an empty file raises."""
     try:
-        header_df = scan_csv(spark, path, schema)
+        header_df = scan_csv(spark, path, schema, multi_line=multi_line)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(path) from exc

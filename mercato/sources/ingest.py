@@ -6,8 +6,9 @@ For every manifest entry (file stem -> table name) the loader:
    under the shared checkpoint dir (a missing member raises FileNotFoundError);
 2. rejects the file when its bytes are not strictly valid UTF-8 (checked by the
    task that unpacked it);
-3. scans it with the declared raw schema bound by header name, and rejects a
-   zero-byte or header-only file before the target is touched;
+3. scans it with the declared raw schema bound by header name (as a multi-line
+   file only where text may break lines), and rejects a zero-byte or
+   header-only file before the target is touched;
 4. upper-cases the column names and replaces the table in full, in files of at
    most 50,000 rows, logging the row count.
 
@@ -37,6 +38,15 @@ log = logging.getLogger(__name__)
 # File stem of each export -> raw table it loads into.
 MANIFEST: dict[str, str] = {name: name.upper() for name in RAW_SCHEMAS}
 
+# Exports whose text may hold line breaks (review titles and messages).  They
+# are parsed as multi-line files, one task per file; every other export is read
+# line by line, so Spark splits a large file across many tasks.
+MULTI_LINE_EXPORTS = frozenset({"market_reviews"})
+
+
+def is_multi_line(stem: str) -> bool:
+    return stem.lower() in MULTI_LINE_EXPORTS
+
 LOAD_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -92,11 +102,11 @@ def validate_utf8(spark: SparkSession, path: str) -> None:
 
 def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, warehouse: str,
                    table_name: str, rows_per_file: int = ROWS_PER_FILE,
-                   utf8_checked: bool = False) -> int:
+                   utf8_checked: bool = False, multi_line: bool = True) -> int:
     """Load one CSV export into ``table_name``; returns the row count written."""
     if not utf8_checked:
         validate_utf8(spark, path)
-    df = read_csv_checked(spark, path, schema)
+    df = read_csv_checked(spark, path, schema, multi_line=multi_line)
     rows = replace_table(uppercase_columns(df), warehouse, table_name, rows_per_file)
     log.info("loaded %s: %d rows", table_name, rows)
     return rows
@@ -138,7 +148,8 @@ def load_tables(spark: SparkSession, archives: str, warehouse: str,
             if schema is None:
                 raise KeyError(f"no declared schema for {stem}")
             rows = load_csv_table(spark, member["path"], schema, warehouse, table,
-                                  rows_per_file, utf8_checked=True)
+                                  rows_per_file, utf8_checked=True,
+                                  multi_line=is_multi_line(stem))
             return LoadResult(table, "loaded", rows)
         except Exception as exc:
             log.error("load of %s failed: %s", table, exc)
@@ -180,7 +191,8 @@ def load_row_audit(spark: SparkSession, sources: dict[str, str], warehouse: str)
     rows = []
     for table_name, path in sources.items():
         schema = RAW_SCHEMAS[table_name.lower()]
-        records = scan_csv(spark, path, schema).count()
+        records = scan_csv(spark, path, schema,
+                           multi_line=is_multi_line(table_name)).count()
         loaded = read_table(spark, warehouse, table_name).count()
         rows.append((table_name, records, loaded, records == loaded))
     return spark.createDataFrame(

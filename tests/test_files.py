@@ -68,6 +68,33 @@ def test_scan_bom_and_crlf(spark, scratch):
     assert [tuple(r) for r in df.collect()] == [("1", "x", 2.0)]
 
 
+def test_single_line_scan_splits_a_file_and_matches_multi_line(spark, scratch):
+    folder = _folder(scratch)
+    lines = ["\ufeffid,txt,val"]
+    for i in range(4000):
+        text = ['"a,b ""q"""', '""', "", " pad ", "plain"][i % 5]
+        lines.append(f"{i},{text},{'' if i % 7 == 0 else i / 4}")
+    path = _write(f"{folder}/big.csv", ("\r\n".join(lines) + "\r\n").encode("utf-8"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        single = scan_csv(spark, path, SCHEMA, multi_line=False)
+        assert single.rdd.getNumPartitions() > 1
+        single_rows = Counter(tuple(r) for r in single.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    multi_rows = Counter(tuple(r) for r in scan_csv(spark, path, SCHEMA).collect())
+    assert single_rows == multi_rows and sum(single_rows.values()) == 4000
+    assert single_rows[("1", "", 0.25)] == 1 and single_rows[("2", None, 0.5)] == 1
+
+
+def test_single_line_scan_fails_on_a_quoted_line_break(spark, scratch):
+    folder = _folder(scratch)
+    path = _write(f"{folder}/broken.csv", b'id,txt,val\n1,"x\ny",2\n3,z,4\n')
+    with pytest.raises(Exception):
+        scan_csv(spark, path, SCHEMA, multi_line=False).collect()
+
+
 def test_scan_rejects_extra_field(spark, scratch):
     folder = _folder(scratch)
     path = _write(f"{folder}/c.csv", b"id,txt,val\n1,a,1\n2,b,3,4\n")
