@@ -263,9 +263,11 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
     customers without a row drop out with their shipments.
 
     Orders, lines and customers are reduced to distinct keys before they are
-    joined, so repeated or revised rows never multiply shipments.  The zip
-    centroids have a fixed upper bound of 100,000 rows, so they are broadcast
-    to both lookups instead of shuffling the shipments twice more.
+    joined, so repeated or revised rows never multiply shipments.  Shipments
+    are then counted per (states, seller zip, customer zip), so the centroid
+    lookups and the distance run once per zip pair, not once per shipment; the
+    mean is rebuilt exactly from those counts.  The zip centroids have a fixed
+    upper bound of 100,000 rows, so they are broadcast to both lookups.
     """
     active = (orders.where(is_active("order_status"))
               .select("order_id", "customer_id").distinct())
@@ -279,8 +281,11 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
     shipments = (pairs.join(active, "order_id", "inner")
                  .join(accounts, "customer_id", "inner")
                  .join(places, "seller_id", "inner"))
+    per_zip_pair = shipments.groupBy(
+        "seller_state", "customer_state", "seller_zip", "customer_zip").agg(
+        F.count(F.lit(1)).alias("n"))
     centroids = F.broadcast(zip_centroids(geolocation))
-    located = (shipments
+    located = (per_zip_pair
                .join(centroids.select(F.col("zip_prefix").alias("seller_zip"),
                                       F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")),
                      "seller_zip", "left")
@@ -288,11 +293,17 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
                                       F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")),
                      "customer_zip", "left"))
     distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
-    return (located.withColumn("distance_km", distance.cast("decimal(12,3)"))
-            .groupBy("seller_state", "customer_state")
-            .agg(F.count(F.lit(1)).alias("shipments"),
-                 F.count("distance_km").alias("located_shipments"),
-                 F.avg("distance_km").alias("avg_distance_km")))
+    known = F.col("distance_km").isNotNull()
+    totals = (located.withColumn("distance_km", distance.cast("decimal(12,3)"))
+              .groupBy("seller_state", "customer_state")
+              .agg(F.sum("n").alias("shipments"),
+                   F.sum(F.when(known, F.col("n")).otherwise(0)).alias("located_shipments"),
+                   F.sum(F.col("distance_km") * F.col("n")).alias("total_km")))
+    # Same value and rounding as avg() over the shipments: one HALF_UP rounding to 7 places.
+    mean = (F.col("total_km").cast("decimal(30,3)")
+            / F.col("located_shipments").cast("decimal(20,0)")).cast("decimal(16,7)")
+    return totals.select("seller_state", "customer_state", "shipments", "located_shipments",
+                         F.when(F.col("located_shipments") > 0, mean).alias("avg_distance_km"))
 
 
 # Expected-result SQL (DuckDB) over the raw tables, used by the tests.
