@@ -306,6 +306,43 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
                          F.when(F.col("located_shipments") > 0, mean).alias("avg_distance_km"))
 
 
+def state_freight_share(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Freight against goods value per customer state and local purchase month.
+
+    Over priced item lines of active orders (exact copies of a line count
+    once; a NULL freight counts as 0): lines, total price, total freight and
+    freight_share = freight / (price + freight), NULL when that sum is 0.
+    An order's month is that of its earliest active purchase time (NULL when it
+    has none) and its state that of its customer account (the smallest account
+    id if its active rows disagree); lines of orders whose account has no
+    customer row drop out.
+
+    Orders are reduced to one row per order and customers to distinct accounts
+    before the join, so revised or repeated rows never multiply lines; the
+    aggregate is partial on the map side, so a large state is summed in every
+    task before the shuffle.
+    """
+    per_order = (orders.where(is_active("order_status"))
+                 .groupBy("order_id")
+                 .agg(F.min("order_purchase_timestamp").alias("purchased_at"),
+                      F.min("customer_id").alias("customer_id")))
+    accounts = customers.select("customer_id", "customer_state").distinct()
+    lines = (items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
+                          "freight_value").distinct()
+             .where(F.col("price").isNotNull()))
+    joined = (lines.join(per_order, "order_id", "inner")
+              .join(accounts, "customer_id", "inner"))
+    month = F.trunc(local_date("purchased_at"), "month").alias("purchase_month")
+    totals = joined.groupBy("customer_state", month).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").alias("total_price"),
+        F.sum(F.coalesce(F.col("freight_value"), F.lit(0))).alias("total_freight"))
+    whole = F.col("total_price") + F.col("total_freight")
+    share = (F.col("total_freight") / whole).cast(SHARE)
+    return totals.select("customer_state", "purchase_month", "lines", "total_price",
+                         "total_freight", F.when(whole != 0, share).alias("freight_share"))
+
+
 # Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,
@@ -453,3 +490,29 @@ SELECT seller_state, customer_state, shipments, located_shipments,
          * 0.0000001 AS DECIMAL(16,7)) END AS avg_distance_km
 FROM g
 """
+
+STATE_FREIGHT_SHARE_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}), c AS ({STG_CUSTOMERS_SQL}), i AS ({STG_ORDER_ITEMS_SQL}),
+po AS (SELECT order_id, min(order_purchase_timestamp) AS purchased_at,
+         min(customer_id) AS customer_id
+       FROM o WHERE order_status IN ('shipped', 'approved', 'delivered') GROUP BY order_id),
+acc AS (SELECT DISTINCT customer_id, customer_state FROM c),
+l AS (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value
+      FROM i WHERE price IS NOT NULL),
+j AS (SELECT acc.customer_state,
+        CAST(date_trunc('month', CAST(po.purchased_at AS DATE)) AS DATE) AS purchase_month,
+        l.price, coalesce(l.freight_value, 0) AS freight
+      FROM l JOIN po ON l.order_id = po.order_id JOIN acc ON po.customer_id = acc.customer_id),
+g AS (SELECT customer_state, purchase_month, count(*) AS lines,
+        CAST(sum(price) AS DECIMAL(20,2)) AS total_price,
+        CAST(sum(freight) AS DECIMAL(21,2)) AS total_freight
+      FROM j GROUP BY 1, 2)
+SELECT customer_state, purchase_month, lines, total_price, total_freight,
+  CASE WHEN total_price + total_freight = 0 THEN NULL ELSE
+    CAST(CAST(sign(total_freight * (total_price + total_freight))
+         * ((2 * abs(CAST(total_freight * 100 AS HUGEINT)) * 1000000
+             + abs(CAST((total_price + total_freight) * 100 AS HUGEINT)))
+            // (2 * abs(CAST((total_price + total_freight) * 100 AS HUGEINT)))) AS DECIMAL(38,0))
+         * 0.000001 AS DECIMAL(7,6)) END AS freight_share
+FROM g
+"""

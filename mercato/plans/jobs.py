@@ -259,3 +259,9 @@ def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     return reports.seller_customer_distance(
         m.stg_orders, m.stg_customers, m.stg_order_items,
         read_raw(spark, root, "market_sellers"), read_raw(spark, root, "market_geolocation"))
+
+
+def state_freight_share(spark: SparkSession, root: str) -> DataFrame:
+    """Freight as a share of goods value per customer state and purchase month."""
+    m = _models(spark, root)
+    return reports.state_freight_share(m.stg_order_items, m.stg_orders, m.stg_customers)

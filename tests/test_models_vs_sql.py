@@ -50,6 +50,7 @@ CASES = {
     "seller_review_scores": (jobs.seller_review_scores, reports.SELLER_REVIEW_SCORES_SQL),
     "seller_customer_distance": (jobs.seller_customer_distance,
                                  reports.SELLER_CUSTOMER_DISTANCE_SQL),
+    "state_freight_share": (jobs.state_freight_share, reports.STATE_FREIGHT_SHARE_SQL),
 }
 
 

@@ -132,3 +132,33 @@ def test_seller_customer_distance_against_brute_force(spark):
         assert (shipments, located) == (1, 1)
         assert abs(mean - km(sp, point)) <= Decimal("0.001")
     assert got[("SP", "SP")] == (1, 1, Decimal("0E-7"))
+
+
+def test_state_freight_share_by_hand(spark):
+    from mercato.operators.reports import state_freight_share
+
+    money = "decimal(10,2)"
+    items = spark.createDataFrame([
+        ("o1", 1, "p1", "s1", Decimal("10.00"), Decimal("2.00")),
+        ("o1", 1, "p1", "s1", Decimal("10.00"), Decimal("2.00")),   # an exact copy counts once
+        ("o1", 2, "p2", "s1", Decimal("5.00"), None),               # NULL freight counts as 0
+        ("o1", 3, "p3", "s1", None, Decimal("9.00")),               # unpriced: left out
+        ("o2", 1, "p1", "s2", Decimal("0.00"), Decimal("0.00")),
+        ("o3", 1, "p1", "s2", Decimal("3.00"), Decimal("1.00")),    # canceled order
+    ], f"order_id string, order_item_id bigint, product_id string, seller_id string, "
+       f"price {money}, freight_value {money}")
+    orders = spark.createDataFrame([
+        ("o1", "c1", "shipped", dt.datetime(2018, 2, 1, 10)),
+        ("o1", "c1", "delivered", dt.datetime(2018, 1, 31, 23)),    # earliest time wins
+        ("o2", "c2", "delivered", None),
+        ("o3", "c1", "canceled", dt.datetime(2018, 1, 5)),
+    ], "order_id string, customer_id string, order_status string, "
+       "order_purchase_timestamp timestamp_ntz")
+    customers = spark.createDataFrame([("c1", "SP"), ("c1", "SP"), ("c2", "RJ")],
+                                      "customer_id string, customer_state string")
+    got = sorted((tuple(r) for r in state_freight_share(items, orders, customers).collect()),
+                 key=lambda r: r[0])
+    assert got == [
+        ("RJ", None, 1, Decimal("0.00"), Decimal("0.00"), None),
+        ("SP", D(2018, 1, 1), 2, Decimal("15.00"), Decimal("2.00"), Decimal("0.117647")),
+    ]
