@@ -343,6 +343,46 @@ def state_freight_share(items: DataFrame, orders: DataFrame, customers: DataFram
                          "total_freight", F.when(whole != 0, share).alias("freight_share"))
 
 
+def _hours_between(start: str, end: str) -> Column:
+    """Hours from ``start`` to ``end`` (local timestamps), to the second; NULL if either is."""
+    return F.timestamp_diff("SECOND", F.col(start), F.col(end)) / 3600.0
+
+
+def monthly_order_funnel(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per local purchase month: orders reaching each lifecycle step and median hours to it.
+
+    Every order counts once, whatever its status.  Its rows are merged first
+    (a revised row may fill times the older one lacked): the earliest purchase
+    time and the latest approval, carrier hand-over and delivery times.  Steps:
+    approved, handed to the carrier, delivered, and delivered on time (local
+    delivery date not after the local estimated date).  The medians of hours
+    from purchase to approval and to delivery are approximate
+    (``percentile_approx``, rank error at most 1 / ``accuracy`` of the count);
+    orders without a purchase time form the NULL month.
+
+    The merge is one aggregate per order; the monthly aggregate is partial on
+    the map side (counts and mergeable quantile sketches), so a busy month is
+    never gathered in one task.
+    """
+    merged = orders.groupBy("order_id").agg(
+        F.min("order_purchase_timestamp").alias("purchased"),
+        F.max("order_approved_at").alias("approved"),
+        F.max("order_delivered_carrier_date").alias("carrier"),
+        F.max("order_delivered_customer_date").alias("delivered"),
+        F.max("order_estimated_delivery_date").alias("estimated"))
+    on_time = local_date("delivered") <= local_date("estimated")
+    to_approve = _hours_between("purchased", "approved")
+    to_deliver = _hours_between("purchased", "delivered")
+    return (merged.groupBy(F.trunc(local_date("purchased"), "month").alias("purchase_month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count("approved").alias("approved_orders"),
+                 F.count("carrier").alias("carrier_orders"),
+                 F.count("delivered").alias("delivered_orders"),
+                 F.count_if(on_time).alias("on_time_orders"),
+                 F.percentile_approx(to_approve, 0.5, accuracy).alias("median_hours_to_approve"),
+                 F.percentile_approx(to_deliver, 0.5, accuracy).alias("median_hours_to_deliver")))
+
+
 # Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,

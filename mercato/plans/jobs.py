@@ -265,3 +265,8 @@ def state_freight_share(spark: SparkSession, root: str) -> DataFrame:
     """Freight as a share of goods value per customer state and purchase month."""
     m = _models(spark, root)
     return reports.state_freight_share(m.stg_order_items, m.stg_orders, m.stg_customers)
+
+
+def monthly_order_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per purchase month reaching approval, carrier, delivery and on-time delivery."""
+    return reports.monthly_order_funnel(_models(spark, root).stg_orders)

@@ -162,3 +162,52 @@ def test_state_freight_share_by_hand(spark):
         ("RJ", None, 1, Decimal("0.00"), Decimal("0.00"), None),
         ("SP", D(2018, 1, 1), 2, Decimal("15.00"), Decimal("2.00"), Decimal("0.117647")),
     ]
+
+
+def test_monthly_order_funnel_against_brute_force(spark, data_dir):
+    """Counts exactly as a plain Python pass; medians within the rank bound of the sketch."""
+    import math
+
+    from mercato.plans import jobs
+
+    root = f"{data_dir}/odd"
+    merged: dict[str, dict] = {}
+    for r in jobs.stg_orders(spark, root).collect():
+        m = merged.setdefault(r["order_id"], {})
+        for key, name, pick in (("p", "order_purchase_timestamp", min),
+                                ("a", "order_approved_at", max),
+                                ("c", "order_delivered_carrier_date", max),
+                                ("d", "order_delivered_customer_date", max),
+                                ("e", "order_estimated_delivery_date", max)):
+            value = r[name]
+            if value is not None:
+                m[key] = value if m.get(key) is None else pick(m[key], value)
+    expected: dict = {}
+    for m in merged.values():
+        month = m["p"].date().replace(day=1) if m.get("p") else None
+        e = expected.setdefault(month, {"n": 0, "a": 0, "c": 0, "d": 0, "ok": 0,
+                                        "ha": [], "hd": []})
+        e["n"] += 1
+        e["a"] += "a" in m
+        e["c"] += "c" in m
+        e["d"] += "d" in m
+        e["ok"] += "d" in m and "e" in m and m["d"].date() <= m["e"].date()
+        if "p" in m and "a" in m:
+            e["ha"].append((m["a"] - m["p"]).total_seconds() / 3600.0)
+        if "p" in m and "d" in m:
+            e["hd"].append((m["d"] - m["p"]).total_seconds() / 3600.0)
+    rows = jobs.monthly_order_funnel(spark, root).collect()
+    assert {r["purchase_month"] for r in rows} == set(expected)
+    for r in rows:
+        e = expected[r["purchase_month"]]
+        assert (r["orders"], r["approved_orders"], r["carrier_orders"], r["delivered_orders"],
+                r["on_time_orders"]) == (e["n"], e["a"], e["c"], e["d"], e["ok"])
+        for got, values in ((r["median_hours_to_approve"], sorted(e["ha"])),
+                            (r["median_hours_to_deliver"], sorted(e["hd"]))):
+            if not values:
+                assert got is None
+                continue
+            target = math.ceil(0.5 * len(values))
+            slack = max(1, 0.01 * len(values))
+            positions = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-9]
+            assert positions and min(abs(p - target) for p in positions) <= slack
