@@ -1,4 +1,4 @@
-"""Compare a DataFrame with reference SQL run by DuckDB over the raw tables."""
+"""Compare a DataFrame with expected-result SQL run by DuckDB over the raw tables."""
 
 from __future__ import annotations
 
