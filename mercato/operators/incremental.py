@@ -25,21 +25,12 @@ from mercato.sources.raw import RAW_SCHEMAS
 from mercato.sources.snapshots import SnapshotStore
 
 
-_SIMPLE_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType()}
+STRING, BIGINT, INT = T.StringType(), T.LongType(), T.IntegerType()
 
 
-def _schema(ddl: str) -> T.StructType:
-    """StructType from 'name type, ...' with string, bigint, int and decimal(p,s) types."""
-    fields = []
-    for part in ddl.replace(", ", ";").split(";"):
-        name, dtype = part.strip().split(" ", 1)
-        if dtype.startswith("decimal("):
-            precision, scale = dtype[len("decimal("):-1].split(",")
-            data_type = T.DecimalType(int(precision), int(scale))
-        else:
-            data_type = _SIMPLE_TYPES[dtype]
-        fields.append(T.StructField(name, data_type, True))
-    return T.StructType(fields)
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A StructType of nullable fields given as (name, type) pairs."""
+    return T.StructType([T.StructField(name, data_type, True) for name, data_type in fields])
 
 
 def _plus(old: str, new: str) -> Column:
@@ -63,8 +54,9 @@ def _new_values(batch: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame
 # --- seller mart -------------------------------------------------------------
 
 SELLER_SCHEMAS = {
-    "mart": _schema("seller_id string, total_sales_value decimal(20,2), order_count bigint"),
-    "pairs": _schema("seller_id string, order_id string"),
+    "mart": _schema(("seller_id", STRING), ("total_sales_value", T.DecimalType(20, 2)),
+                    ("order_count", BIGINT)),
+    "pairs": _schema(("seller_id", STRING), ("order_id", STRING)),
 }
 
 
@@ -98,9 +90,10 @@ def merge_seller_batch(store: SnapshotStore, items_raw: DataFrame, batch_id: str
 # --- fact_orders -------------------------------------------------------------
 
 ORDER_SCHEMAS = {
-    "mart": _schema("order_purchase_year int, order_status string, cnt_distinct_order bigint, "
-                    "cnt_distinct_customer bigint"),
-    "tokens": _schema("order_purchase_year int, order_status string, kind string, value string"),
+    "mart": _schema(("order_purchase_year", INT), ("order_status", STRING),
+                    ("cnt_distinct_order", BIGINT), ("cnt_distinct_customer", BIGINT)),
+    "tokens": _schema(("order_purchase_year", INT), ("order_status", STRING), ("kind", STRING),
+                      ("value", STRING)),
 }
 ORDER_KEYS = ["order_purchase_year", "order_status"]
 
@@ -154,10 +147,12 @@ def merge_orders_batch(store: SnapshotStore, orders_raw: DataFrame, batch_id: st
 
 PRODUCT_SCHEMAS = {
     "sums": _schema(
-        "category string, revenue decimal(38,2), s_days decimal(38,0), n_days bigint, "
-        "s_weight decimal(38,0), n_weight bigint, s_photos decimal(38,0), n_photos bigint, "
-        "n_products bigint, n_orders bigint"),
-    "tokens": _schema("category string, kind string, value string"),
+        ("category", STRING), ("revenue", T.DecimalType(38, 2)),
+        ("s_days", T.DecimalType(38, 0)), ("n_days", BIGINT),
+        ("s_weight", T.DecimalType(38, 0)), ("n_weight", BIGINT),
+        ("s_photos", T.DecimalType(38, 0)), ("n_photos", BIGINT),
+        ("n_products", BIGINT), ("n_orders", BIGINT)),
+    "tokens": _schema(("category", STRING), ("kind", STRING), ("value", STRING)),
 }
 
 
