@@ -100,6 +100,63 @@ def test_hot_seller_is_split_across_tasks(spark):
     assert rows == {r["seller_state"]: (r["v"], r["s"]) for r in expected}
 
 
+def test_hot_product_is_split_across_tasks(spark):
+    """One product holds a third of the lines; AQE splits its join partition."""
+    from collections import Counter
+
+    from mercato.operators.intermediate import items_with_products
+    from mercato.operators.marts import fact_product_performance
+
+    n = 120_000
+    lines = spark.range(n).select(
+        (F.col("id") % 30_000).cast("string").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .otherwise(F.concat(F.lit("p"), (F.col("id") % 997).cast("string"))).alias("product_id"),
+        (F.col("id") % 100 + 0.25).cast("decimal(10,2)").alias("price"),
+        F.when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise(F.lit(1.5)).cast("decimal(10,2)").alias("freight_value"),
+        F.lit("delivered").alias("order_status"),
+        F.lit(None).cast("date").alias("order_purchase_date"),
+        F.lit(None).cast("date").alias("order_delivered_customer_date"),
+        (F.col("id") % 40).cast("int").alias("order_delivery_days"))
+    products = spark.range(997).select(
+        F.concat(F.lit("p"), F.col("id").cast("string")).alias("product_id"),
+        (F.col("id") % 13).cast("string").alias("product_category_name"),
+        (F.col("id") * 10).alias("product_weight_g"),
+        (F.col("id") % 5).alias("product_photos_qty")).union(
+        spark.createDataFrame([("hot", "toys", 500, 2)],
+                              "product_id string, product_category_name string, "
+                              "product_weight_g bigint, product_photos_qty bigint"))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = items_with_products(lines, products)
+        rows = Counter(tuple(r) for r in joined.collect())
+        plan = _plan(joined)
+        marts_rows = Counter(tuple(r) for r in fact_product_performance(joined).collect())
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "skew=true" in plan
+    assert rows == Counter(tuple(r) for r in items_with_products(lines, products).collect())
+    assert marts_rows == Counter(
+        tuple(r) for r in fact_product_performance(items_with_products(lines, products)).collect())
+    assert sum(rows.values()) == n
+
+
 def test_raw_scans_use_declared_schemas(spark, data_dir):
     df = _models(spark, f"{data_dir}/sf0.01").stg_order_items
     assert [f.name for f in df.schema.fields] == [
