@@ -120,14 +120,14 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType,
     return require_rows(header_df, path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write an export-style CSV: header, RFC 4180 quoting, NULL empty, empty text as "".
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write an export-style CSV folder: header, RFC 4180 quoting, NULL empty, empty text as "".
 
     Leading and trailing spaces are kept; a field holding a comma, quote, CR or
-    LF is quoted with doubled quotes.
+    LF is quoted with doubled quotes.  Every task writes its own part file (each
+    with a header), which :func:`scan_csv` reads back as one table.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("errorifexists")
+    (df.write.mode("errorifexists")
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')

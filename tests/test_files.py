@@ -115,7 +115,7 @@ def test_guard_missing_empty_header_only(spark, scratch):
 def test_csv_round_trip(spark, scratch):
     rows = [("1", 'quote " and, comma', 1.0), ("2", "", None), ("3", None, 2.5),
             ("4", "multi\nline\r\nfield", -0.5), ("5", "  spaces  ", 3.0)]
-    df = spark.createDataFrame(rows, SCHEMA)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
     write_csv(df, f"{scratch}/out")
     back = scan_csv(spark, f"{scratch}/out", SCHEMA)
     assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
@@ -189,7 +189,8 @@ def test_recode_chunks_keeps_split_characters_and_line_endings():
 
 
 def _export(spark, scratch, name, rows) -> bytes:
-    df = spark.createDataFrame(rows, RAW_SCHEMAS[name])
+    # One file, as an export arrives.
+    df = spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1)
     write_csv(df, f"{scratch}/{name}")
     folder = local_path(f"{scratch}/{name}")
     part = [f for f in os.listdir(folder) if f.endswith(".csv")][0]

@@ -26,7 +26,7 @@ def _split(df, folder: str, parts: int, fmt: str) -> list[str]:
     if fmt == "parquet":
         df.repartition(parts).write.parquet(out)
     else:
-        write_csv(df.repartition(parts), out, single_file=False)
+        write_csv(df.repartition(parts), out)
     return sorted(glob.glob(f"{local_path(out)}/part-*.{fmt}"))
 
 
