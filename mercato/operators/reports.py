@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import exact_avg, is_active, local_date, to_money
 from mercato.operators.intermediate import (
+    INT_ORDER_ITEMS_JOIN_ORDERS_SQL,
     INT_ORDER_ITEMS_SALES_SQL,
     INT_ORDERS_JOIN_CUSTOMERS_SQL,
 )
@@ -383,6 +384,56 @@ def monthly_order_funnel(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
                  F.percentile_approx(to_deliver, 0.5, accuracy).alias("median_hours_to_deliver")))
 
 
+def monthly_sales(items_orders: DataFrame) -> DataFrame:
+    """Sales per local purchase month over the item lines of active orders.
+
+    Reads the rows of ``int_order_items_join_orders`` as the marts do (an
+    order listed twice counts its lines twice).  Per month: distinct orders,
+    lines, goods value (prices), freight, revenue (price plus freight, where a
+    line without a price adds nothing, as in fact_product_performance) and the
+    average order value, revenue / orders rounded to cents.
+    """
+    revenue = F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0))
+    totals = (items_orders
+              .groupBy(F.trunc("order_purchase_date", "month").alias("purchase_month"))
+              .agg(F.countDistinct("order_id").alias("orders"),
+                   F.count(F.lit(1)).alias("lines"),
+                   F.sum("price").alias("goods_value"),
+                   F.sum("freight_value").alias("freight_value"),
+                   F.sum(revenue).alias("revenue")))
+    return totals.select(
+        "purchase_month", "orders", "lines", "goods_value", "freight_value", "revenue",
+        (F.col("revenue") / F.col("orders")).cast("decimal(20,2)").alias("avg_order_value"))
+
+
+def customer_lifetime_value(orders_customers: DataFrame, items_orders: DataFrame) -> DataFrame:
+    """Per person: active orders, first and last local purchase date, item lines and their value.
+
+    A person is a customer_unique_id reached through its accounts' active
+    orders.  Lines are attributed through distinct (order, person) pairs, so a
+    repeated order or account row never multiplies them; a person whose
+    orders have no lines keeps 0 lines and a NULL value.
+
+    Both sides are aggregated per person before they meet, so the final join
+    is one-to-one on a key both aggregates are already partitioned by; a person
+    with a very large history is summed map-side first.
+    """
+    persons = orders_customers.groupBy("customer_unique_id").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.min("order_purchase_date").alias("first_purchase_date"),
+        F.max("order_purchase_date").alias("last_purchase_date"))
+    owners = orders_customers.select("order_id", "customer_unique_id").distinct()
+    spent = (items_orders.select("order_id", "price")
+             .join(owners, "order_id", "inner")
+             .groupBy("customer_unique_id")
+             .agg(F.count(F.lit(1)).alias("item_lines"), F.sum("price").alias("item_value")))
+    joined = persons.join(spent, "customer_unique_id", "left")
+    return joined.select("customer_unique_id", "orders", "first_purchase_date",
+                         "last_purchase_date",
+                         F.coalesce(F.col("item_lines"), F.lit(0)).alias("item_lines"),
+                         "item_value")
+
+
 # Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,
@@ -556,3 +607,33 @@ SELECT customer_state, purchase_month, lines, total_price, total_freight,
          * 0.000001 AS DECIMAL(7,6)) END AS freight_share
 FROM g
 """
+
+MONTHLY_SALES_SQL = f"""
+WITH j AS ({INT_ORDER_ITEMS_JOIN_ORDERS_SQL}),
+g AS (SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS purchase_month,
+        count(DISTINCT order_id) AS orders, count(*) AS lines,
+        CAST(sum(price) AS DECIMAL(20,2)) AS goods_value,
+        CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight_value,
+        CAST(sum(price + coalesce(freight_value, 0)) AS DECIMAL(23,2)) AS revenue
+      FROM j GROUP BY 1)
+SELECT purchase_month, orders, lines, goods_value, freight_value, revenue,
+  CASE WHEN revenue IS NULL THEN NULL ELSE
+    CAST(CAST(sign(revenue) * ((2 * abs(CAST(revenue * 100 AS HUGEINT)) + orders) // (2 * orders))
+         AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) END AS avg_order_value
+FROM g
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH oc AS ({INT_ORDERS_JOIN_CUSTOMERS_SQL}), j AS ({INT_ORDER_ITEMS_JOIN_ORDERS_SQL}),
+p AS (SELECT customer_unique_id, count(DISTINCT order_id) AS orders,
+        min(order_purchase_date) AS first_purchase_date,
+        max(order_purchase_date) AS last_purchase_date
+      FROM oc GROUP BY 1),
+ow AS (SELECT DISTINCT order_id, customer_unique_id FROM oc),
+s AS (SELECT ow.customer_unique_id, count(*) AS item_lines,
+        CAST(sum(j.price) AS DECIMAL(20,2)) AS item_value
+      FROM j JOIN ow ON j.order_id = ow.order_id GROUP BY 1)
+SELECT p.customer_unique_id, p.orders, p.first_purchase_date, p.last_purchase_date,
+  coalesce(s.item_lines, 0) AS item_lines, s.item_value
+FROM p LEFT JOIN s ON p.customer_unique_id = s.customer_unique_id
+"""

@@ -270,3 +270,15 @@ def state_freight_share(spark: SparkSession, root: str) -> DataFrame:
 def monthly_order_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Orders per purchase month reaching approval, carrier, delivery and on-time delivery."""
     return reports.monthly_order_funnel(_models(spark, root).stg_orders)
+
+
+def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines, goods value, freight, revenue and average order value per month."""
+    return reports.monthly_sales(_models(spark, root).int_order_items_join_orders)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: active orders, first and last purchase date, item lines and value."""
+    m = _models(spark, root)
+    return reports.customer_lifetime_value(m.int_orders_join_customers,
+                                           m.int_order_items_join_orders)

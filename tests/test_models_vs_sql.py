@@ -51,6 +51,9 @@ CASES = {
     "seller_customer_distance": (jobs.seller_customer_distance,
                                  reports.SELLER_CUSTOMER_DISTANCE_SQL),
     "state_freight_share": (jobs.state_freight_share, reports.STATE_FREIGHT_SHARE_SQL),
+    "monthly_sales": (jobs.monthly_sales, reports.MONTHLY_SALES_SQL),
+    "customer_lifetime_value": (jobs.customer_lifetime_value,
+                                reports.CUSTOMER_LIFETIME_VALUE_SQL),
 }
 
 

@@ -29,7 +29,8 @@ def test_marts_stay_in_the_jvm(spark, data_dir, name):
 REPORTS = ("payment_type_summary", "seller_state_performance", "repeat_buyer_counts",
            "delivery_days_quantiles", "seller_delivery_scorecard", "category_review_scores",
            "customer_cohort_retention", "payment_installment_profile", "seller_review_scores",
-           "seller_customer_distance", "state_freight_share", "monthly_order_funnel")
+           "seller_customer_distance", "state_freight_share", "monthly_order_funnel",
+           "monthly_sales", "customer_lifetime_value")
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -211,3 +211,39 @@ def test_monthly_order_funnel_against_brute_force(spark, data_dir):
             slack = max(1, 0.01 * len(values))
             positions = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-9]
             assert positions and min(abs(p - target) for p in positions) <= slack
+
+
+def test_monthly_sales_by_hand(spark):
+    from mercato.operators.reports import monthly_sales
+
+    money = "decimal(10,2)"
+    lines = spark.createDataFrame([
+        ("o1", Decimal("10.00"), Decimal("1.00"), D(2018, 1, 3)),
+        ("o1", Decimal("10.00"), Decimal("1.00"), D(2018, 1, 3)),   # a repeat counts again
+        ("o2", None, Decimal("4.00"), D(2018, 1, 20)),              # no price: no revenue
+        ("o3", Decimal("0.01"), None, D(2018, 2, 1)),
+    ], f"order_id string, price {money}, freight_value {money}, order_purchase_date date")
+    got = sorted(tuple(r) for r in monthly_sales(lines).collect())
+    assert got == [
+        (D(2018, 1, 1), 2, 3, Decimal("20.00"), Decimal("6.00"), Decimal("22.00"),
+         Decimal("11.00")),
+        (D(2018, 2, 1), 1, 1, Decimal("0.01"), None, Decimal("0.01"), Decimal("0.01")),
+    ]
+
+
+def test_customer_lifetime_value_by_hand(spark):
+    from mercato.operators.reports import customer_lifetime_value
+
+    orders_customers = spark.createDataFrame([
+        ("o1", "u1", D(2018, 1, 3)), ("o1", "u1", D(2018, 1, 3)),   # a repeated row
+        ("o2", "u1", D(2018, 5, 9)),
+        ("o3", "u2", D(2018, 2, 1)),                                # no lines
+    ], "order_id string, customer_unique_id string, order_purchase_date date")
+    lines = spark.createDataFrame([
+        ("o1", Decimal("10.00")), ("o1", None), ("o2", Decimal("2.50")), ("o9", Decimal("1.00")),
+    ], "order_id string, price decimal(10,2)")
+    got = sorted(tuple(r) for r in customer_lifetime_value(orders_customers, lines).collect())
+    assert got == [
+        ("u1", 2, D(2018, 1, 3), D(2018, 5, 9), 3, Decimal("12.50")),
+        ("u2", 1, D(2018, 2, 1), D(2018, 2, 1), 0, None),
+    ]
