@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import exact_avg, is_active, local_date, to_money
+from mercato.functions.columns import (
+    exact_avg,
+    is_active,
+    local_date,
+    to_local_timestamp,
+    to_money,
+)
 from mercato.operators.intermediate import (
     INT_ORDER_ITEMS_JOIN_ORDERS_SQL,
     INT_ORDER_ITEMS_SALES_SQL,
@@ -434,6 +440,36 @@ def customer_lifetime_value(orders_customers: DataFrame, items_orders: DataFrame
                          "item_value")
 
 
+def review_response_times(reviews: DataFrame, source_tz: str,
+                          accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per local month of review creation: reviews, low and commented ones, and answer times.
+
+    One row per review id (a review covering several orders, or a copied row,
+    counts once): created at its earliest creation time and answered at its
+    earliest answer time, both read in ``source_tz`` and shown on the local
+    clock.  A review is low when any of its rows scores 1 or 2 and commented
+    when any holds a non-empty message.  answered_within_day counts answers at
+    most 24 hours after creation; the median of hours to answer is approximate
+    (``percentile_approx``, rank error at most 1 / ``accuracy`` of the count).
+
+    The per-review merge is one aggregate; the monthly aggregate is partial on
+    the map side, so a busy month is never gathered in one task.
+    """
+    per_review = reviews.groupBy("review_id").agg(
+        F.min(to_local_timestamp("review_creation_date", source_tz)).alias("created"),
+        F.min(to_local_timestamp("review_answer_timestamp", source_tz)).alias("answered"),
+        F.max(F.col("review_score") <= 2).alias("low"),
+        F.max(F.length("review_comment_message") > 0).alias("commented"))
+    hours = _hours_between("created", "answered")
+    return (per_review
+            .groupBy(F.trunc(local_date("created"), "month").alias("creation_month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(F.col("low")).alias("low_reviews"),
+                 F.count_if(F.col("commented")).alias("commented_reviews"),
+                 F.count_if(hours <= 24).alias("answered_within_day"),
+                 F.percentile_approx(hours, 0.5, accuracy).alias("median_hours_to_answer")))
+
+
 # Expected-result SQL (DuckDB) over the raw tables, used by the tests.
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS cnt_distinct_order,

@@ -282,3 +282,8 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     return reports.customer_lifetime_value(m.int_orders_join_customers,
                                            m.int_order_items_join_orders)
+
+
+def review_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per creation month, with low and commented ones and the answer times."""
+    return reports.review_response_times(read_raw(spark, root, "market_reviews"), SOURCE_TZ)

@@ -30,7 +30,7 @@ REPORTS = ("payment_type_summary", "seller_state_performance", "repeat_buyer_cou
            "delivery_days_quantiles", "seller_delivery_scorecard", "category_review_scores",
            "customer_cohort_retention", "payment_installment_profile", "seller_review_scores",
            "seller_customer_distance", "state_freight_share", "monthly_order_funnel",
-           "monthly_sales", "customer_lifetime_value")
+           "monthly_sales", "customer_lifetime_value", "review_response_times")
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -247,3 +247,55 @@ def test_customer_lifetime_value_by_hand(spark):
         ("u1", 2, D(2018, 1, 3), D(2018, 5, 9), 3, Decimal("12.50")),
         ("u2", 1, D(2018, 2, 1), D(2018, 2, 1), 0, None),
     ]
+
+
+def test_review_response_times_against_brute_force(spark, data_dir):
+    """Counts exactly as a plain Python pass over the raw rows; median within the rank bound."""
+    import math
+    from zoneinfo import ZoneInfo
+
+    from mercato.plans import jobs
+
+    root = f"{data_dir}/odd"
+    utc, local = ZoneInfo("UTC"), ZoneInfo("America/Sao_Paulo")
+
+    def to_local(text):
+        if text is None:
+            return None
+        moment = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=utc)
+        return moment.astimezone(local).replace(tzinfo=None)
+
+    merged: dict[str, dict] = {}
+    for r in spark.read.parquet(f"{root}/market_reviews.parquet").collect():
+        m = merged.setdefault(r["review_id"], {"c": None, "a": None, "low": False, "msg": False})
+        for key, name in (("c", "review_creation_date"), ("a", "review_answer_timestamp")):
+            value = to_local(r[name])
+            if value is not None and (m[key] is None or value < m[key]):
+                m[key] = value
+        m["low"] |= r["review_score"] is not None and r["review_score"] <= 2
+        m["msg"] |= bool(r["review_comment_message"])
+    expected: dict = {}
+    for m in merged.values():
+        month = m["c"].date().replace(day=1) if m["c"] else None
+        e = expected.setdefault(month, {"n": 0, "low": 0, "msg": 0, "day": 0, "h": []})
+        e["n"] += 1
+        e["low"] += m["low"]
+        e["msg"] += m["msg"]
+        if m["c"] and m["a"]:
+            hours = (m["a"] - m["c"]).total_seconds() / 3600.0
+            e["h"].append(hours)
+            e["day"] += hours <= 24
+    rows = jobs.review_response_times(spark, root).collect()
+    assert {r["creation_month"] for r in rows} == set(expected)
+    for r in rows:
+        e = expected[r["creation_month"]]
+        assert (r["reviews"], r["low_reviews"], r["commented_reviews"],
+                r["answered_within_day"]) == (e["n"], e["low"], e["msg"], e["day"])
+        values = sorted(e["h"])
+        if not values:
+            assert r["median_hours_to_answer"] is None
+            continue
+        target = math.ceil(0.5 * len(values))
+        positions = [i + 1 for i, v in enumerate(values)
+                     if abs(v - r["median_hours_to_answer"]) < 1e-9]
+        assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * len(values))
