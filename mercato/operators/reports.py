@@ -291,14 +291,14 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
     per_zip_pair = shipments.groupBy(
         "seller_state", "customer_state", "seller_zip", "customer_zip").agg(
         F.count(F.lit(1)).alias("n"))
+    # Both lookups use the same broadcast relation, so Spark builds and ships it once.
     centroids = F.broadcast(zip_centroids(geolocation))
-    located = (per_zip_pair
-               .join(centroids.select(F.col("zip_prefix").alias("seller_zip"),
-                                      F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")),
-                     "seller_zip", "left")
-               .join(centroids.select(F.col("zip_prefix").alias("customer_zip"),
-                                      F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng")),
-                     "customer_zip", "left"))
+    s, c = centroids.alias("s"), centroids.alias("c")
+    located = (per_zip_pair.alias("z")
+               .join(s, F.col("z.seller_zip") == F.col("s.zip_prefix"), "left")
+               .join(c, F.col("z.customer_zip") == F.col("c.zip_prefix"), "left")
+               .select("z.*", F.col("s.lat").alias("s_lat"), F.col("s.lng").alias("s_lng"),
+                       F.col("c.lat").alias("c_lat"), F.col("c.lng").alias("c_lng")))
     distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     known = F.col("distance_km").isNotNull()
     totals = (located.withColumn("distance_km", distance.cast("decimal(12,3)"))
