@@ -227,9 +227,12 @@ def seller_review_scores(reviews: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def zip_prefix(c: Column | str) -> Column:
-    """Five-digit zip prefix text; restores leading zeros lost to a numeric cast."""
-    column = F.col(c) if isinstance(c, str) else c
-    return F.lpad(column.cast("string"), 5, "0")
+    """Zip prefix text with leading zeros lost to a numeric cast restored (up to five digits).
+
+    Longer values are kept as they are (and never match a five-digit prefix).
+    """
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    return F.when(F.length(text) < 5, F.lpad(text, 5, "0")).otherwise(text)
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
@@ -589,10 +592,10 @@ active AS (SELECT DISTINCT order_id, customer_id FROM o
            WHERE order_status IN ('shipped', 'approved', 'delivered')),
 pairs AS (SELECT DISTINCT order_id, seller_id FROM i),
 accounts AS (SELECT DISTINCT customer_id, customer_state,
-               lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0') AS customer_zip FROM c),
+               CASE WHEN length(CAST(customer_zip_code_prefix AS VARCHAR)) < 5 THEN lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0') ELSE CAST(customer_zip_code_prefix AS VARCHAR) END AS customer_zip FROM c),
 places AS (SELECT DISTINCT seller_id, seller_state,
-             lpad(CAST(seller_zip_code_prefix AS VARCHAR), 5, '0') AS seller_zip FROM market_sellers),
-pts AS (SELECT DISTINCT lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0') AS z,
+             CASE WHEN length(CAST(seller_zip_code_prefix AS VARCHAR)) < 5 THEN lpad(CAST(seller_zip_code_prefix AS VARCHAR), 5, '0') ELSE CAST(seller_zip_code_prefix AS VARCHAR) END AS seller_zip FROM market_sellers),
+pts AS (SELECT DISTINCT CASE WHEN length(CAST(geolocation_zip_code_prefix AS VARCHAR)) < 5 THEN lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0') ELSE CAST(geolocation_zip_code_prefix AS VARCHAR) END AS z,
           geolocation_lat AS lat, geolocation_lng AS lng
         FROM market_geolocation
         WHERE geolocation_lat BETWEEN -34.0 AND 6.0 AND geolocation_lng BETWEEN -74.0 AND -34.0),
