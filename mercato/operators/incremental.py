@@ -228,7 +228,13 @@ def product_mart(store: SnapshotStore) -> DataFrame:
 
 # --- keyed upserts -------------------------------------------------------------
 
-CUSTOMER_SCHEMAS = {"customers": RAW_SCHEMAS["market_customers"]}
+CUSTOMER_COLUMNS = RAW_SCHEMAS["market_customers"].names
+# Customer rows as appended by each batch, tagged with the commit sequence number.
+CUSTOMER_SCHEMAS = {"changes": _schema(
+    *[(f.name, f.dataType) for f in RAW_SCHEMAS["market_customers"].fields], ("_seq", BIGINT))}
+
+# Appended change sets are folded into one when a batch finds this many.
+COMPACT_AFTER = 16
 
 
 def customers_store(spark: SparkSession, root: str,
@@ -257,13 +263,38 @@ def latest_per_key(df: DataFrame, key: str, version: Column | None = None) -> Da
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
 
 
-def upsert_customers_batch(store: SnapshotStore, batch_raw: DataFrame, batch_id: str) -> bool:
-    """Insert new customer ids, replace known ones; a repeated batch changes nothing."""
+def current_customers(store: SnapshotStore) -> DataFrame:
+    """The customer table as of the last commit: the newest row of every customer_id.
+
+    Within one batch the greatest whole row wins, so the result never depends
+    on row order; a NULL customer_id is one key like any other.
+    """
+    latest = latest_per_key(store.read("changes"), "customer_id", F.col("_seq"))
+    return latest.select(*CUSTOMER_COLUMNS)
+
+
+def upsert_customers_batch(store: SnapshotStore, batch_raw: DataFrame, batch_id: str,
+                           compact_after: int = COMPACT_AFTER) -> bool:
+    """Insert new customer ids, replace known ones; a repeated batch changes nothing.
+
+    Merge on read: a batch appends only its own rows, tagged with the sequence
+    number its commit gets, so the write is proportional to the batch, not to
+    the table; :func:`current_customers` keeps the newest row per key.  When
+    ``compact_after`` change sets have piled up, the batch instead folds them to
+    one row per key (one aggregate, no sort) and replaces them, which bounds
+    the work of every read.
+    """
     if store.applied(batch_id):
         return False
-    merged = upsert_rows(store.read("customers"), batch_raw.select(*RAW_SCHEMAS[
-        "market_customers"].names), "customer_id")
-    store.commit(batch_id, replace={"customers": merged})
+    latest = store.latest()
+    seq = 0 if latest is None else latest["seq"] + 1
+    batch = batch_raw.select(*CUSTOMER_COLUMNS).withColumn("_seq", F.lit(seq).cast("bigint"))
+    change_sets = ((latest or {}).get("parts") or {}).get("changes") or []
+    if len(change_sets) >= compact_after:
+        folded = latest_per_key(store.read("changes"), "customer_id", F.col("_seq"))
+        store.commit(batch_id, replace={"changes": folded.unionByName(batch)})
+    else:
+        store.commit(batch_id, append={"changes": batch})
     return True
 
 

@@ -53,12 +53,41 @@ def test_upsert_customers_repeated_batch(spark, scratch):
     incremental.upsert_customers_batch(store, first, "a")
     incremental.upsert_customers_batch(store, second, "b")
     incremental.upsert_customers_batch(store, second, "b")
-    got = {r["customer_id"]: tuple(r) for r in store.read("customers").collect()}
+    got = {r["customer_id"]: tuple(r) for r in incremental.current_customers(store).collect()}
     assert got == {"c1": ("c1", "u1", "01037", "Sao Paulo ", "SP"),
                    "c2": ("c2", "u2", "20010", "rio", "RJ"),
                    "c3": ("c3", "u3", "30110", "bh", "MG")}
 
 
+def test_upsert_customers_compaction_keeps_the_same_table(spark, scratch):
+    """Many small batches, folded every third change set, equal a plain replay by hand."""
+    schema = RAW_SCHEMAS["market_customers"]
+    batches = [
+        [("c1", "u1", "01037", "a", "SP"), ("c2", "u2", None, None, None)],
+        [("c1", "u1", "01037", "b", "SP"), ("c1", "u1", "01037", "c", "SP")],  # greatest row wins
+        [(None, "u9", "99999", "x", "XX")],                                    # a NULL key
+        [("c2", "u2", "20010", "rio", "RJ")],
+        [("c3", "u3", "30110", "bh", "MG"), (None, "u8", "88888", "y", "YY")],
+        [("c1", "u1", "01037", "a", "SP")],
+        [("c4", "u4", "40000", "ssa", "BA")],
+    ]
+    store = incremental.customers_store(spark, scratch)
+    expected: dict = {}
+    for i, rows in enumerate(batches):
+        incremental.upsert_customers_batch(store, spark.createDataFrame(rows, schema), f"b{i}",
+                                           compact_after=3)
+        newest: dict = {}
+        for row in rows:
+            key = row[0]
+            newest[key] = max(newest[key], row, key=lambda r: tuple("" if v is None else v
+                                                                     for v in r)) \
+                if key in newest else row
+        expected.update(newest)
+        got = {r[0]: tuple(r) for r in incremental.current_customers(store).collect()}
+        assert got == expected
+    assert len(store.latest()["parts"]["changes"]) <= 3
+
+
 def test_order_updates_keep_latest_version(spark, scratch):
     schema = RAW_SCHEMAS["market_orders"]
     shipped = ("o1", "c1", "shipped", "2018-01-01 10:00:00", "2018-01-01 11:00:00",
