@@ -330,12 +330,29 @@ def current_orders_store(spark: SparkSession, root: str,
     return SnapshotStore(spark, root, name, ORDER_SCHEMAS_CURRENT)
 
 
-def merge_order_updates_batch(store: SnapshotStore, batch_raw: DataFrame, batch_id: str) -> bool:
-    """Upsert order rows by order_id, keeping the most advanced version of each order."""
+def current_order_rows(store: SnapshotStore) -> DataFrame:
+    """The current-orders table: the most advanced version of every order_id stored so far."""
+    columns = RAW_SCHEMAS["market_orders"].names
+    return latest_per_key(store.read("orders"), "order_id", order_version()).select(*columns)
+
+
+def merge_order_updates_batch(store: SnapshotStore, batch_raw: DataFrame, batch_id: str,
+                              compact_after: int = COMPACT_AFTER) -> bool:
+    """Upsert order rows by order_id, keeping the most advanced version of each order.
+
+    The version is ranked by content, not by arrival, and picking the greatest
+    is associative, so a batch only appends its rows and
+    :func:`current_order_rows` picks the winner on read; the write is
+    proportional to the batch.  When ``compact_after`` change sets have piled
+    up, they are folded to one row per order first.
+    """
     if store.applied(batch_id):
         return False
     columns = RAW_SCHEMAS["market_orders"].names
-    combined = store.read("orders").unionByName(batch_raw.select(*columns))
-    merged = latest_per_key(combined, "order_id", order_version()).select(*columns)
-    store.commit(batch_id, replace={"orders": merged})
+    batch = batch_raw.select(*columns)
+    change_sets = ((store.latest() or {}).get("parts") or {}).get("orders") or []
+    if len(change_sets) >= compact_after:
+        store.commit(batch_id, replace={"orders": current_order_rows(store).unionByName(batch)})
+    else:
+        store.commit(batch_id, append={"orders": batch})
     return True

@@ -99,5 +99,20 @@ def test_order_updates_keep_latest_version(spark, scratch):
     store = incremental.current_orders_store(spark, scratch)
     incremental.merge_order_updates_batch(store, spark.createDataFrame([delivered, other], schema), "a")
     incremental.merge_order_updates_batch(store, spark.createDataFrame([shipped], schema), "b")
-    got = {r["order_id"]: tuple(r) for r in store.read("orders").collect()}
+    got = {r["order_id"]: tuple(r) for r in incremental.current_order_rows(store).collect()}
     assert got == {"o1": delivered, "o2": other}
+
+
+def test_order_updates_same_result_with_and_without_folding(spark, data_dir, scratch):
+    """Folding change sets after every batch or never gives the same current orders."""
+    orders = spark.read.parquet(f"{data_dir}/odd/market_orders.parquet")
+    parts = orders.randomSplit([1.0] * 5, seed=7)
+    results = []
+    for folder, compact_after in (("never", 100), ("always", 1)):
+        store = incremental.current_orders_store(spark, f"{scratch}/{folder}")
+        for i, part in enumerate(parts):
+            incremental.merge_order_updates_batch(store, part, f"b{i}", compact_after)
+        results.append(Counter(tuple(r) for r in
+                               incremental.current_order_rows(store).collect()))
+    assert results[0] == results[1]
+    assert sum(results[0].values()) == orders.select("order_id").distinct().count()
