@@ -37,6 +37,9 @@ SHARE = "decimal(7,6)"
 COUNTRY_LAT = (-34.0, 6.0)
 COUNTRY_LNG = (-74.0, -34.0)
 
+# A valid zip prefix: five digits.
+FIVE_DIGITS = "^[0-9]{5}$"
+
 # Mean Earth radius used by the haversine distance, in kilometres.
 EARTH_RADIUS_KM = 6371.0
 
@@ -235,21 +238,23 @@ def zip_prefix(c: Column | str) -> Column:
     return F.when(F.length(text) < 5, F.lpad(text, 5, "0")).otherwise(text)
 
 
-def zip_centroids(geolocation: DataFrame) -> DataFrame:
-    """Mean coordinates per five-digit zip prefix over its distinct in-country points.
+def zip_centroids(geolocation: DataFrame, digits: int = 5) -> DataFrame:
+    """Mean coordinates per zip area over distinct in-country points of valid five-digit prefixes.
 
-    Repeated rows are removed first so a repeated point carries no extra weight.
-    The result has at most 100,000 rows (one per five-digit prefix) whatever
-    the size of the geolocation table.
+    ``digits`` = 5 gives one row per prefix, 3 one row per three-digit area.
+    Repeated rows are removed first so a repeated point carries no extra
+    weight.  The result has at most 10 ** ``digits`` rows whatever the size of
+    the geolocation table.
     """
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
     inside = (lat.between(*COUNTRY_LAT) & lng.between(*COUNTRY_LNG))
     points = (geolocation.where(inside)
               .select(zip_prefix("geolocation_zip_code_prefix").alias("zip_prefix"),
                       lat.alias("lat"), lng.alias("lng"))
-              .where(F.col("zip_prefix").rlike("^[0-9]{5}$"))
+              .where(F.col("zip_prefix").rlike(FIVE_DIGITS))
               .distinct())
-    return points.groupBy("zip_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+    return (points.groupBy(F.substring("zip_prefix", 1, digits).alias("zip_prefix"))
+            .agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng")))
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
@@ -266,9 +271,11 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
     """Shipments and mean distance in km from seller to customer, per (seller_state, customer_state).
 
     A shipment is a distinct (active order, seller, customer account) triple.
-    Its distance runs between the mean coordinates of the seller's and the
-    customer's zip prefixes, rounded to metres; shipments whose seller or
-    customer has no located zip count in ``shipments`` but not in the mean.
+    Its distance runs between the seller's and the customer's locations,
+    rounded to metres.  A location is the mean of the zip prefix's points, or,
+    when the prefix has none, the mean of the points of its three-digit area.
+    Shipments whose seller or customer cannot be located count in
+    ``shipments`` but not in the mean.
     States are kept as stored (a NULL state is its own group); sellers and
     customers without a row drop out with their shipments.
 
@@ -277,7 +284,8 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
     are then counted per (states, seller zip, customer zip), so the centroid
     lookups and the distance run once per zip pair, not once per shipment; the
     mean is rebuilt exactly from those counts.  The zip centroids have a fixed
-    upper bound of 100,000 rows, so they are broadcast to both lookups.
+    upper bound of 100,000 rows (areas: 1,000), so they are broadcast; each is
+    built once and serves both the seller and the customer lookup.
     """
     active = (orders.where(is_active("order_status"))
               .select("order_id", "customer_id").distinct())
@@ -294,14 +302,26 @@ def seller_customer_distance(orders: DataFrame, customers: DataFrame, items: Dat
     per_zip_pair = shipments.groupBy(
         "seller_state", "customer_state", "seller_zip", "customer_zip").agg(
         F.count(F.lit(1)).alias("n"))
-    # Both lookups use the same broadcast relation, so Spark builds and ships it once.
-    centroids = F.broadcast(zip_centroids(geolocation))
-    s, c = centroids.alias("s"), centroids.alias("c")
+    # Seller and customer lookups share each broadcast relation, so Spark builds it once.
+    prefixes = F.broadcast(zip_centroids(geolocation, 5))
+    areas = F.broadcast(zip_centroids(geolocation, 3))
+
+    def area(zip_column: str) -> Column:
+        column = F.col(f"z.{zip_column}")
+        return F.when(column.rlike(FIVE_DIGITS), F.substring(column, 1, 3))
+
+    def place(prefix: str, area_alias: str, axis: str) -> Column:
+        return F.when(F.col(f"{prefix}.zip_prefix").isNotNull(), F.col(f"{prefix}.{axis}")) \
+            .otherwise(F.col(f"{area_alias}.{axis}"))
+
     located = (per_zip_pair.alias("z")
-               .join(s, F.col("z.seller_zip") == F.col("s.zip_prefix"), "left")
-               .join(c, F.col("z.customer_zip") == F.col("c.zip_prefix"), "left")
-               .select("z.*", F.col("s.lat").alias("s_lat"), F.col("s.lng").alias("s_lng"),
-                       F.col("c.lat").alias("c_lat"), F.col("c.lng").alias("c_lng")))
+               .join(prefixes.alias("s"), F.col("z.seller_zip") == F.col("s.zip_prefix"), "left")
+               .join(prefixes.alias("c"), F.col("z.customer_zip") == F.col("c.zip_prefix"), "left")
+               .join(areas.alias("sa"), area("seller_zip") == F.col("sa.zip_prefix"), "left")
+               .join(areas.alias("ca"), area("customer_zip") == F.col("ca.zip_prefix"), "left")
+               .select("z.*",
+                       place("s", "sa", "lat").alias("s_lat"), place("s", "sa", "lng").alias("s_lng"),
+                       place("c", "ca", "lat").alias("c_lat"), place("c", "ca", "lng").alias("c_lng")))
     distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     known = F.col("distance_km").isNotNull()
     totals = (located.withColumn("distance_km", distance.cast("decimal(12,3)"))
@@ -601,16 +621,28 @@ pts AS (SELECT DISTINCT CASE WHEN length(CAST(geolocation_zip_code_prefix AS VAR
         WHERE geolocation_lat BETWEEN -34.0 AND 6.0 AND geolocation_lng BETWEEN -74.0 AND -34.0),
 cen AS (SELECT z, avg(lat) AS lat, avg(lng) AS lng FROM pts
         WHERE regexp_full_match(z, '[0-9]{{5}}') GROUP BY z),
+ar AS (SELECT substr(z, 1, 3) AS a, avg(lat) AS lat, avg(lng) AS lng FROM pts
+       WHERE regexp_full_match(z, '[0-9]{{5}}') GROUP BY 1),
 sh AS (SELECT pl.seller_state, a.customer_state, a.customer_zip, pl.seller_zip
        FROM pairs p JOIN active ac ON p.order_id = ac.order_id
        JOIN accounts a ON ac.customer_id = a.customer_id
        JOIN places pl ON p.seller_id = pl.seller_id),
-d AS (SELECT sh.seller_state, sh.customer_state,
+loc AS (SELECT sh.seller_state, sh.customer_state,
+          CASE WHEN sc.z IS NOT NULL THEN sc.lat ELSE sa.lat END AS s_lat,
+          CASE WHEN sc.z IS NOT NULL THEN sc.lng ELSE sa.lng END AS s_lng,
+          CASE WHEN cc.z IS NOT NULL THEN cc.lat ELSE ca.lat END AS c_lat,
+          CASE WHEN cc.z IS NOT NULL THEN cc.lng ELSE ca.lng END AS c_lng
+        FROM sh LEFT JOIN cen sc ON sh.seller_zip = sc.z LEFT JOIN cen cc ON sh.customer_zip = cc.z
+        LEFT JOIN ar sa ON regexp_full_match(sh.seller_zip, '[0-9]{{5}}')
+                       AND substr(sh.seller_zip, 1, 3) = sa.a
+        LEFT JOIN ar ca ON regexp_full_match(sh.customer_zip, '[0-9]{{5}}')
+                       AND substr(sh.customer_zip, 1, 3) = ca.a),
+d AS (SELECT seller_state, customer_state,
         CAST(2 * 6371.0 * asin(sqrt(
-          sin((radians(cc.lat) - radians(sc.lat)) / 2) ^ 2
-          + cos(radians(sc.lat)) * cos(radians(cc.lat))
-            * sin((radians(cc.lng) - radians(sc.lng)) / 2) ^ 2)) AS DECIMAL(12,3)) AS km
-      FROM sh LEFT JOIN cen sc ON sh.seller_zip = sc.z LEFT JOIN cen cc ON sh.customer_zip = cc.z),
+          sin((radians(c_lat) - radians(s_lat)) / 2) ^ 2
+          + cos(radians(s_lat)) * cos(radians(c_lat))
+            * sin((radians(c_lng) - radians(s_lng)) / 2) ^ 2)) AS DECIMAL(12,3)) AS km
+      FROM loc),
 g AS (SELECT seller_state, customer_state, count(*) AS shipments, count(km) AS located_shipments,
         CAST(sum(km) * 1000 AS HUGEINT) AS s, count(km) AS n
       FROM d GROUP BY 1, 2)

@@ -299,3 +299,32 @@ def test_review_response_times_against_brute_force(spark, data_dir):
         positions = [i + 1 for i, v in enumerate(values)
                      if abs(v - r["median_hours_to_answer"]) < 1e-9]
         assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * len(values))
+
+
+def test_distance_falls_back_to_the_three_digit_area(spark):
+    from mercato.operators.reports import seller_customer_distance
+
+    geolocation = spark.createDataFrame([
+        ("01001", -23.50, -46.60, "sp", "SP"), ("01009", -23.60, -46.70, "sp", "SP"),
+        ("20010", -22.90, -43.17, "rj", "RJ"),
+    ], "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double, "
+       "geolocation_city string, geolocation_state string")
+    sellers = spark.createDataFrame([
+        ("s1", "01002", "sp", "SP"),      # no point of its own: area 010 is used
+        ("s2", "010020", "sp", "SP"),     # not a five-digit prefix: never located
+    ], "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string")
+    customers = spark.createDataFrame([("c1", "u1", 20010, "rj", "RJ")],
+                                      "customer_id string, customer_unique_id string, "
+                                      "customer_zip_code_prefix bigint, customer_city string, "
+                                      "customer_state string")
+    orders = spark.createDataFrame([("o1", "c1", "delivered"), ("o2", "c1", "delivered")],
+                                   "order_id string, customer_id string, order_status string")
+    items = spark.createDataFrame([("o1", "s1"), ("o2", "s2")], "order_id string, seller_id string")
+    with_area = seller_customer_distance(orders, customers, items, sellers, geolocation)
+    got = [tuple(r) for r in with_area.collect()]
+    assert len(got) == 1 and got[0][:4] == ("SP", "RJ", 2, 1)
+    area_point = spark.createDataFrame([("01002", -23.55, -46.65, "sp", "SP"),
+                                        ("20010", -22.90, -43.17, "rj", "RJ")],
+                                       geolocation.schema)
+    direct = seller_customer_distance(orders, customers, items, sellers, area_point).collect()
+    assert abs(got[0][4] - direct[0][4]) <= Decimal("0.001")
