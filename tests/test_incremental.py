@@ -116,3 +116,19 @@ def test_order_updates_same_result_with_and_without_folding(spark, data_dir, scr
                                incremental.current_order_rows(store).collect()))
     assert results[0] == results[1]
     assert sum(results[0].values()) == orders.select("order_id").distinct().count()
+
+
+def test_upsert_writes_only_the_batch(spark, scratch):
+    """Between folds a batch adds one change set holding exactly its own rows."""
+    schema = RAW_SCHEMAS["market_customers"]
+    store = incremental.customers_store(spark, scratch)
+    big = spark.range(500).selectExpr("concat('c', id) AS customer_id", "'u' AS customer_unique_id",
+                                      "'01037' AS customer_zip_code_prefix",
+                                      "'x' AS customer_city", "'SP' AS customer_state")
+    incremental.upsert_customers_batch(store, big, "first")
+    small = spark.createDataFrame([("c1", "u1", "20010", "rio", "RJ")], schema)
+    incremental.upsert_customers_batch(store, small, "second")
+    record = store.latest()
+    assert len(record["parts"]["changes"]) == 2
+    assert record["rows"]["changes"] == 501
+    assert incremental.current_customers(store).count() == 500
