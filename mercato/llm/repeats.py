@@ -3,7 +3,7 @@
 A passage is repeated where ``min_words`` consecutive words also start earlier.  Every
 window of that many words contains an anchor, the short run of words in it with the
 smallest hash.  Equal windows have equal anchors, so each shard of anchors can be searched
-by itself.  Neighbouring windows with one anchor travel together, as 16-bit word codes.
+by itself.  Neighbouring windows with one anchor travel together, as 32-bit word codes.
 
 A shard is indexed by its Burrows-Wheeler transform in a wavelet matrix.  Its passages are
 streamed through the index from right to left: each step adds a word in front, and, once
@@ -32,20 +32,20 @@ _SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.in
 
 
 class WaveletMatrix:
-    """Counts of a symbol before any place of a sequence of 16-bit symbols, in 16 packed bit rows."""
+    """Counts of a symbol before any place of a sequence, in one packed row for each bit of the symbols."""
 
     def __init__(self, symbols: np.ndarray):
-        self.levels = []
-        for level in range(15, -1, -1):
+        self.levels, width = [], int(symbols.max()).bit_length()
+        for level in range(width - 1, -1, -1):
             bits = (symbols >> level & 1).astype(bool)
             packed = np.packbits(np.pad(bits, (0, -len(bits) % 64 + 64)), bitorder="little").view(np.uint64)
             before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)[:-1]])
-            self.levels.append((packed, before, len(bits) - int(bits.sum())))
+            self.levels.append((level, packed, before, len(bits) - int(bits.sum())))
             symbols = np.concatenate([symbols[~bits], symbols[bits]])
-        self.begin = self._place(np.arange(1 << 16), np.zeros(1 << 16, np.int64))
+        self.begin = self._place(np.arange(1 << width), np.zeros(1 << width, np.int64))
 
     def _place(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        for level, (packed, before, zeros) in zip(range(15, -1, -1), self.levels):
+        for level, packed, before, zeros in self.levels:
             block, bit = at >> 6, (at & 63).astype(np.uint64)
             ones = before[block] + np.bitwise_count(packed[block] & ((np.uint64(1) << bit) - np.uint64(1)))
             at = np.where(symbols >> level & 1, zeros + ones, at - ones)
@@ -57,19 +57,22 @@ class WaveletMatrix:
 
 
 class PassageIndex:
-    """Full-text index of a text of codes (0 separates passages) for windows of ``size`` codes."""
+    """Full-text index for windows of ``size`` codes.
+
+    The text is made of the codes 1, 2, ... without gaps; 0 separates passages.
+    """
 
     def __init__(self, text: np.ndarray, size: int):
         self.size, n = size, len(text)
-        rank, step = text.astype(np.int64), 1
+        rank, step = text, 1
 
         def behind(ranks: np.ndarray, by: int) -> np.ndarray:
             return np.concatenate([ranks[by:], np.full(min(by, n), -1)]) + 1
 
         while 2 * step <= size:
-            rank = np.unique(rank * (n + 65537) + behind(rank, step), return_inverse=True)[1]
+            rank = np.unique(rank * (n + 2) + behind(rank, step), return_inverse=True)[1]
             step *= 2
-        order = np.argsort(rank * (n + 65537) + behind(rank, step), kind="stable")  # by 2 * step >= size codes
+        order = np.argsort(rank * (n + 2) + behind(rank, step), kind="stable")  # by 2 * step >= size codes
 
         def group_starts(length: int) -> np.ndarray:
             """Where suffixes begin that differ from the one before within ``length`` codes."""
@@ -77,7 +80,7 @@ class PassageIndex:
             return np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
 
         self.codes = WaveletMatrix(text[order - 1])
-        self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=1 << 16))])[:-1]
+        self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text))])[:-1]
         self.shorter = group_starts(size - 1) if size - 1 >= step else None
         whole = group_starts(size)
         self.whole, self.earliest = whole, np.minimum.reduceat(order, whole)
@@ -108,7 +111,7 @@ class PassageIndex:
                     low[full], high[full] = bounds[group], bounds[group + 1]
                     matched[full] = self.size - 1
             at -= 1
-            low, high = self.extend(low, high, text[at].astype(np.int64))
+            low, high = self.extend(low, high, text[at])
             matched += 1
             lost = low >= high
             low[lost], high[lost], matched[lost] = 0, self.length, 0
@@ -168,7 +171,7 @@ def _pieces(docs: DataFrame, min_words: int, shards: int) -> DataFrame:
                 size = np.diff(np.append(begin, len(first))) + min_words - 1
                 begin, anchors, row = first[begin], anchors[begin], row[begin]
                 keys = range_prints(words.prints, begin, begin + size)
-                codes = (words.prints % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
+                codes = (words.prints >> np.uint64(32)).astype(np.uint32)
                 parts.append((keys, anchors, ids[texts.first + row], begin - words.rows[row], size, loops,
                               np.array([codes[a:a + s].tobytes() for a, s in zip(begin, size)], object)))
             if not parts:
@@ -190,7 +193,7 @@ def _search_shard(pieces: pa.Table, min_words: int) -> pa.Table:
     owner, start, size, anchor = (pieces[x].to_numpy().astype(np.int64) for x in ("doc_id", "start", "size", "anchor"))
     spans = [(known["doc_id"].to_numpy(), known["start"].to_numpy(), known["size"].to_numpy())]
     if len(pieces):
-        codes = np.frombuffer(b"".join(pieces["codes"].to_pylist()), np.uint16)
+        codes = np.frombuffer(b"".join(pieces["codes"].to_pylist()), np.uint32)
         ends = np.cumsum(size)
         first, later = _earlier_equal(range_prints(codes.astype(np.uint64), ends - size, ends), owner, start)
         spans.append((owner[later], start[later], size[later]))
@@ -203,8 +206,9 @@ def _search_shard(pieces: pa.Table, min_words: int) -> pa.Table:
             begin = np.cumsum(lengths + 1) - lengths - 1
             where = np.repeat((ends - size)[first] - begin, lengths) + (
                 np.arange(lengths.sum()) + np.repeat(np.arange(len(first)), lengths))
-            text = np.zeros(int((lengths + 1).sum()), np.uint16)
-            text[np.arange(lengths.sum()) + np.repeat(np.arange(len(first)), lengths)] = codes[where]
+            text = np.zeros(int((lengths + 1).sum()), np.int64)
+            text[np.arange(lengths.sum()) + np.repeat(np.arange(len(first)), lengths)] = (
+                np.unique(codes[where], return_inverse=True)[1] + 1)
             places, firsts = PassageIndex(text, min_words).first_places(text, begin, begin + lengths)
             places = np.sort(places[firsts < places])
             piece = np.searchsorted(begin, places, "right") - 1
