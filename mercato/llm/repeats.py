@@ -3,7 +3,7 @@
 A passage is repeated where ``min_words`` consecutive words also start earlier.  Every
 window of that many words contains an anchor, the short run of words in it with the
 smallest hash.  Equal windows have equal anchors, so each shard of anchors can be searched
-by itself.  Neighbouring windows with one anchor travel together, as 32-bit word codes.
+by itself.  Neighbouring windows with one anchor travel together, as word codes of two or four bytes.
 
 A shard is indexed by its Burrows-Wheeler transform in a wavelet matrix.  Its passages are
 streamed through the index from right to left: each step adds a word in front, and, once
@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.text import range_prints, split_words, text_blocks, windows
+from mercato.llm.text import Words, range_prints, split_words, text_blocks, windows
 
 MIN_WORDS = 20
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 3
 RUN_WINDOWS = 16           # windows that travel together, at most
 SHARD_BYTES = 8_000_000    # of text whose anchors share a shard, about
 _PIECES = pa.schema([("shard", pa.int32()), ("anchor", pa.int32()), ("doc_id", pa.int64()),
@@ -140,6 +140,32 @@ def _earlier_equal(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tu
     return order[new], order[later]
 
 
+def _packed_codes(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words in 16-bit units, and where each word's units begin.
+
+    Words of up to three small letters, about half of a text, are one unit as they are.
+    Others are 30 bits of their fingerprint, with the highest bit of the first unit set.
+    """
+    size = words.ends - words.starts
+    letters = np.array([np.where(size > k, data[np.minimum(words.starts + k, len(data) - 1)].astype(np.int64) - 96, 0)
+                        for k in range(3)])
+    short = (size <= 3) & ((letters >= 0) & (letters <= 26)).all(0) & (letters[0] > 0)
+    begin = np.concatenate([[0], np.cumsum(np.where(short, 1, 2))])
+    units = np.zeros(begin[-1], np.uint16)
+    units[begin[:-1]] = np.where(short, (letters[0] * 27 + letters[1]) * 27 + letters[2],
+                                 (words.prints >> np.uint64(49)).astype(np.int64) | 1 << 15)
+    units[begin[:-1][~short] + 1] = (words.prints[~short] >> np.uint64(34)) & np.uint64(0x7FFF)
+    return units, begin
+
+
+def _unpacked_codes(units: np.ndarray) -> np.ndarray:
+    """One number for each word."""
+    long = np.append(units >> 15 == 1, False)
+    begin = np.flatnonzero(~np.concatenate([[False], long[:-2]])) if len(units) else np.zeros(0, np.int64)
+    second = np.append(units, 0)[begin + 1].astype(np.uint32)
+    return units[begin].astype(np.uint32) << 15 | np.where(long[begin], second, 0).astype(np.uint32)
+
+
 def _pieces(docs: DataFrame, min_words: int, shards: int) -> DataFrame:
     """The windows of all documents in runs with one anchor, once for each batch of rows.
 
@@ -171,9 +197,9 @@ def _pieces(docs: DataFrame, min_words: int, shards: int) -> DataFrame:
                 size = np.diff(np.append(begin, len(first))) + min_words - 1
                 begin, anchors, row = first[begin], anchors[begin], row[begin]
                 keys = range_prints(words.prints, begin, begin + size)
-                codes = (words.prints >> np.uint64(32)).astype(np.uint32)
+                units, unit = _packed_codes(texts.data, words)
                 parts.append((keys, anchors, ids[texts.first + row], begin - words.rows[row], size, loops,
-                              np.array([codes[a:a + s].tobytes() for a, s in zip(begin, size)], object)))
+                              np.array([units[a:b].tobytes() for a, b in zip(unit[begin], unit[begin + size])], object)))
             if not parts:
                 continue
             keys, anchors, owner, start, size, loops, codes = (np.concatenate(x) for x in zip(*parts))
@@ -193,7 +219,7 @@ def _search_shard(pieces: pa.Table, min_words: int) -> pa.Table:
     owner, start, size, anchor = (pieces[x].to_numpy().astype(np.int64) for x in ("doc_id", "start", "size", "anchor"))
     spans = [(known["doc_id"].to_numpy(), known["start"].to_numpy(), known["size"].to_numpy())]
     if len(pieces):
-        codes = np.frombuffer(b"".join(pieces["codes"].to_pylist()), np.uint32)
+        codes = _unpacked_codes(np.frombuffer(b"".join(pieces["codes"].to_pylist()), np.uint16))
         ends = np.cumsum(size)
         first, later = _earlier_equal(range_prints(codes.astype(np.uint64), ends - size, ends), owner, start)
         spans.append((owner[later], start[later], size[later]))
