@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import local_date, to_local_timestamp
 from mercato.operators.incremental import latest_per_key, order_version
 
+TRAINING_PARTITIONS = 32
 SEED = 42
 # Orders bought (local time) before this date train the models; later ones are scored.
 DEFAULT_CUTOFF = dt.date(2019, 1, 1)
@@ -117,27 +118,16 @@ def fulfilment_features(orders: DataFrame) -> list:
     ]
 
 
-def payment_features(payments_raw: DataFrame) -> DataFrame:
-    return payments_raw.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_payments"),
-        F.max("payment_installments").cast("double").alias("max_installments"),
-        F.sum("payment_value").alias("total_paid"),
-        F.max((F.col("payment_type") == "boleto").cast("double")).alias("paid_boleto"),
-        F.max((F.col("payment_type") == "voucher").cast("double")).alias("paid_voucher"))
-
-
 def _train_and_score(examples: DataFrame, label: str, features: list[str],
                      train_mask, score_mask, id_columns: list[str], output: str) -> DataFrame:
     filled = examples.fillna(0.0, subset=features)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     model = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
                           stepSize=0.1, seed=SEED)
-    # The trees sample their split candidates; a fixed partitioning (one partition
-    # per core of the cluster) and row order of the training rows make that
-    # sample, and so the model, repeatable.
-    partitions = examples.sparkSession.sparkContext.defaultParallelism
+    # The trees sample their split candidates; a fixed partitioning and row order of
+    # the training rows make that sample, and so the model, the same on any cluster.
     training = (filled.where(train_mask)
-                .repartition(partitions, *id_columns[:2])
+                .repartition(TRAINING_PARTITIONS, *id_columns[:2])
                 .sortWithinPartitions(*id_columns[:2]))
     fitted = Pipeline(stages=[assembler, model]).fit(training)
     scored = fitted.transform(filled.where(score_mask))
@@ -147,12 +137,12 @@ def _train_and_score(examples: DataFrame, label: str, features: list[str],
 
 def review_score_model(reviews_raw: DataFrame, orders_raw: DataFrame, items_raw: DataFrame,
                        products_raw: DataFrame, customers_raw: DataFrame,
-                       sellers_raw: DataFrame, payments_raw: DataFrame,
+                       sellers_raw: DataFrame,
                        cutoff: dt.date = DEFAULT_CUTOFF, source_tz: str = "UTC") -> DataFrame:
     """(review_id, order_id, p_low) for review pairs of orders bought on or after ``cutoff``.
 
     Trained on pairs of orders bought before it.  Features come from the order,
-    its lines, products, payments and places - never from the review's own
+    its lines, products and places - never from the review's own
     score, text or dates.
     """
     orders = current_orders(orders_raw, source_tz).where(
@@ -163,7 +153,6 @@ def review_score_model(reviews_raw: DataFrame, orders_raw: DataFrame, items_raw:
         *purchase_time_features(orders), *fulfilment_features(orders))
     features_df = (order_rows
                    .join(items.drop("main_seller_id"), "order_id", "left")
-                   .join(payment_features(payments_raw), "order_id", "left")
                    .join(place_features(orders, customers_raw, sellers_raw, items), "order_id",
                          "left"))
     pairs = (reviews_raw.select("review_id", "order_id",

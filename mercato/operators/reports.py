@@ -368,7 +368,7 @@ def state_freight_share(items: DataFrame, orders: DataFrame, customers: DataFram
         F.sum("price").alias("total_price"),
         F.sum(F.coalesce(F.col("freight_value"), F.lit(0))).alias("total_freight"))
     whole = F.col("total_price") + F.col("total_freight")
-    share = (F.col("total_freight") / whole).cast(SHARE)
+    share = (F.col("total_freight") / whole).cast("decimal(20,6)")  # above 1 where prices are negative
     return totals.select("customer_state", "purchase_month", "lines", "total_price",
                          "total_freight", F.when(whole != 0, share).alias("freight_share"))
 
@@ -675,7 +675,7 @@ SELECT customer_state, purchase_month, lines, total_price, total_freight,
          * ((2 * abs(CAST(total_freight * 100 AS HUGEINT)) * 1000000
              + abs(CAST((total_price + total_freight) * 100 AS HUGEINT)))
             // (2 * abs(CAST((total_price + total_freight) * 100 AS HUGEINT)))) AS DECIMAL(38,0))
-         * 0.000001 AS DECIMAL(7,6)) END AS freight_share
+         * 0.000001 AS DECIMAL(20,6)) END AS freight_share
 FROM g
 """
 

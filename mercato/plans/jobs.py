@@ -202,10 +202,10 @@ def review_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each later review will be low, learned from earlier orders."""
     t = read_raw_tables(spark, root, (
         "market_reviews", "market_orders", "market_order_items", "market_products",
-        "market_customers", "market_sellers", "market_payments"))
+        "market_customers", "market_sellers"))
     return predictive.review_score_model(
         t["market_reviews"], t["market_orders"], t["market_order_items"], t["market_products"],
-        t["market_customers"], t["market_sellers"], t["market_payments"])
+        t["market_customers"], t["market_sellers"])
 
 
 def late_delivery_forecast(spark: SparkSession, root: str) -> DataFrame:

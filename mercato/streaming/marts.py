@@ -96,8 +96,10 @@ def _active_purchases(stream: DataFrame, source_tz: str) -> DataFrame:
 
 def hourly_active_orders(stream: DataFrame, source_tz: str = "UTC") -> DataFrame:
     """Distinct active orders per local purchase hour; no watermark, so nothing is dropped."""
-    purchases = _active_purchases(stream, source_tz).select(
-        F.date_trunc("hour", "order_purchase_timestamp").alias("window_start"), "order_id")
+    # Taking the minutes off keeps the local clock; date_trunc would pass through the session's zone.
+    hour = F.expr("order_purchase_timestamp - make_dt_interval(0, 0, minute(order_purchase_timestamp), "
+                  "extract(SECOND FROM order_purchase_timestamp))")
+    purchases = _active_purchases(stream, source_tz).select(hour.alias("window_start"), "order_id")
     return (purchases.dropDuplicates(["window_start", "order_id"])
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("active_orders")))
 
