@@ -34,12 +34,9 @@ def remove_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages
     pages = pages.select("page_id", "site", "text", F.coalesce(F.concat(F.lit("="), "site"), F.lit("")).alias("place"))
     blank = F.xxhash64(F.lit(""))
     prints = F.array_distinct(F.transform(F.split("text", "\n"), print_of))
-    # One more entry per page counts the site's pages in the same pass.
-    entries = pages.select("place", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(
-        F.array_remove(prints, blank), F.array().cast("array<long>")))).alias("line"))
-    counts = entries.groupBy("place", "line").count()
-    totals = counts.where("line IS NULL").select("place", F.col("count").alias("pages"))
-    common = (counts.where((F.col("line").isNotNull()) & (F.col("count") >= min_pages)).join(totals, "place")
+    counts = pages.select("place", F.explode(F.array_remove(prints, blank)).alias("line")).groupBy("place", "line").count()
+    totals = pages.groupBy("place").agg(F.count("*").alias("pages"))  # reads no text
+    common = (counts.where(F.col("count") >= min_pages).join(totals, "place")
               .where(F.col("count") > F.col("pages") * max_share)
               .groupBy("place").agg(F.collect_list("line").alias("common")))
 
