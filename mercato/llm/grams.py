@@ -60,4 +60,4 @@ def sampled_vectors(rows: DataFrame, label: str, features: Callable[[Texts], np.
     found = rows.selectExpr(f"string({label}) label", "text").mapInArrow(run, "label string, vector binary").toArrow()
     found = found.sort_by([("label", "ascending"), ("vector", "ascending")])
     vectors = np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32)
-    return np.array(found["label"].to_pylist(), object), vectors.reshape(len(found), -1)
+    return np.array(found["label"].to_pylist(), object), vectors.reshape(len(found), -1 if len(found) else 0)

@@ -48,6 +48,14 @@ def _weighted(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.column_stack([grams, features[:, BUCKETS:] * _REPEATS])
 
 
+def _main_directions(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The first right singular vectors, by repeated multiplication from fixed starting vectors."""
+    found = np.cos(np.outer(np.arange(1, matrix.shape[1] + 1), np.arange(1, count + 1)) * 1.7)
+    for _ in range(8):
+        found = np.linalg.qr(matrix.T @ (matrix @ found.astype(np.float32)))[0]
+    return found.astype(np.float32)
+
+
 def learn(docs: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS,
           dimensions: int = DIMENSIONS) -> QualityModel:
     """Learn from documents with a ``quality`` of 0 or 1 in ``labels``.
@@ -65,8 +73,7 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED
     seen = (features[:, :BUCKETS] > 0).sum(0)
     weights = (np.log((1 + len(features)) / (1 + seen)) + 0.1).astype(np.float32)
     matrix = _weighted(features, weights)
-    _, axes = np.linalg.eigh(matrix.T @ matrix)  # the right singular vectors, the largest last
-    directions = axes[:, ::-1][:, :dimensions].astype(np.float32)
+    directions = _main_directions(matrix, dimensions)
     return QualityModel(unit_rows(matrix @ directions), (names == "1").astype(np.float32), weights, directions)
 
 
