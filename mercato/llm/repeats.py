@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from mercato.llm.text import Words, range_prints, split_words, text_blocks, windows
 
 MIN_WORDS = 20
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 6
 RUN_WINDOWS = 16           # windows that travel together, at most
 SHARD_BYTES = 8_000_000    # of text whose anchors share a shard, about
-_PIECES = pa.schema([("shard", pa.int32()), ("anchor", pa.int32()), ("doc_id", pa.int64()),
-                     ("start", pa.int32()), ("size", pa.int32()), ("loops", pa.bool_()), ("codes", pa.binary())])
+# What is known of each piece, in the order in which it is packed.
+_COLUMNS = (("doc_id", np.int64), ("start", np.int32), ("size", np.uint16), ("anchor", np.int32), ("state", np.uint8))
+_COPY, _LOOP = 1, 2        # states: a later copy without codes; a window occurs twice in the piece
 _SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -203,29 +204,50 @@ def _pieces(docs: DataFrame, min_words: int, shards: int) -> DataFrame:
             if not parts:
                 continue
             keys, anchors, owner, start, size, loops, codes = (np.concatenate(x) for x in zip(*parts))
-            codes[_earlier_equal(keys, owner, start)[1]] = None
-            yield pa.RecordBatch.from_arrays([
-                pa.array((anchors % np.uint64(shards)).astype(np.int32)), pa.array((anchors >> np.uint64(33)).astype(np.int32)),
-                pa.array(owner), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(loops),
-                pa.array(codes, pa.binary())], schema=_PIECES)
-
-    return docs.mapInArrow(run, "shard int, anchor int, doc_id long, start int, size int, loops boolean, codes binary")
-
-
-def _search_shard(pieces: pa.Table, min_words: int) -> pa.Table:
+            state = np.where(loops, _LOOP, 0)
+            state[_earlier_equal(keys, owner, start)[1]] = _COPY
+            shard = (anchors % np.uint64(shards)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
+            columns = [x[order] for x in (owner, start, size, anchors >> np.uint64(33), state, codes)]
+            bounds = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(order))
+            out = []
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                *known, codes = (x[a:b] for x in columns)
+                packed = b"".join([*(x.astype(kind).tobytes() for x, (_, kind) in zip(known, _COLUMNS)),
+                                   *codes[known[-1] != _COPY]])
+                out.append((int(shard[order[a]]), b - a, len(packed), pa.compress(packed, "zstd", asbytes=True)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
+                ["shard", "pieces", "bytes", "packed"])
+
+    return docs.mapInArrow(run, "shard int, pieces int, bytes int, packed binary")
+
+
+def _unpacked(rows: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The columns of all pieces, and the word codes of those that aren't copies."""
+    columns, units = {name: [] for name, _ in _COLUMNS}, []
+    for count, size, packed in zip(*(rows[x].to_pylist() for x in ("pieces", "bytes", "packed"))):
+        data, at = pa.decompress(packed, size, "zstd", asbytes=True), 0
+        for name, kind in _COLUMNS:
+            columns[name].append(np.frombuffer(data, kind, count, at).astype(np.int64))
+            at += count * np.dtype(kind).itemsize
+        units.append(np.frombuffer(data[at:], np.uint16))
+    return {name: np.concatenate(parts) for name, parts in columns.items()}, _unpacked_codes(np.concatenate(units))
+
+
+def _search_shard(rows: pa.Table, min_words: int) -> pa.Table:
     """Spans of words that start earlier in another piece of the shard."""
-    known = pieces.filter(pieces["codes"].is_null())
-    pieces = pieces.filter(pieces["codes"].is_valid())
-    owner, start, size, anchor = (pieces[x].to_numpy().astype(np.int64) for x in ("doc_id", "start", "size", "anchor"))
-    spans = [(known["doc_id"].to_numpy(), known["start"].to_numpy(), known["size"].to_numpy())]
-    if len(pieces):
-        codes = _unpacked_codes(np.frombuffer(b"".join(pieces["codes"].to_pylist()), np.uint16))
+    pieces, codes = _unpacked(rows)
+    copies = pieces["state"] == _COPY
+    spans = [tuple(pieces[x][copies] for x in ("doc_id", "start", "size"))]
+    owner, start, size, anchor, state = (pieces[x][~copies] for x, _ in _COLUMNS)
+    if len(owner):
         ends = np.cumsum(size)
         first, later = _earlier_equal(range_prints(codes.astype(np.uint64), ends - size, ends), owner, start)
         spans.append((owner[later], start[later], size[later]))
         # Only anchors of several different pieces and loops can hide more; in the order of the corpus.
         _, place, often = np.unique(anchor[first], return_inverse=True, return_counts=True)
-        first = first[(often[place] > 1) | pieces["loops"].to_numpy()[first]]
+        first = first[(often[place] > 1) | (state[first] == _LOOP)]
         first = first[np.lexsort((start[first], owner[first]))]
         if len(first):
             lengths = size[first]
