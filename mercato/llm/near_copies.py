@@ -6,9 +6,10 @@ other, and dropped as soon as the posterior probability of a true link falls bel
 chosen miss probability; what is left is confirmed on the full sets.
 
 Work follows documents, not pairs: equal sets are merged first, and within a band's
-bucket every document is compared with one centre, in a few rounds with other centres.
-Only where a bucket then still holds several groups, documents of different groups are
-compared with each other, so that no link is lost.
+bucket every document is compared with one centre.  Where a bucket then still holds
+several groups, its documents outside the largest one are compared with all others, so
+that no link is lost.  This happens in blocks of bounded size, which return no more than
+one link of a document with a group.
 """
 
 from __future__ import annotations
@@ -28,9 +29,7 @@ BANDS, BAND_ROWS = 32, 5      # a link at 0.8 shares no band with a chance of 3
 HASHES = BANDS * BAND_ROWS
 BATCH = 32                    # hashes compared before each decision
 MISS_PROBABILITY = 1e-6       # of a true link, for one decision
-# What decides the centre of a bucket in each round: first the smallest id, so that all
-# bands agree, then chance, so that they differ.
-CENTRES = ("doc_id", "xxhash64(doc_id, bucket)", "xxhash64(bucket, doc_id)")
+BLOCK_SHINGLES = 500_000      # on each side of a block, about; a longer text is a block alone
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -104,24 +103,33 @@ def bands(sketches: DataFrame) -> DataFrame:
         lambda i: F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))))).alias("bucket"))
 
 
+def likely(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """The rows whose signatures pass every batch; ``left`` may be a single signature."""
+    alive, matches = np.arange(len(right)), np.zeros(len(right), np.int64)
+    for step, least in enumerate(fewest_matches(similarity)):
+        part = slice(step * BATCH, (step + 1) * BATCH)
+        ours = left[part] if left.ndim == 1 else left[alive, part]
+        matches = matches + (ours == right[alive, part]).sum(1)
+        alive, matches = alive[matches >= least], matches[matches >= least]
+    return alive
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
+
+
 def likely_links(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` whose signatures pass every batch."""
     signs = sketches.select("doc_id", "signature")
-    pairs = (pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b"))
+    pairs = (pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
+             .select("a", "b", "left", "right"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = fewest_matches(similarity)
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint32).reshape(-1, HASHES)
-                           for x in ("left", "right"))
-            alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for step, least in enumerate(needed):
-                part = slice(step * BATCH, (step + 1) * BATCH)
-                matches = matches + (left[alive, part] == right[alive, part]).sum(1)
-                alive, matches = alive[matches >= least], matches[matches >= least]
+            alive = likely(_signatures(batch["left"]), _signatures(batch["right"]), similarity)
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
-    return pairs.mapInArrow(run, "b long, a long" if pairs.columns[0] == "b" else "a long, b long")
+    return pairs.mapInArrow(run, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
@@ -143,6 +151,69 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, shingle_word
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def block_links(block: pa.Table, similarity: float, shingle_words: int) -> pa.Table:
+    """Links ``a``, ``b`` between the two sides of a block, one for each document and group.
+
+    Rows have ``doc_id``, ``component``, ``signature``, ``text`` and ``outside``, which is
+    true on the side of those that are compared with all rows of the other.
+    """
+    percent = round(100 * similarity)
+    outside = block["outside"].to_numpy()
+    ids, groups = block["doc_id"].to_numpy(), block["component"].to_numpy()
+    signs = _signatures(block["signature"])
+    sets = [s for texts in text_blocks(block["text"].combine_chunks()) for s in shingle_sets(texts, shingle_words)]
+    others = np.flatnonzero(~outside)
+    found: list[tuple[int, int]] = []
+    if len(others):
+        sizes = np.array([len(sets[i]) for i in others])
+        values, places = np.unique(np.concatenate([sets[i] for i in others]), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        present = np.zeros(len(values), bool)
+        for one in np.flatnonzero(outside):
+            near = likely(signs[one], signs[others], similarity)
+            near = near[groups[others[near]] != groups[one]]
+            if not len(near):
+                continue
+            own = np.searchsorted(values, sets[one])
+            own = own[own < len(values)]
+            own = own[np.isin(values[own], sets[one], assume_unique=True)]
+            present[own] = True
+            shared = np.add.reduceat(present[places], starts, dtype=np.int64)[near]
+            present[own] = False
+            linked = others[near[100 * shared >= percent * (len(sets[one]) + sizes[near] - shared)]]
+            found += [(ids[one], ids[linked[i]]) for i in np.unique(groups[linked], return_index=True)[1]]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def links_between_groups(members: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float,
+                         shingle_words: int) -> DataFrame:
+    """Links ``a``, ``b`` of documents that share a bucket, but not yet a group.
+
+    ``members`` has ``bucket``, ``doc_id``, ``n_shingles`` and ``component``.  The documents
+    outside a bucket's largest group form one side, all documents the other, and both are
+    dealt into blocks by size.
+    """
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("rows"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("print"))
+    mixed = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("rows", "component")).alias("largest"), F.count("*").alias("groups"),
+        F.sum("rows").alias("rows"), F.bit_xor("print").alias("print"), F.sum("size").alias("size"),
+        F.max_by("size", F.struct("rows", "component")).alias("inside")).where("groups > 1")
+    # Buckets of other bands with the same documents have nothing to add.
+    mixed = mixed.groupBy("print", "rows").agg(F.min(F.struct("bucket", "largest", "size", "inside")).alias("m")).select(
+        "m.bucket", "m.largest", F.ceil(F.col("m.size") / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil((F.col("m.size") - F.col("m.inside")) / BLOCK_SHINGLES).alias("blocks_outside"))
+    members = members.join(mixed, "bucket")
+    inside = members.selectExpr("*", "false outside", "pmod(xxhash64(doc_id), blocks) i",
+                                "explode(sequence(0L, blocks_outside - 1)) j")
+    outside = members.where("component <> largest").selectExpr(
+        "*", "true outside", "explode(sequence(0L, blocks - 1)) i", "pmod(xxhash64(doc_id), blocks_outside) j")
+    rows = inside.unionByName(outside).select("bucket", "i", "j", "doc_id", "component", "outside")
+    rows = rows.join(sketches.select("doc_id", "signature"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
+    return rows.groupBy("bucket", "i", "j").applyInArrow(
+        lambda block: block_links(block, similarity, shingle_words), "a long, b long")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the smallest id that ``edges`` (``a``, ``b``) connect it with.
 
@@ -186,29 +257,14 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: i
     members = buckets.join(shared, "bucket").checkpoint()
     groups = members.selectExpr("doc_id", "doc_id component").distinct()
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b"))
-        pairs = pairs.select("a", "b").distinct()
-        return _merged(groups, confirmed(likely_links(pairs, unique, similarity), docs, similarity, shingle_words))
-
-    for centre in CENTRES:
-        # Buckets that hold more than one group, each with the member that the others are compared with.
-        members = members.join(groups, "doc_id")
-        centres = members.groupBy("bucket").agg(
-            F.min(F.struct(F.expr(centre).alias("place"), "doc_id", "component", "n_shingles")).alias("centre"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = members.join(centres.select("bucket", "centre"), "bucket").checkpoint()
-        groups = compared(members.where("component <> centre.component").selectExpr(
-            "doc_id a", "centre.doc_id b", "n_shingles size_a", "centre.n_shingles size_b"))
-        members = members.select("bucket", "doc_id", "n_shingles")
-
-    # What no centre was near to is compared with all other groups of its buckets.
-    members = members.join(groups, "doc_id")
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(mixed.where("low < high").select("bucket"), "bucket").checkpoint()
-    other = members.toDF("bucket", "b", "size_b", "component_b")
-    groups = compared(members.toDF("bucket", "a", "size_a", "component_a").join(other, "bucket")
-                      .where("a > b AND component_a <> component_b"))
+    # All bands agree on the centre with the smallest id.
+    centres = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles")).alias("centre"))
+    pairs = members.join(centres, "bucket").selectExpr(
+        "doc_id a", "centre.doc_id b", "n_shingles size_a", "centre.n_shingles size_b").where("a <> b")
+    pairs = pairs.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")).select("a", "b").distinct()
+    groups = _merged(groups, confirmed(likely_links(pairs, unique, similarity), docs, similarity, shingle_words))
+    groups = _merged(groups, links_between_groups(
+        members.join(groups, "doc_id"), unique, docs, similarity, shingle_words))
 
     return (sketches.join(first, ["set_print", "n_shingles"], "left")
             .join(groups.toDF("first", "component"), "first", "left")

@@ -147,7 +147,8 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found.query_id.nunique() == 10
 
 
-def test_near_copies_match_all_pairs(docs, texts):
+def groups_of_copies(texts: list[str | None]) -> dict[int, tuple[int, int, bool]]:
+    """Set size, group and verdict of each text, from comparing all pairs."""
     sets = []
     for text in texts:
         own = words("".join(c.lower() if c.isascii() else c for c in text or ""))
@@ -156,9 +157,28 @@ def test_near_copies_match_all_pairs(docs, texts):
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
+
+
+def test_near_copies_match_all_pairs(docs, texts):
     found = near_copies.group_near_copies(docs, shingle_words=2).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
-        i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups_of_copies(texts)
+
+
+def test_copies_just_around_the_limit_match_all_pairs(spark, docs, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 3000)  # many blocks for each bucket
+    base, variants = sentence(8, 150).split(), []
+    for seed in range(120):
+        changes = random.Random(seed)
+        own = list(base)
+        for place in changes.sample(range(150), changes.randint(2, 7)):
+            own[place] = f"w{changes.random()}"
+        variants.append(" ".join(own))
+    rows = [(i, text, None, None, 1, 2) for i, text in enumerate(variants)]
+    found = near_copies.group_near_copies(spark.createDataFrame(rows, SCHEMA), shingle_words=2).collect()
+    expected = groups_of_copies(variants)
+    assert 2 < sum(kept for _, _, kept in expected.values()) < 118
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
 
 
 def test_held_out_language_and_quality(spark):
