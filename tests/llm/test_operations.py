@@ -171,7 +171,7 @@ def test_copies_just_around_the_limit_match_all_pairs(spark, docs, monkeypatch):
     for seed in range(120):
         changes = random.Random(seed)
         own = list(base)
-        for place in changes.sample(range(150), changes.randint(2, 7)):
+        for place in changes.sample(range(150), changes.randint(4, 8)):
             own[place] = f"w{changes.random()}"
         variants.append(" ".join(own))
     rows = [(i, text, None, None, 1, 2) for i, text in enumerate(variants)]
