@@ -174,9 +174,8 @@ def block_links(block: pa.Table, similarity: float, shingle_words: int) -> pa.Ta
             near = near[groups[others[near]] != groups[one]]
             if not len(near):
                 continue
-            own = np.searchsorted(values, sets[one])
-            own = own[own < len(values)]
-            own = own[np.isin(values[own], sets[one], assume_unique=True)]
+            own = np.minimum(np.searchsorted(values, sets[one]), len(values) - 1)
+            own = own[values[own] == sets[one]]
             present[own] = True
             shared = np.add.reduceat(present[places], starts, dtype=np.int64)[near]
             present[own] = False
