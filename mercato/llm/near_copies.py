@@ -47,12 +47,15 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash values of sets that aren't empty, one row each."""
+    """MinHash values of sets that aren't empty, one row each.
+
+    Half of each value is kept: equal ones stay equal, and others rarely become so.
+    """
     values = np.concatenate(sets)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-    found = np.empty((len(sets), HASHES), np.uint32)
+    found = np.empty((len(sets), HASHES), np.uint16)
     for k, factor in enumerate(_FACTORS):
-        found[:, k] = np.minimum.reduceat((values * factor) >> np.uint64(32), starts)
+        found[:, k] = np.minimum.reduceat((values * factor) >> np.uint64(32), starts).astype(np.uint16)
     return found
 
 
@@ -97,7 +100,7 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def bands(sketches: DataFrame) -> DataFrame:
     """A row for each band of each signature: ``doc_id``, ``n_shingles`` and ``bucket``."""
-    width = 4 * BAND_ROWS
+    width = 2 * BAND_ROWS
     return sketches.select("doc_id", "n_shingles", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))))).alias("bucket"))
@@ -115,7 +118,7 @@ def likely(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, HASHES)
 
 
 def likely_links(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
