@@ -157,15 +157,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, shingle_word
 def block_links(block: pa.Table, similarity: float, shingle_words: int) -> pa.Table:
     """Links ``a``, ``b`` between the two sides of a block, one for each document and group.
 
-    Rows have ``doc_id``, ``component``, ``signature``, ``text`` and ``outside``, which is
-    true on the side of those that are compared with all rows of the other.
+    Rows have ``doc_id``, ``component``, ``signature``, ``text``, and ``inside`` and
+    ``outside`` for the sides that they are on: each row outside is compared with all inside.
     """
     percent = round(100 * similarity)
     outside = block["outside"].to_numpy()
     ids, groups = block["doc_id"].to_numpy(), block["component"].to_numpy()
     signs = _signatures(block["signature"])
     sets = [s for texts in text_blocks(block["text"].combine_chunks()) for s in shingle_sets(texts, shingle_words)]
-    others = np.flatnonzero(~outside)
+    others = np.flatnonzero(block["inside"].to_numpy())
     found: list[tuple[int, int]] = []
     if len(others):
         sizes = np.array([len(sets[i]) for i in others])
@@ -205,12 +205,14 @@ def links_between_groups(members: DataFrame, sketches: DataFrame, docs: DataFram
     mixed = mixed.groupBy("print", "rows").agg(F.min(F.struct("bucket", "largest", "size", "inside")).alias("m")).select(
         "m.bucket", "m.largest", F.ceil(F.col("m.size") / BLOCK_SHINGLES).alias("blocks"),
         F.ceil((F.col("m.size") - F.col("m.inside")) / BLOCK_SHINGLES).alias("blocks_outside"))
-    members = members.join(mixed, "bucket")
-    inside = members.selectExpr("*", "false outside", "pmod(xxhash64(doc_id), blocks) i",
-                                "explode(sequence(0L, blocks_outside - 1)) j")
-    outside = members.where("component <> largest").selectExpr(
-        "*", "true outside", "explode(sequence(0L, blocks - 1)) i", "pmod(xxhash64(doc_id), blocks_outside) j")
-    rows = inside.unionByName(outside).select("bucket", "i", "j", "doc_id", "component", "outside")
+    # Block (i, j) holds part i of all documents and part j of those outside; a document in both is sent once.
+    rows = members.join(mixed, "bucket").selectExpr(
+        "*", "component <> largest outer_group", "pmod(xxhash64(doc_id), blocks) own_i",
+        "pmod(xxhash64(doc_id), blocks_outside) own_j").selectExpr(
+        "*", """inline(array_union(
+            transform(sequence(0L, blocks_outside - 1), j -> struct(own_i AS i, j AS j)),
+            filter(transform(sequence(0L, blocks - 1), i -> struct(i AS i, own_j AS j)), p -> outer_group)))""")
+    rows = rows.selectExpr("bucket", "i", "j", "doc_id", "component", "i = own_i inside", "outer_group AND j = own_j outside")
     rows = rows.join(sketches.select("doc_id", "signature"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
     return rows.groupBy("bucket", "i", "j").applyInArrow(
         lambda block: block_links(block, similarity, shingle_words), "a long, b long")
