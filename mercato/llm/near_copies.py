@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.text import Texts, row_prints, split_words, text_blocks, windows
+from mercato.session import work_dir
 
 BANDS, BAND_ROWS = 32, 5      # a link at 0.8 shares no band with a chance of 3 in a million
 HASHES = BANDS * BAND_ROWS
@@ -36,6 +37,17 @@ _LOWER[65:91] += 32
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 3, 2**64) | 1 for k in range(HASHES)], np.uint64)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again.
+
+    This cuts their lineage, and Spark knows their size: it broadcasts small tables, so that
+    large ones needn't be shuffled to meet them.
+    """
+    folder = work_dir(rows.sparkSession, "near-copies")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     """The distinct shingles of each text, sorted; a text with fewer words is one shingle."""
     words = split_words(Texts(texts.first, _LOWER[texts.data], texts.offsets))
@@ -212,7 +224,8 @@ def links_between_groups(members: DataFrame, sketches: DataFrame, docs: DataFram
         "*", """inline(array_union(
             transform(sequence(0L, blocks_outside - 1), j -> struct(own_i AS i, j AS j)),
             filter(transform(sequence(0L, blocks - 1), i -> struct(i AS i, own_j AS j)), p -> outer_group)))""")
-    rows = rows.selectExpr("bucket", "i", "j", "doc_id", "component", "i = own_i inside", "outer_group AND j = own_j outside")
+    rows = stored(rows.selectExpr(
+        "bucket", "i", "j", "doc_id", "component", "i = own_i inside", "outer_group AND j = own_j outside"))
     rows = rows.join(sketches.select("doc_id", "signature"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
     return rows.groupBy("bucket", "i", "j").applyInArrow(
         lambda block: block_links(block, similarity, shingle_words), "a long, b long")
@@ -223,15 +236,15 @@ def components(edges: DataFrame) -> DataFrame:
 
     Every round moves each end of an edge to its smallest neighbour, until no edge is left.
     """
-    edges = edges.where("a <> b").distinct().checkpoint()
+    edges = stored(edges.where("a <> b").distinct())
     labels = edges.selectExpr("explode(array(a, b)) doc_id").distinct().selectExpr("doc_id", "doc_id component")
     while not edges.isEmpty():
         both = edges.selectExpr("inline(array(struct(a x, b y), struct(b x, a y)))")
-        moves = both.groupBy("x").agg(F.least("x", F.min("y")).alias("y")).checkpoint()
-        labels = labels.join(moves.toDF("component", "to"), "component", "left").selectExpr(
-            "doc_id", "coalesce(to, component) component").checkpoint()
-        edges = (edges.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")
-                 .where("to_a <> to_b").selectExpr("to_a a", "to_b b").distinct().checkpoint())
+        moves = stored(both.groupBy("x").agg(F.least("x", F.min("y")).alias("y")))
+        labels = stored(labels.join(moves.toDF("component", "to"), "component", "left").selectExpr(
+            "doc_id", "coalesce(to, component) component"))
+        edges = stored(edges.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")
+                       .where("to_a <> to_b").selectExpr("to_a a", "to_b b").distinct())
     return labels
 
 
@@ -239,8 +252,8 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups (``doc_id``, ``component``) after joining those that ``links`` connect."""
     ends = (links.join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b").selectExpr("x a", "y b"))
     moves = components(ends).toDF("component", "to")
-    return groups.join(moves, "component", "left").selectExpr(
-        "doc_id", "coalesce(to, component) component").checkpoint()
+    return stored(groups.join(moves, "component", "left").selectExpr(
+        "doc_id", "coalesce(to, component) component"))
 
 
 def group_near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -252,23 +265,23 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: i
     nothing.  Rows that repeat an id are one document if their texts are equal.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = sketch(docs, shingle_words).checkpoint()
+    sketches = stored(sketch(docs, shingle_words))
     first = sketches.where("set_print IS NOT NULL").groupBy("set_print", "n_shingles").agg(F.min("doc_id").alias("first"))
     unique = sketches.join(first.select(F.col("first").alias("doc_id"), "set_print"), ["doc_id", "set_print"])
-    unique = unique.dropDuplicates(["doc_id"])
+    unique = stored(unique.dropDuplicates(["doc_id"]))
     buckets = bands(unique)
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = buckets.join(shared, "bucket").checkpoint()
+    # All bands agree on the centre with the smallest id.
+    shared = buckets.groupBy("bucket").agg(
+        F.count("*").alias("rows"), F.min(F.struct("doc_id", "n_shingles")).alias("centre")).where("rows > 1")
+    members = stored(buckets.join(shared.drop("rows"), "bucket"))
     groups = members.selectExpr("doc_id", "doc_id component").distinct()
 
-    # All bands agree on the centre with the smallest id.
-    centres = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles")).alias("centre"))
-    pairs = members.join(centres, "bucket").selectExpr(
+    pairs = members.selectExpr(
         "doc_id a", "centre.doc_id b", "n_shingles size_a", "centre.n_shingles size_b").where("a <> b")
     pairs = pairs.where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")).select("a", "b").distinct()
-    groups = _merged(groups, confirmed(likely_links(pairs, unique, similarity), docs, similarity, shingle_words))
+    groups = _merged(groups, confirmed(stored(likely_links(pairs, unique, similarity)), docs, similarity, shingle_words))
     groups = _merged(groups, links_between_groups(
-        members.join(groups, "doc_id"), unique, docs, similarity, shingle_words))
+        members.drop("centre").join(groups, "doc_id"), unique, docs, similarity, shingle_words))
 
     return (sketches.join(first, ["set_print", "n_shingles"], "left")
             .join(groups.toDF("first", "component"), "first", "left")
