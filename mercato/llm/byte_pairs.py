@@ -17,21 +17,28 @@ import functools
 import gc
 import itertools
 import os
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from mercato.llm.text import Texts, text_blocks
+
 # Contractions, letters, digits, other signs (each with a leading space), white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Stretches of text, and pairs of tokens, that a worker remembers; it starts over when they are full.
-REMEMBERED_STRETCHES = 200_000
+REMEMBERED_STRETCHES = 800_000
+REMEMBERED_BYTES = 64  # of a stretch; longer ones seldom come again
 REMEMBERED_PAIRS = 1_000_000
 _ROWS_AT_ONCE = 1500
+_BLOCK_BYTES = 1 << 22
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_SPACE_RUN = re.compile(r" (?:\s|\Z)")
+# Bytes that begin a visible character.  Those that begin white space as well as others are left out.
+_VISIBLE = np.arange(256) > 32
+_VISIBLE[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 class Vocabulary:
@@ -146,27 +153,29 @@ class PrefixEncoding:
         return found[::-1]
 
 
-class Encoder(dict):
-    """Remembers the tokens of short stretches of text, from which whole texts are put together."""
+class Encoder:
+    """Encodes blocks of texts by their distinct stretches, and remembers the short ones."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
         self.vocabulary = vocabulary
+        self.tokens = pa.array(vocabulary.tokens, pa.binary())
+        self.known: dict[bytes, tuple[int, ...]] = {}
 
     @staticmethod
-    def stretches(text: str) -> list[str]:
-        """Cuts a text where the split pattern always cuts it.
+    def cuts(texts: Texts) -> np.ndarray:
+        """Where stretches begin and end: at the ends of texts, and before some of the spaces.
 
-        A space before a visible character always begins a piece.  A text in which other
-        white space follows a space is cut into the pieces themselves.
+        A space before a visible character always begins a piece, whatever stands before it.
         """
-        if "\0" in text or _SPACE_RUN.search(text):
-            return _SPLIT.findall(text)
-        return text.replace(" ", "\0 ").split("\0")
+        cut = np.zeros(len(texts.data) + 1, bool)
+        cut[:-2] = (texts.data[:-1] == 32) & _VISIBLE[texts.data[1:]]
+        cut[texts.offsets[1:] - 1] = False  # a space at the end of a text stands before none of its characters
+        cut[texts.offsets] = True
+        return np.flatnonzero(cut)
 
-    def learn(self, stretches: set[str]) -> None:
+    def learn(self, stretches: list[bytes]) -> dict[bytes, tuple[int, ...]]:
         """Encode new stretches: sorted, each piece is an edit of the end of the one before."""
-        pieces = {stretch: _SPLIT.findall(stretch) for stretch in stretches - self.keys()}
+        pieces = {stretch: _SPLIT.findall(stretch.decode()) for stretch in stretches}
         ranks, tokens, prefixes = self.vocabulary.ranks, {}, PrefixEncoding(self.vocabulary)
         for piece in sorted(set(itertools.chain.from_iterable(pieces.values()))):
             data = piece.encode()
@@ -177,16 +186,31 @@ class Encoder(dict):
                 tokens[piece] = prefixes.tokens()
             else:
                 tokens[piece] = (whole,)
-        for stretch, parts in pieces.items():
-            self[stretch] = tuple(itertools.chain.from_iterable(map(tokens.__getitem__, parts)))
+        return {stretch: tuple(itertools.chain.from_iterable(map(tokens.__getitem__, parts)))
+                for stretch, parts in pieces.items()}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: Texts) -> pa.ListArray:
         """Token ids of each text."""
-        cut = [self.stretches(text) for text in texts]
-        if len(self) > REMEMBERED_STRETCHES:
-            self.clear()
-        self.learn(set(itertools.chain.from_iterable(cut)))
-        return [list(itertools.chain.from_iterable(map(self.__getitem__, parts))) for parts in cut]
+        cuts = self.cuts(texts).astype(np.int64)
+        stretches = pa.Array.from_buffers(
+            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]).dictionary_encode()
+        distinct = stretches.dictionary.to_pylist()
+        new = self.learn([stretch for stretch in distinct if stretch not in self.known])
+        found = [new.get(stretch) or self.known.get(stretch, ()) for stretch in distinct]
+        if len(self.known) > REMEMBERED_STRETCHES:
+            self.known.clear()
+        self.known.update((stretch, ids) for stretch, ids in new.items() if len(stretch) <= REMEMBERED_BYTES)
+
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        flat = np.fromiter(itertools.chain.from_iterable(found), np.int32, ends[-1])
+        ids = pa.ListArray.from_arrays(ends, flat).take(stretches.indices)
+        rows = ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+        return pa.ListArray.from_arrays(rows, ids.values)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of token ids stands for; none for NULL."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.tokens.take(ids.flatten())), b"")
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -212,11 +236,10 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.disable()  # the many small tuples hold no cycles, and looking for some takes a fifth of the time
         for batch in batches:
-            for at in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch.slice(at, _ROWS_AT_ONCE)
-                texts = [text or "" for text in rows["text"].to_pylist()]
-                ids = pa.array(encoder(shared.value).encode(texts), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "token_ids"])
+            for texts in text_blocks(batch["text"], _BLOCK_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(texts.first, len(texts)), encoder(shared.value).encode(texts)],
+                    ["doc_id", "token_ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, token_ids array<int>")
@@ -227,13 +250,11 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(shared.value).vocabulary.tokens
         for batch in batches:
             for at in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch.slice(at, _ROWS_AT_ONCE)
-                decoded = [b"".join(map(tokens.__getitem__, ids or ())) for ids in rows["token_ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["token_ids"], pa.array(decoded, pa.binary())],
+                    [rows["doc_id"], rows["token_ids"], encoder(shared.value).decode(rows["token_ids"])],
                     ["doc_id", "token_ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
