@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import (
+    LOCAL_TZ,
     exact_avg,
     is_active,
     local_date,
@@ -110,13 +111,14 @@ def seller_delivery_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
     Counts use item lines of order rows whose status is exactly 'delivered' and
     whose delivery time is known; dates are local calendar dates.  The delay is
     delivery date minus estimated date, averaged over lines (negative = early).
+    Copies of a line or of an order count once.
     """
     delivered = orders.where((F.col("order_status") == "delivered")
                              & F.col("order_delivered_customer_date").isNotNull()).select(
         "order_id",
         F.datediff(local_date("order_delivered_customer_date"),
-                   local_date("order_estimated_delivery_date")).alias("delay_days"))
-    lines = items.select("seller_id", "order_id").join(delivered, "order_id", "inner")
+                   local_date("order_estimated_delivery_date")).alias("delay_days")).distinct()
+    lines = _distinct_lines(items).select("seller_id", "order_id").join(delivered, "order_id", "inner")
     late = F.col("delay_days") > 0
     counted = lines.groupBy("seller_id").agg(
         F.countDistinct("order_id").alias("delivered_orders"),
@@ -374,11 +376,17 @@ def state_freight_share(items: DataFrame, orders: DataFrame, customers: DataFram
 
 
 def _hours_between(start: str, end: str) -> Column:
-    """Hours from ``start`` to ``end`` (local timestamps), to the second; NULL if either is."""
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end)) / 3600.0
+    """Hours from ``start`` to ``end`` (UTC, without a zone), to the second; NULL if either is."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("long") / 3600.0
 
 
-def monthly_order_funnel(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def _local_day(utc: str) -> Column:
+    """Local calendar date of a UTC time without a zone."""
+    return local_date(F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_TZ), F.col(utc)))
+
+
+def monthly_order_funnel(orders_raw: DataFrame, source_tz: str,
+                         accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per local purchase month: orders reaching each lifecycle step and median hours to it.
 
     Every order counts once, whatever its status.  Its rows are merged first
@@ -388,22 +396,26 @@ def monthly_order_funnel(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
     delivery date not after the local estimated date).  The medians of hours
     from purchase to approval and to delivery are approximate
     (``percentile_approx``, rank error at most 1 / ``accuracy`` of the count);
-    orders without a purchase time form the NULL month.
+    orders without a purchase time form the NULL month.  Hours are taken between
+    UTC times, so a change to or from daylight saving time adds none.
 
     The merge is one aggregate per order; the monthly aggregate is partial on
     the map side (counts and mergeable quantile sketches), so a busy month is
     never gathered in one task.
     """
-    merged = orders.groupBy("order_id").agg(
-        F.min("order_purchase_timestamp").alias("purchased"),
-        F.max("order_approved_at").alias("approved"),
-        F.max("order_delivered_carrier_date").alias("carrier"),
-        F.max("order_delivered_customer_date").alias("delivered"),
-        F.max("order_estimated_delivery_date").alias("estimated"))
-    on_time = local_date("delivered") <= local_date("estimated")
+    def utc(name: str) -> Column:
+        return to_local_timestamp(name, source_tz, "UTC")
+
+    merged = orders_raw.groupBy("order_id").agg(
+        F.min(utc("order_purchase_timestamp")).alias("purchased"),
+        F.max(utc("order_approved_at")).alias("approved"),
+        F.max(utc("order_delivered_carrier_date")).alias("carrier"),
+        F.max(utc("order_delivered_customer_date")).alias("delivered"),
+        F.max(utc("order_estimated_delivery_date")).alias("estimated"))
+    on_time = _local_day("delivered") <= _local_day("estimated")
     to_approve = _hours_between("purchased", "approved")
     to_deliver = _hours_between("purchased", "delivered")
-    return (merged.groupBy(F.trunc(local_date("purchased"), "month").alias("purchase_month"))
+    return (merged.groupBy(F.trunc(_local_day("purchased"), "month").alias("purchase_month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count("approved").alias("approved_orders"),
                  F.count("carrier").alias("carrier_orders"),
@@ -435,13 +447,19 @@ def monthly_sales(items_orders: DataFrame) -> DataFrame:
         (F.col("revenue") / F.col("orders")).cast("decimal(20,2)").alias("avg_order_value"))
 
 
-def customer_lifetime_value(orders_customers: DataFrame, items_orders: DataFrame) -> DataFrame:
+def _distinct_lines(items: DataFrame) -> DataFrame:
+    """Item lines without their copies."""
+    return items.select("order_id", "order_item_id", "product_id", "seller_id", "price",
+                        "freight_value").distinct()
+
+
+def customer_lifetime_value(orders_customers: DataFrame, items: DataFrame) -> DataFrame:
     """Per person: active orders, first and last local purchase date, item lines and their value.
 
     A person is a customer_unique_id reached through its accounts' active
-    orders.  Lines are attributed through distinct (order, person) pairs, so a
-    repeated order or account row never multiplies them; a person whose
-    orders have no lines keeps 0 lines and a NULL value.
+    orders.  Distinct item lines meet distinct (order, person) pairs, so copies
+    of a line, an order or an account count once; a person whose orders have no
+    lines keeps 0 lines and a NULL value.
 
     Both sides are aggregated per person before they meet, so the final join
     is one-to-one on a key both aggregates are already partitioned by; a person
@@ -452,7 +470,7 @@ def customer_lifetime_value(orders_customers: DataFrame, items_orders: DataFrame
         F.min("order_purchase_date").alias("first_purchase_date"),
         F.max("order_purchase_date").alias("last_purchase_date"))
     owners = orders_customers.select("order_id", "customer_unique_id").distinct()
-    spent = (items_orders.select("order_id", "price")
+    spent = (_distinct_lines(items)
              .join(owners, "order_id", "inner")
              .groupBy("customer_unique_id")
              .agg(F.count(F.lit(1)).alias("item_lines"), F.sum("price").alias("item_value")))
@@ -469,8 +487,8 @@ def review_response_times(reviews: DataFrame, source_tz: str,
 
     One row per review id (a review covering several orders, or a copied row,
     counts once): created at its earliest creation time and answered at its
-    earliest answer time, both read in ``source_tz`` and shown on the local
-    clock.  A review is low when any of its rows scores 1 or 2 and commented
+    earliest answer time, both read in ``source_tz``; months are local, hours
+    are taken between UTC times.  A review is low when any of its rows scores 1 or 2 and commented
     when any holds a non-empty message.  answered_within_day counts answers at
     most 24 hours after creation; the median of hours to answer is approximate
     (``percentile_approx``, rank error at most 1 / ``accuracy`` of the count).
@@ -479,13 +497,13 @@ def review_response_times(reviews: DataFrame, source_tz: str,
     the map side, so a busy month is never gathered in one task.
     """
     per_review = reviews.groupBy("review_id").agg(
-        F.min(to_local_timestamp("review_creation_date", source_tz)).alias("created"),
-        F.min(to_local_timestamp("review_answer_timestamp", source_tz)).alias("answered"),
+        F.min(to_local_timestamp("review_creation_date", source_tz, "UTC")).alias("created"),
+        F.min(to_local_timestamp("review_answer_timestamp", source_tz, "UTC")).alias("answered"),
         F.max(F.col("review_score") <= 2).alias("low"),
         F.max(F.length("review_comment_message") > 0).alias("commented"))
     hours = _hours_between("created", "answered")
     return (per_review
-            .groupBy(F.trunc(local_date("created"), "month").alias("creation_month"))
+            .groupBy(F.trunc(_local_day("created"), "month").alias("creation_month"))
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_if(F.col("low")).alias("low_reviews"),
                  F.count_if(F.col("commented")).alias("commented_reviews"),
@@ -516,10 +534,12 @@ SELECT n AS orders_per_person, count(*) AS persons FROM p GROUP BY n
 
 SELLER_DELIVERY_SCORECARD_SQL = f"""
 WITH o AS ({STG_ORDERS_SQL}),
-d AS (SELECT order_id, CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+d AS (SELECT DISTINCT order_id, CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE),
         CAST(order_delivered_customer_date AS DATE)) AS BIGINT) AS delay_days
       FROM o WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
-l AS (SELECT i.seller_id, i.order_id, d.delay_days FROM market_order_items i JOIN d
+i AS (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value
+      FROM ({STG_ORDER_ITEMS_SQL})),
+l AS (SELECT i.seller_id, i.order_id, d.delay_days FROM i JOIN d
       ON i.order_id = d.order_id),
 g AS (SELECT seller_id, count(DISTINCT order_id) AS delivered_orders,
         count(DISTINCT CASE WHEN delay_days > 0 THEN order_id END) AS late_orders,
@@ -695,15 +715,16 @@ FROM g
 """
 
 CUSTOMER_LIFETIME_VALUE_SQL = f"""
-WITH oc AS ({INT_ORDERS_JOIN_CUSTOMERS_SQL}), j AS ({INT_ORDER_ITEMS_JOIN_ORDERS_SQL}),
+WITH oc AS ({INT_ORDERS_JOIN_CUSTOMERS_SQL}), i AS ({STG_ORDER_ITEMS_SQL}),
 p AS (SELECT customer_unique_id, count(DISTINCT order_id) AS orders,
         min(order_purchase_date) AS first_purchase_date,
         max(order_purchase_date) AS last_purchase_date
       FROM oc GROUP BY 1),
 ow AS (SELECT DISTINCT order_id, customer_unique_id FROM oc),
+l AS (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, price, freight_value FROM i),
 s AS (SELECT ow.customer_unique_id, count(*) AS item_lines,
-        CAST(sum(j.price) AS DECIMAL(20,2)) AS item_value
-      FROM j JOIN ow ON j.order_id = ow.order_id GROUP BY 1)
+        CAST(sum(l.price) AS DECIMAL(20,2)) AS item_value
+      FROM l JOIN ow ON l.order_id = ow.order_id GROUP BY 1)
 SELECT p.customer_unique_id, p.orders, p.first_purchase_date, p.last_purchase_date,
   coalesce(s.item_lines, 0) AS item_lines, s.item_value
 FROM p LEFT JOIN s ON p.customer_unique_id = s.customer_unique_id

@@ -269,7 +269,7 @@ def state_freight_share(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_order_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Orders per purchase month reaching approval, carrier, delivery and on-time delivery."""
-    return reports.monthly_order_funnel(_models(spark, root).stg_orders)
+    return reports.monthly_order_funnel(read_raw(spark, root, "market_orders"), SOURCE_TZ)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -280,8 +280,7 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Per person: active orders, first and last purchase date, item lines and value."""
     m = _models(spark, root)
-    return reports.customer_lifetime_value(m.int_orders_join_customers,
-                                           m.int_order_items_join_orders)
+    return reports.customer_lifetime_value(m.int_orders_join_customers, m.stg_order_items)
 
 
 def review_response_times(spark: SparkSession, root: str) -> DataFrame:

@@ -167,12 +167,14 @@ def test_state_freight_share_by_hand(spark):
 def test_monthly_order_funnel_against_brute_force(spark, data_dir):
     """Counts exactly as a plain Python pass; medians within the rank bound of the sketch."""
     import math
+    from zoneinfo import ZoneInfo
 
     from mercato.plans import jobs
 
     root = f"{data_dir}/odd"
+    utc, local = ZoneInfo("UTC"), ZoneInfo("America/Sao_Paulo")
     merged: dict[str, dict] = {}
-    for r in jobs.stg_orders(spark, root).collect():
+    for r in spark.read.parquet(f"{root}/market_orders.parquet").collect():
         m = merged.setdefault(r["order_id"], {})
         for key, name, pick in (("p", "order_purchase_timestamp", min),
                                 ("a", "order_approved_at", max),
@@ -181,17 +183,18 @@ def test_monthly_order_funnel_against_brute_force(spark, data_dir):
                                 ("e", "order_estimated_delivery_date", max)):
             value = r[name]
             if value is not None:
+                value = dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S").replace(tzinfo=utc)
                 m[key] = value if m.get(key) is None else pick(m[key], value)
     expected: dict = {}
     for m in merged.values():
-        month = m["p"].date().replace(day=1) if m.get("p") else None
+        month = m["p"].astimezone(local).date().replace(day=1) if m.get("p") else None
         e = expected.setdefault(month, {"n": 0, "a": 0, "c": 0, "d": 0, "ok": 0,
                                         "ha": [], "hd": []})
         e["n"] += 1
         e["a"] += "a" in m
         e["c"] += "c" in m
         e["d"] += "d" in m
-        e["ok"] += "d" in m and "e" in m and m["d"].date() <= m["e"].date()
+        e["ok"] += "d" in m and "e" in m and m["d"].astimezone(local).date() <= m["e"].astimezone(local).date()
         if "p" in m and "a" in m:
             e["ha"].append((m["a"] - m["p"]).total_seconds() / 3600.0)
         if "p" in m and "d" in m:
@@ -231,6 +234,36 @@ def test_monthly_sales_by_hand(spark):
     ]
 
 
+ITEM_LINES = ("order_id string, order_item_id int, product_id string, seller_id string, "
+              "price decimal(10,2), freight_value decimal(10,2)")
+
+
+def test_delivery_scorecard_counts_copies_once(spark):
+    from mercato.operators.reports import seller_delivery_scorecard
+
+    late, early = (dt.datetime(2018, 1, 14), dt.datetime(2018, 1, 10)), (dt.datetime(2018, 1, 8), dt.datetime(2018, 1, 10))
+    orders = spark.createDataFrame(
+        [("o1", "delivered", *late), ("o1", "delivered", *late), ("o2", "delivered", *early)],
+        "order_id string, order_status string, order_delivered_customer_date timestamp_ntz, "
+        "order_estimated_delivery_date timestamp_ntz")
+    lines = spark.createDataFrame([("o1", 1, "p", "s", None, None), ("o2", 1, "p", "s", None, None),
+                                   ("o1", 1, "p", "s", None, None)], ITEM_LINES)
+    row, = seller_delivery_scorecard(lines, orders).collect()
+    assert tuple(row) == ("s", 2, 1, Decimal("0.5"), Decimal("1"))
+
+
+def test_hours_to_approval_across_a_clock_change(spark):
+    """The local clock went back an hour at midnight after 2018-02-17."""
+    from mercato.operators.reports import monthly_order_funnel
+
+    orders = spark.createDataFrame(
+        [("o", "2018-02-18 00:00:00", "2018-02-18 04:00:00", None, None, None)],
+        "order_id string, order_purchase_timestamp string, order_approved_at string, order_delivered_carrier_date string, "
+        "order_delivered_customer_date string, order_estimated_delivery_date string")
+    row, = monthly_order_funnel(orders, "UTC").collect()
+    assert row["median_hours_to_approve"] == 4.0 and row["purchase_month"] == D(2018, 2, 1)
+
+
 def test_customer_lifetime_value_by_hand(spark):
     from mercato.operators.reports import customer_lifetime_value
 
@@ -240,8 +273,10 @@ def test_customer_lifetime_value_by_hand(spark):
         ("o3", "u2", D(2018, 2, 1)),                                # no lines
     ], "order_id string, customer_unique_id string, order_purchase_date date")
     lines = spark.createDataFrame([
-        ("o1", Decimal("10.00")), ("o1", None), ("o2", Decimal("2.50")), ("o9", Decimal("1.00")),
-    ], "order_id string, price decimal(10,2)")
+        ("o1", 1, "p", "s", Decimal("10.00"), None), ("o1", 1, "p", "s", Decimal("10.00"), None),  # repeated
+        ("o1", 2, "p", "s", None, None), ("o2", 1, "p", "s", Decimal("2.50"), None),
+        ("o9", 1, "p", "s", Decimal("1.00"), None),
+    ], ITEM_LINES)
     got = sorted(tuple(r) for r in customer_lifetime_value(orders_customers, lines).collect())
     assert got == [
         ("u1", 2, D(2018, 1, 3), D(2018, 5, 9), 3, Decimal("12.50")),
@@ -259,24 +294,23 @@ def test_review_response_times_against_brute_force(spark, data_dir):
     root = f"{data_dir}/odd"
     utc, local = ZoneInfo("UTC"), ZoneInfo("America/Sao_Paulo")
 
-    def to_local(text):
+    def moment_of(text):
         if text is None:
             return None
-        moment = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=utc)
-        return moment.astimezone(local).replace(tzinfo=None)
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=utc)
 
     merged: dict[str, dict] = {}
     for r in spark.read.parquet(f"{root}/market_reviews.parquet").collect():
         m = merged.setdefault(r["review_id"], {"c": None, "a": None, "low": False, "msg": False})
         for key, name in (("c", "review_creation_date"), ("a", "review_answer_timestamp")):
-            value = to_local(r[name])
+            value = moment_of(r[name])
             if value is not None and (m[key] is None or value < m[key]):
                 m[key] = value
         m["low"] |= r["review_score"] is not None and r["review_score"] <= 2
         m["msg"] |= bool(r["review_comment_message"])
     expected: dict = {}
     for m in merged.values():
-        month = m["c"].date().replace(day=1) if m["c"] else None
+        month = m["c"].astimezone(local).date().replace(day=1) if m["c"] else None
         e = expected.setdefault(month, {"n": 0, "low": 0, "msg": 0, "day": 0, "h": []})
         e["n"] += 1
         e["low"] += m["low"]
