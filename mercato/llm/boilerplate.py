@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SHARE = 0.1   # of a site's pages
-MIN_PAGES = 10    # with the line, so that small sites don't lose text by chance
+MIN_PAGES = 3     # with the line, so that two pages don't lose text by chance
 
 
 def html_lines(html: Column) -> Column:

@@ -79,6 +79,14 @@ def test_lines_of_many_pages_are_removed(spark):
     assert found[101] == (None, 0) and found[102] == ("", 0) and len(found) == len(rows)
 
 
+def test_small_sites_lose_shared_lines_too(spark):
+    rows = [(100 * size + i, f"s{size}", f"menu\nown {i}") for size in (2, 5, 20) for i in range(size)]
+    pages = spark.createDataFrame(rows, "page_id long, site string, text string")
+    for row in boilerplate.remove_boilerplate(pages).collect():
+        own = f"own {row.page_id % 100}"
+        assert (row.text, row.n_removed) == ((f"menu\n{own}", 0) if row.site == "s2" else (own, 1))
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, " ".join("w" * (1 + i % 9)), ("big", "small", None)[min(i % 8, 2)]) for i in range(4000)]
     docs = spark.createDataFrame([*rows, (9999, None, "big")], "doc_id long, text string, source string")
