@@ -14,6 +14,10 @@ from mercato.llm.jobs import prepare, vocabulary_lines
 from mercato.session import work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# A source has fewer lines in common than the pages of a site.  Below these limits, passages
+# that only copies of a document share would go too.
+LINE_SHARE = 0.01   # of a source's documents
+LINE_DOCUMENTS = 5  # with the line, at least
 
 
 def _with_size(docs: DataFrame) -> DataFrame:
@@ -28,8 +32,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts lines that a tenth of a source's documents share out of the texts."""
-    cut = boilerplate.remove_boilerplate(docs.selectExpr("struct(doc_id, lang) page_id", "source site", "text"))
+    """Cuts lines that more than a hundredth of a source's documents share out of the texts."""
+    cut = boilerplate.remove_boilerplate(
+        docs.selectExpr("struct(doc_id, lang) page_id", "source site", "text"), LINE_SHARE, LINE_DOCUMENTS)
     return _with_size(cut.selectExpr("page_id.doc_id", "text", "page_id.lang", "site source"))
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from mercato.llm import boilerplate, byte_pairs, credentials, jobs, language, mixing, near_copies, nearest, quality, repeats, rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, spans int, words int"
@@ -87,6 +88,13 @@ def test_small_sites_lose_shared_lines_too(spark):
         assert (row.text, row.n_removed) == ((f"menu\n{own}", 0) if row.site == "s2" else (own, 1))
 
 
+def test_lines_of_few_documents_in_a_hundred_are_removed(spark):
+    rows = [(i, f"own {i}" + "\nnotice" * (i < 12) + "\nrare" * (i < 4), "en", "a", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.remove_boilerplate_lines(spark, docs, "").collect()}
+    assert found == {i: f"own {i}" + "\nrare" * (i < 4) for i in range(400)}
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, " ".join("w" * (1 + i % 9)), ("big", "small", None)[min(i % 8, 2)]) for i in range(4000)]
     docs = spark.createDataFrame([*rows, (9999, None, "big")], "doc_id long, text string, source string")
