@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 BASE_KINDS = ("assign", "access", "hex")
-KINDS = (*BASE_KINDS, "random_hex", "random_base64")
+KINDS = (*BASE_KINDS, "random_hex", "random_alnum", "random_base64")
 WINDOW = 20
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -24,10 +24,16 @@ _NAME = re.compile("passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 # Candidates of each class and the bits per character from which a window counts as random.
-# Both need a digit: without one, long words would pass.
+# Under 1% of random strings of WINDOW characters have less; longer ones rarely do.  All need
+# a digit: without one, long words would pass.  3% of the shortest mixed strings have none.
 _RANDOM = {
-    "random_hex": (re.compile(rf"\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{{{WINDOW},}}\b"), 3.0),
-    "random_base64": (re.compile(rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{{WINDOW},}}"), 3.9),
+    "random_hex": (re.compile(rf"(?<![A-Za-z0-9])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{{{WINDOW},}}(?![A-Za-z0-9])"), 2.85),
+    # Digits with letters of one case, but not hexadecimal.
+    "random_alnum": (re.compile(rf"(?<![A-Za-z0-9])(?=[a-z]*[0-9]|[A-Z]*[0-9])(?![0-9a-fA-F]+(?![A-Za-z0-9]))"
+                                rf"(?:[a-z0-9]{{{WINDOW},}}|[A-Z0-9]{{{WINDOW},}})(?![A-Za-z0-9])"), 3.3),
+    # All others.
+    "random_base64": (re.compile(rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?!(?:[a-z0-9]+|[A-Z0-9]+|[a-fA-F0-9]+)(?![A-Za-z0-9+/_-]))"
+                                 rf"[A-Za-z0-9+/_-]{{{WINDOW},}}"), 3.6),
 }
 # Harmless strings that look random: links, repeated signs and version 1 to 5 UUIDs.
 ALLOWED = (r"^[0-9]+$", r"^[/_+-]", r"^[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")

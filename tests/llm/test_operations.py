@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -149,6 +150,18 @@ def test_credentials_and_random_strings():
         assert credentials.find_secrets(text) == []
 
 
+@pytest.mark.parametrize("signs", [
+    "0123456789abcdef", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits])
+def test_random_strings_of_each_class_are_found(signs):
+    """The strings are drawn at random for this test."""
+    draw = random.Random(11)
+    for length, missed in ((20, 0.05), (24, 0.03), (32, 0.01)):
+        tokens = ["".join(draw.choices(signs, k=length)) for _ in range(1000)]
+        found = sum(any(kind.startswith("random") for kind, *_ in credentials.find_secrets(f"see {token}.")) for token in tokens)
+        assert found >= 1000 * (1 - missed)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = rng.integers(-50, 50, (500, 8)).astype(float)
