@@ -35,8 +35,11 @@ _RANDOM = {
     "random_base64": (re.compile(rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?!(?:[a-z0-9]+|[A-Z0-9]+|[a-fA-F0-9]+)(?![A-Za-z0-9+/_-]))"
                                  rf"[A-Za-z0-9+/_-]{{{WINDOW},}}"), 3.6),
 }
-# Harmless strings that look random: links, repeated signs and version 1 to 5 UUIDs.
-ALLOWED = (r"^[0-9]+$", r"^[/_+-]", r"^[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+# Harmless strings that look random: numbers, words and short numbers joined by signs (as in
+# links and file names), and version 1 to 5 UUIDs.
+_WORD = "(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,2}|[A-Z]+|[0-9]{1,8})"
+ALLOWED = (r"^[0-9]+$", rf"^[/_+-]*(?:{_WORD}[/_+-]+)*{_WORD}?$",
+           r"^[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
 
 
 def random_stretches(text: str, bits: float, window: int = WINDOW) -> Iterator[tuple[int, int]]:

@@ -162,6 +162,16 @@ def test_random_strings_of_each_class_are_found(signs):
         assert found >= 1000 * (1 - missed)
 
 
+def test_only_whole_harmless_forms_are_allowed():
+    """The keys are made up for this test."""
+    allowed = re.compile("|".join(f"(?:{pattern})" for pattern in credentials.ALLOWED))
+    for sign in "+/-_":
+        assert credentials.find_secrets(f"{sign}x8Qw3Lk9Vb2Nm7Rt5Yp1Zc6Hd4Jf0Gs", allowed)
+    for text in ("/usr/lib/python3/dist-packages/numpy", "https://example.com/2023/05/how-to-build-things-fast",
+                 "-" * 30 + "12", "figure_12_of_the_long_report", "550e8400-e29b-41d4-a716-446655440000"):
+        assert credentials.find_secrets(text, allowed) == []
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = rng.integers(-50, 50, (500, 8)).astype(float)
