@@ -101,8 +101,9 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector with all others."""
-    vectors = _table(spark, root, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("embedding"))
+    # Rounding makes numbers of NaN and infinity, so their vectors go first.
+    vectors = nearest.usable(_table(spark, root, "embeddings")).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x).cast("double")).alias("embedding"))
     found = nearest.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
     return found.withColumn("score", F.col("score").cast("long"))
 

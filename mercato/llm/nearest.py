@@ -92,6 +92,13 @@ def search(tree: Node, vectors: np.ndarray, scores: np.ndarray, query: np.ndarra
     return sorted(best, reverse=True)
 
 
+def usable(table: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the vectors that have an id and only finite numbers."""
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
+        F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~odd)
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` highest inner products.
 
@@ -100,11 +107,6 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     no part, and neither do those of another dimension than the query.  An id that repeats
     can be found more than once.
     """
-    def usable(table: DataFrame) -> DataFrame:
-        odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-        return table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-            F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~odd)
-
     vectors, queries = usable(vectors), usable(queries)
     trees = max(1, math.ceil(vectors.count() / TREE_VECTORS))
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))

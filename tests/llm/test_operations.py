@@ -186,6 +186,14 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found.query_id.nunique() == 10
 
 
+def test_vectors_with_odd_numbers_are_no_neighbours(spark, scratch):
+    good = [(i, [float(i), 1.0]) for i in range(8)]
+    odd = [(50, [float("nan"), 1.0]), (51, [float("inf"), 1.0]), (52, [float("-inf"), 1.0]), (53, [None, 1.0]), (100, [float("inf"), 1.0])]
+    spark.createDataFrame(good + odd, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = jobs.similar_vectors(spark, scratch).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, i, 65536) for i in range(1, 6)]
+
+
 def groups_of_copies(texts: list[str | None]) -> dict[int, tuple[int, int, bool]]:
     """Set size, group and verdict of each text, from comparing all pairs."""
     sets = []
