@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import boilerplate, byte_pairs, credentials, language, mixing, near_copies, nearest, quality, repeats, rules
+from mercato.llm import (boilerplate, byte_pairs, centroids, credentials, language, mixing, near_copies, nearest, quality,
+                         repeats, rules, whitening)
 from mercato.session import ensure_checkpoint_dir, ship_package
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -112,3 +114,44 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that repeat an earlier passage of 20 words, and a fingerprint of the rest."""
     return repeats.remove_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector in the 32 main directions of all, with variance 1 in each, and how exact that is.
+
+    The numbers are first turned into whole ones, far from zero, so that sums are exact.
+    """
+    finite = whitening.usable(_table(spark, root, "embeddings"))
+    # Spark may compute this before it drops the other vectors, and infinity would overflow.
+    whole = finite.select("vec_id", F.transform("embedding", lambda c: F.when(
+        F.abs(c) < float("inf"), F.floor(64 * c.cast("double")) + F.lit(1000000).cast("long"))).alias("embedding"))
+    model = whitening.learn(whole)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    found = whitening.whiten(whole, model)
+    sums = F.array(*map(F.lit, model.sums))
+    apart = F.zip_with("embedding", sums, lambda x, total: (x * model.count - total) * (x * model.count - total))
+    share = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    return found.select(
+        "vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), F.posexplode("whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        F.col("col").alias("whitened"), F.get(share, F.col("pos")).alias("explained"),
+        F.lit(whitening.identity_error(found)).alias("identity_error"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of the vectors around 40 centroids after five rounds, with their inertia."""
+    vectors = _table(spark, root, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("embedding"))
+    vectors = nearest.usable(vectors.where(F.size("embedding") == 64)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x)).alias("embedding"))
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    first = [row["embedding"] for row in vectors.orderBy(order, "vec_id").limit(40).collect()]
+    found, final = centroids.cluster(vectors, first, rounds=5)
+    found = found.checkpoint()
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # a row for each centroid
+    inertia = inertia.crossJoin(F.broadcast(inertia.agg(F.sum("cluster_inertia").alias("inertia"))))
+    prints = F.array(*[F.lit(hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for c in final.tolist()])
+    return found.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.get(prints, F.col("cluster")).alias("centroid_sha256"))
