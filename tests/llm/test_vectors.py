@@ -114,9 +114,11 @@ def test_clusters_of_no_vectors(spark, tmp_path):
     assert jobs.vector_clusters(spark, str(tmp_path)).count() == 0
 
 
-def test_heaps_spare_most_comparisons(numbers):
-    whole = np.floor(256 * numbers.astype(float)).astype(np.int64)
-    start = whole[::100].copy()
+def test_heaps_spare_vectors_between_which_and_others_is_room():
+    start = np.arange(10)[:, None] * np.array([[1000, 0, 0]])
+    whole = np.repeat(start, 50, axis=0) + np.arange(500)[:, None] % [[7, 5, 3]]
+    whole[0] = [500, 0, 0]  # between two
     members = centroids.Members(whole, np.zeros(len(whole), np.int32), [[] for _ in start])
     members.assign(np.arange(len(whole)), start, np.zeros(len(start)))
-    assert len(members.expired(np.full(len(start), 1e-3))) < len(whole) / 10
+    assert members.expired(np.full(len(start), 100.0)).tolist() == [0]
+    assert sum(map(len, members.heaps)) == 499
