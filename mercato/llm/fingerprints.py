@@ -2,7 +2,7 @@
 
 Every run of ``GRAM_UNITS`` units of a text is hashed.  Of each window of ``WINDOW_GRAMS``
 neighbouring hashes the smallest is chosen, the rightmost one if several are equal, and kept
-with its place.  Texts that share a passage of ``GRAM_UNITS + WINDOW_GRAMS - 1`` units
+with its place: how many units behind the one before its run begins.  Texts that share a passage of ``GRAM_UNITS + WINDOW_GRAMS - 1`` units
 therefore share a hash, wherever the passage lies, and the places say where.
 """
 
@@ -18,8 +18,8 @@ GRAM_UNITS = 5
 WINDOW_GRAMS = 8
 
 
-def with_fingerprint(rows: DataFrame, text: str, hashes: str, places: str) -> DataFrame:
-    """Adds the chosen hashes of column ``text``, and for each the place (in units) where its run begins.
+def with_fingerprint(rows: DataFrame, text: str, hashes: str, steps: str) -> DataFrame:
+    """Adds the chosen hashes of column ``text``, and the steps from one to the next; the first step is its place.
 
     A text of fewer units than a run is hashed as a whole, and a NULL or blank one has no
     hashes.  Texts with fewer runs than a window are one window.
@@ -44,13 +44,15 @@ def with_fingerprint(rows: DataFrame, text: str, hashes: str, places: str) -> Da
         first("_units", GRAM_UNITS - 1), lambda x, i: F.xxhash64(*following("_units", x, i, GRAM_UNITS))))
     rows = rows.withColumn("_least", F.transform(
         first("_grams", WINDOW_GRAMS - 1), lambda x, i: F.least(*following("_grams", x, i, WINDOW_GRAMS))))
-    rows = rows.withColumn(places, F.array_compact(F.transform("_least", place)))
-    return rows.select(*kept, F.transform(places, lambda i: F.get("_grams", i)).alias(hashes), places)
+    rows = rows.withColumn("_places", F.array_compact(F.transform("_least", place)))
+    return rows.select(
+        *kept, F.transform("_places", lambda at: F.get("_grams", at)).alias(hashes),
+        F.transform("_places", lambda at, i: (at - F.coalesce(F.get("_places", i - 1), F.lit(0))).cast("tinyint")).alias(steps))
 
 
-def as_text(hashes: str, places: str) -> Column:
-    """A fingerprint as one string: ``place:hash`` in the order of the text, joined by commas."""
-    pairs = F.zip_with(places, hashes, lambda place, one: F.concat(place.cast("string"), F.lit(":"), F.lower(F.hex(one))))
+def as_text(hashes: str, steps: str) -> Column:
+    """A fingerprint as one string: ``step:hash`` in the order of the text, joined by commas."""
+    pairs = F.zip_with(steps, hashes, lambda step, one: F.concat(step.cast("string"), F.lit(":"), F.lower(F.hex(one))))
     return F.array_join(pairs, ",")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 import pytest
@@ -26,7 +27,7 @@ def chosen_places(hashes: list[int], size: int = fingerprints.WINDOW_GRAMS) -> l
 @pytest.fixture(scope="module")
 def printed(spark):
     rows = spark.createDataFrame([(i, text, 7) for i, text in enumerate(TEXTS)], "doc_id long, text string, places_kept int")
-    return fingerprints.with_fingerprint(rows, "text", "hashes", "places")
+    return fingerprints.with_fingerprint(rows, "text", "hashes", "steps")
 
 
 def test_smallest_hash_of_each_window_is_kept_with_its_place(spark, printed):
@@ -41,21 +42,22 @@ def test_smallest_hash_of_each_window_is_kept_with_its_place(spark, printed):
         hashes[row["doc_id"]].append(row["h"])
     for row in printed.collect():
         own = hashes[row["doc_id"]]
-        assert row["places"] == chosen_places(own), TEXTS[row["doc_id"]]
-        assert row["hashes"] == [own[i] for i in row["places"]]
+        places = list(itertools.accumulate(row["steps"]))
+        assert places == chosen_places(own), TEXTS[row["doc_id"]]
+        assert row["hashes"] == [own[i] for i in places]
 
 
 def test_shared_passages_share_a_hash(spark):
     passage = " ".join(f"w{i}" for i in range(fingerprints.GRAM_UNITS + fingerprints.WINDOW_GRAMS - 1))
     rows = spark.createDataFrame([(f"left side {passage} right", f"{'other words ' * 9}{passage}", "")], "a string, b string, c string")
     for name in "abc":
-        rows = fingerprints.with_fingerprint(rows, name, f"{name}_hashes", f"{name}_places")
+        rows = fingerprints.with_fingerprint(rows, name, f"{name}_hashes", f"{name}_steps")
     found = rows.select(fingerprints.likeness("a_hashes", "b_hashes"), fingerprints.likeness("a_hashes", "a_hashes"),
                         fingerprints.likeness("a_hashes", "c_hashes"), fingerprints.likeness("c_hashes", "c_hashes"),
-                        fingerprints.as_text("c_hashes", "c_places")).first()
+                        fingerprints.as_text("c_hashes", "c_steps")).first()
     assert 0 < found[0] < 1 and list(found)[1:] == [1.0, 0.0, 1.0, ""]
 
 
 def test_a_table_without_rows(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
-    assert fingerprints.with_fingerprint(nothing, "text", "hashes", "places").count() == 0
+    assert fingerprints.with_fingerprint(nothing, "text", "hashes", "steps").count() == 0
