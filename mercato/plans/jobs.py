@@ -9,9 +9,13 @@ stored copy read back, so callers see exactly what was published.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mercato.operators import audits, marts, predictive, reports
+from mercato.operators import (audits, baskets, complaints, demand, marts, payments, places, predictive, reports,
+                               sales_gap)
 from mercato.operators.quality import quality_report as evaluate_checks
 from mercato.plans import models as model_plans
 from mercato.session import warehouse_root
@@ -286,3 +290,44 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 def review_response_times(spark: SparkSession, root: str) -> DataFrame:
     """Reviews per creation month, with low and commented ones and the answer times."""
     return reports.review_response_times(read_raw(spark, root, "market_reviews"), SOURCE_TZ)
+
+
+def mart_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the four marts, names them in the catalog and describes their columns."""
+    written = model_plans.publish_marts(_models(spark, root), warehouse_root(spark))
+    model_plans.name_marts(spark, written)
+    return model_plans.mart_dictionary(spark)
+
+
+def mart_sales_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Why the seller and the product mart differ, by seller and reason."""
+    m = _models(spark, root)
+    return sales_gap.mart_sales_gap(m.stg_order_items, m.stg_orders, m.stg_products)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in the same orders, and their lift."""
+    return baskets.products_bought_together(read_raw(spark, root, "market_order_items"))
+
+
+def standardize_city_names(spark: SparkSession, root: str) -> DataFrame:
+    """One standard name for every spelling of a city among customers, sellers and places."""
+    return places.standardize_city_names(
+        *[read_raw(spark, root, table).select(F.col(f"{prefix}_state").alias("state"), F.col(f"{prefix}_city").alias("city"))
+          for table, prefix in (("market_customers", "customer"), ("market_sellers", "seller"), ("market_geolocation", "geolocation"))])
+
+
+def review_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words of reviews, and how often they go with low scores."""
+    return complaints.review_complaint_terms(read_raw(spark, root, "market_reviews"))
+
+
+def reconcile_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that are not paid to the cent, and why."""
+    return payments.reconcile_order_payments(
+        read_raw(spark, root, "market_order_items"), read_raw(spark, root, "market_payments"))
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines by category for January to June 2019, learned from earlier purchases."""
+    return demand.category_demand_forecast(_models(spark, root).items_with_products, dt.date(2019, 1, 1))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.operators import intermediate, marts, staging
-from mercato.sources.tables import TableVersion, publish_view, read_table, write_version
+from mercato.sources.tables import TableVersion, publish_table, publish_view, read_table, write_version
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,38 @@ MART_NAMES = (
     "fact_product_performance",
 )
 
+# What each column of a mart holds; stored with the tables.
+MART_COLUMNS: dict[str, dict[str, str]] = {
+    "fact_orders": {
+        "order_purchase_year": "Year of purchase on the Sao Paulo clock; NULL if the purchase time is unknown",
+        "order_status": "Status as stored: shipped, approved or delivered",
+        "cnt_distinct_order": "Number of different orders",
+        "cnt_distinct_customer": "Number of different customer accounts (a person may have several)",
+    },
+    "fact_orders_geography": {
+        "order_purchase_year": "Year of purchase on the Sao Paulo clock; NULL if the purchase time is unknown",
+        "order_status": "Status as stored: shipped, approved or delivered",
+        "customer_state": "State of the customer account, as stored",
+        "customer_city": "City of the customer account, as stored",
+        "cnt_distinct_order": "Number of different orders",
+        "cnt_distinct_customer": "Number of different persons, whatever accounts they used",
+    },
+    "fact_seller_performance": {
+        "seller_id": "Seller",
+        "total_sales_value": "Sum of the prices of all priced item lines, without freight, whatever the order's status",
+        "order_count": "Number of different orders with a priced item line of the seller",
+    },
+    "fact_product_performance": {
+        "category": "Product category as stored, in Portuguese",
+        "total_revenue": "Price plus freight of the priced item lines in active orders",
+        "cnt_distinct_products_sold": "Number of different products in active orders",
+        "cnt_distinct_order": "Number of different active orders with a product of the category",
+        "avg_delivery_days": "Mean calendar days from purchase to delivery, each item line counted",
+        "avg_product_weight_g": "Mean product weight in grams, each item line counted",
+        "avg_product_photos_qty": "Mean number of product photos, each item line counted",
+    },
+}
+
 BUILD_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -138,6 +170,30 @@ def publish_marts(models: Models, warehouse: str, names: tuple[str, ...] = MART_
         return {name: future.result() for name, future in futures.items()}
 
 
+def name_marts(spark: SparkSession, written: dict[str, TableVersion]) -> None:
+    """Point the marts' names in the catalog at the given versions, with a comment on every column.
+
+    Called after all marts are written, so a refresh that fails leaves every name where it was.
+    """
+    for name, version in written.items():
+        publish_table(spark, version, name, MART_COLUMNS[name])
+
+
+def mart_dictionary(spark: SparkSession) -> DataFrame:
+    """Every column of the named marts: its place, type, number of filled rows and description.
+
+    Read from the tables that SQL finds by name, one aggregate for each.
+    """
+    rows = []
+    for name in MART_NAMES:
+        columns = spark.catalog.listColumns(name)
+        filled = spark.table(name).agg(*[F.count(column.name) for column in columns]).first()
+        rows += [(name, column.name, place, column.dataType, filled[place - 1], column.description)
+                 for place, column in enumerate(columns, 1)]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string, filled_rows bigint, description string")
+
+
 def read_marts(spark: SparkSession, warehouse: str,
                names: tuple[str, ...] = MART_NAMES) -> dict[str, DataFrame]:
     return {name: read_table(spark, warehouse, name) for name in names}
@@ -153,7 +209,7 @@ def count_rows(frames: dict[str, DataFrame]) -> dict[str, int]:
 
 def build_models(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
                  source_tz: str = "UTC") -> DataFrame:
-    """Register the nine views, write the four marts; one (model, kind, row_count) row each.
+    """Register the nine views, write and name the four marts; one (model, kind, row_count) row each.
 
     View row counts are counted from the registered views; mart row counts come
     from the writes themselves.  Rerunning over the same input rewrites the marts
@@ -164,6 +220,7 @@ def build_models(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str,
     view_counts = count_rows({name: spark.table(name) for name in VIEW_NAMES})
     rows = [(name, "view", view_counts[name]) for name in VIEW_NAMES]
     written = publish_marts(models, warehouse)
+    name_marts(spark, written)
     rows += [(name, "table", written[name].rows) for name in MART_NAMES]
     for name, kind, count in rows:
         log.info("model %s (%s): %d rows", name, kind, count)

@@ -108,7 +108,7 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    from mercato.sources.files import write_bytes
+    from mercato.sources.files import put_file
 
     context_id = spark.sparkContext.applicationId
     if context_id in _SHIPPED:
@@ -123,6 +123,6 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(package_dir))
                     archive.write(full, rel)
     target = f"{checkpoint_root(spark)}/mercato-package-{uuid.uuid4().hex}.zip"
-    write_bytes(target, buffer.getvalue())
+    put_file(spark, target, buffer.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(context_id)

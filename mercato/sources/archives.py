@@ -15,8 +15,9 @@ Two forms:
 * :func:`extract_archives` - executors write each member to a shared folder and
   report where, so the CSV reader can scan the members as files.
 
-A corrupt archive, or a member whose path is absolute or climbs out with
-``..``, fails the job and yields no rows.
+For the first, a corrupt archive, or a member whose path is absolute or climbs
+out with ``..``, fails the job and yields no rows.  The second reports what it
+could not extract, so that one damaged archive doesn't hold up the others.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from __future__ import annotations
 import codecs
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.session import ship_package
-from mercato.sources.files import open_input, write_chunks
+from mercato.sources.files import full_path, open_input, write_chunks
 
 UNPACKED_SCHEMA = "archive string, member string, content binary, size bigint"
 EXTRACTED_SCHEMA = "archive string, member string, path string, size bigint, utf8_valid boolean, error string"
@@ -142,9 +144,11 @@ def extract_archives(spark: SparkSession, path: str, target: str) -> DataFrame:
     Returns one row per member with the written path, its size, and whether
     its bytes decode strictly as UTF-8 (checked in the same task while the
     member is copied in chunks, so a task holds one chunk of a member at a time).
+    A damaged member has no path and an ``error``; an archive that can't be opened,
+    or has unsafe member paths, is one such row without a member.
     """
     ship_package(spark)
-    target = target.rstrip("/")
+    target = full_path(spark, target.rstrip("/"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,10 +156,19 @@ def extract_archives(spark: SparkSession, path: str, target: str) -> DataFrame:
             for archive_path in batch["path"]:
                 archive_name = _archive_name(archive_path)
                 with open_input(archive_path) as source:
-                    for member, info, archive in _members(archive_path, source, False):
+                    try:
+                        members = list(_members(archive_path, source, False))
+                    except (zipfile.BadZipFile, UnsafeMemberError) as exc:
+                        rows.append((archive_name, None, None, 0, False, str(exc)))
+                        continue
+                    for member, info, archive in members:
                         destination = f"{target}/{archive_name}/{member}"
                         check = _Utf8Check(member)
-                        write_chunks(destination, check.watch(archive, info))
+                        try:
+                            write_chunks(destination, check.watch(archive, info))
+                        except (zipfile.BadZipFile, zlib.error, EOFError) as exc:
+                            rows.append((archive_name, member, None, 0, False, f"{member}: damaged in its archive: {exc}"))
+                            continue
                         rows.append((archive_name, member, destination, check.size,
                                      check.valid, check.error))
             yield pd.DataFrame(rows, columns=[

@@ -18,18 +18,21 @@ file's header before the scan and the result is selected back in declared
 order.
 
 A multi-line file is one split (a record may continue on any later line), so
-its parallelism comes from many files.  Exports whose text never holds a line
-break can be read with ``multi_line=False``: Spark then splits a large file
-across many tasks.  The switch states that the text has no line breaks; a
-quoted break met by the line-based parser usually leaves a record with too few
-fields or a value of the wrong type, which ``FAILFAST`` turns into an error.
+its parallelism comes from many files: an export may consist of any number of
+them.  Files whose text is known to hold no line break can be read with
+``multi_line=False``; Spark then splits a large one across many tasks.
+
+Without a declared schema, :func:`infer_schema` finds the narrowest type that
+holds every value of a column in all files together.
 """
 
 from __future__ import annotations
 
 import csv as pycsv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Marks NULL in the parser; an unquoted empty field is read as this value.
@@ -37,6 +40,12 @@ NULL_MARKER = "\u0001"
 
 BOM = "\ufeff"
 
+Paths = str | Sequence[str]
+
+# A leading zero or a plus sign would be lost in a number, so such values are text.
+WHOLE_NUMBER = "^(0|-?[1-9][0-9]*)$"
+NUMBER = r"^-?((0|[1-9][0-9]*)(\.[0-9]*)?([eE][+-]?[0-9]+)?|Inf|Infinity)$|^NaN$"
+
 
 class EmptyInputError(ValueError):
     """A CSV input holds no data row (zero bytes or a header only)."""
@@ -46,9 +55,9 @@ class SchemaMismatchError(ValueError):
     """The header names do not match the declared schema."""
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+def read_header(spark: SparkSession, path: Paths) -> tuple[list[str], str]:
     """Column names of the first line and the record separator it ends with."""
-    first = spark.read.option("lineSep", "\n").text(path).first()
+    first = spark.read.option("lineSep", "\n").text(path if isinstance(path, str) else list(path)).first()
     if first is None:
         raise EmptyInputError(f"{path}: zero-byte file")
     line = first["value"]
@@ -74,10 +83,31 @@ def bind_schema(header: list[str], schema: T.StructType) -> T.StructType:
         T.StructField(h, declared[h.lower()].dataType, True) for h in header])
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
+def infer_schema(spark: SparkSession, path: Paths, multi_line: bool = True) -> T.StructType:
+    """Column types found in the values of all files, by one aggregate over their text.
+
+    ``bigint`` if every value is a whole number of 64 bits, else ``double`` if every value is a
+    number, else ``string``; also ``string`` for a column without values.
+    """
+    header, _ = read_header(spark, path)
+    text = scan_csv(spark, path, T.StructType([T.StructField(name, T.StringType()) for name in header]),
+                    multi_line=multi_line).toDF(*map(str, range(len(header))))
+    fits = []
+    for i in range(len(header)):
+        value = F.col(f"`{i}`")
+        whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+        fits += [F.every(whole).alias(f"whole_{i}"), F.every(value.rlike(NUMBER)).alias(f"number_{i}")]
+    found = text.agg(*fits).first()
+    return T.StructType([
+        T.StructField(name, T.LongType() if found[f"whole_{i}"] else T.DoubleType() if found[f"number_{i}"] else T.StringType())
+        for i, name in enumerate(header)])
+
+
+def scan_csv(spark: SparkSession, path: Paths, schema: T.StructType | None = None,
              line_sep: str | None = None, multi_line: bool = True) -> DataFrame:
-    """Read CSV export(s) at ``path`` with the declared ``schema``, bound by header name."""
+    """Read CSV export(s) at ``path``, bound by header name to ``schema``, or to the types found in them."""
     header, detected = read_header(spark, path)
+    schema = schema or infer_schema(spark, path, multi_line)
     ordered = bind_schema(header, schema)
     df = (spark.read
           .schema(ordered)
@@ -93,7 +123,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
           .option("ignoreTrailingWhiteSpace", False)
           .option("mode", "FAILFAST")
           .option("encoding", "UTF-8")
-          .csv(path))
+          .csv(path if isinstance(path, str) else list(path)))
     by_lower = {h.lower(): h for h in header}
     return df.select(*[df[by_lower[f.name.lower()]].alias(f.name) for f in schema.fields])
 
@@ -108,16 +138,16 @@ def require_rows(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType,
+def read_csv_checked(spark: SparkSession, path: Paths, schema: T.StructType | None = None,
                      multi_line: bool = True) -> DataFrame:
     """scan_csv plus the guards: a missing path raises, an empty file raises."""
     try:
         header_df = scan_csv(spark, path, schema, multi_line=multi_line)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            raise FileNotFoundError(path) from exc
+            raise FileNotFoundError(str(path)) from exc
         raise
-    return require_rows(header_df, path)
+    return require_rows(header_df, str(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -1,7 +1,10 @@
-"""Small whole-file reads and writes on a local/shared mount or any file system pyarrow reaches.
+"""Small whole-file reads and writes beside the tables that Spark reads and writes itself.
 
-Used for metadata only - commit records, extracted archive members written by
-executors - never for table data, which Spark reads and writes itself.
+The driver keeps commit records through the session's own Hadoop file systems
+(:func:`put_file`, :func:`get_file`, :func:`file_names`), so they lie wherever Spark can put
+the table: ``s3a://``, ``abfss://``, ``hdfs://``, or a path without a scheme on the cluster's
+default file system.  Executors have no such access from Python; they open archives and write
+their members on a mounted folder or through pyarrow.
 """
 
 from __future__ import annotations
@@ -10,6 +13,51 @@ import os
 import posixpath
 import uuid
 
+from pyspark.sql import SparkSession
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The session's file system for a path, and the path in its terms."""
+    inner = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return inner.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), inner
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark would read it by."""
+    filesystem, inner = _hadoop(spark, path)
+    return filesystem.makeQualified(inner).toString()
+
+
+def put_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a whole file, first under another name, so that nobody reads half of it."""
+    filesystem, inner = _hadoop(spark, path)
+    unfinished = _hadoop(spark, f"{path}.tmp-{uuid.uuid4().hex}")[1]
+    stream = filesystem.create(unfinished, False)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+    if not filesystem.rename(unfinished, inner):
+        raise FileExistsError(path)
+
+
+def get_file(spark: SparkSession, path: str) -> bytes:
+    filesystem, inner = _hadoop(spark, path)
+    stream = filesystem.open(inner)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+
+
+def file_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Names of the complete files in ``folder`` ending with ``suffix``; [] when it is missing."""
+    filesystem, inner = _hadoop(spark, folder)
+    if not filesystem.exists(inner):
+        return []
+    names = [status.getPath().getName() for status in filesystem.listStatus(inner)]
+    return sorted(n for n in names if n.endswith(suffix) and ".tmp-" not in n)
+
 
 def local_path(path: str) -> str | None:
     """The local file-system path of a ``file:`` or plain path, else None."""
@@ -22,15 +70,15 @@ def local_path(path: str) -> str | None:
     return None
 
 
-def _remote(path: str):
-    from pyarrow import fs as pafs
+# Hadoop's names of file systems that pyarrow calls otherwise.
+_PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-    return pafs.FileSystem.from_uri(path)
 
+def _remote(path: str):
+    from pyarrow import fs as pafs
 
-def write_bytes(path: str, data: bytes) -> None:
-    """Write a whole file; see :func:`write_chunks`."""
-    write_chunks(path, [data])
+    scheme, rest = path.split("://", 1)
+    return pafs.FileSystem.from_uri(f"{_PYARROW_SCHEMES.get(scheme, scheme)}://{rest}")
 
 
 def write_chunks(path: str, chunks) -> None:
@@ -74,29 +122,3 @@ def open_input(path: str):
         return open(local, "rb")
     filesystem, inner = _remote(path)
     return filesystem.open_input_file(inner)
-
-
-def read_bytes(path: str) -> bytes:
-    local = local_path(path)
-    if local is not None:
-        with open(local, "rb") as handle:
-            return handle.read()
-    filesystem, inner = _remote(path)
-    with filesystem.open_input_stream(inner) as handle:
-        return handle.read()
-
-
-def list_names(folder: str, suffix: str = "") -> list[str]:
-    """Names of the complete files in ``folder`` ending with ``suffix``; [] when it is missing."""
-    local = local_path(folder)
-    if local is not None:
-        if not os.path.isdir(local):
-            return []
-        names = os.listdir(local)
-    else:
-        from pyarrow import fs as pafs
-
-        filesystem, inner = _remote(folder)
-        selector = pafs.FileSelector(inner, allow_not_found=True)
-        names = [posixpath.basename(info.path) for info in filesystem.get_file_info(selector)]
-    return sorted(n for n in names if n.endswith(suffix) and ".tmp-" not in n)

@@ -1,25 +1,29 @@
-"""Load the zipped CSV exports into raw tables, one full-refresh table per file.
-
-For every manifest entry (file stem -> table name) the loader:
-
-1. finds the member among the archives, unpacked by executors into a work folder
-   under the shared checkpoint dir (a missing member raises FileNotFoundError);
-2. rejects the file when its bytes are not strictly valid UTF-8 (checked by the
-   task that unpacked it);
-3. scans it with the declared raw schema bound by header name (as a multi-line
-   file only where text may break lines), and rejects a zero-byte or
-   header-only file before the target is touched;
+"""Load the zipped CSV exports into raw tables, one full-refresh table per export.
+
+For every manifest entry (export -> table name) the loader:
+
+1. finds the export's files among all archives, unpacked by executors into a work
+   folder under the shared checkpoint dir.  An export is one file of its name or
+   several numbered ones (``orders-1.csv``, ``orders-2.csv``), in any archives;
+2. rejects it when a file is damaged or its bytes are not strictly valid UTF-8
+   (checked by the task that unpacked it), or when no file is there;
+3. scans the files with the declared raw schema, bound by header name, or with the
+   types found in the data, and rejects an export without a data row before the
+   target is touched;
 4. upper-cases the column names and replaces the table in full, in files of at
    most 50,000 rows, logging the row count.
 
 A failed table raises and keeps its previous version; the other tables still
-load.  Several tables load at once (Spark runs jobs from several driver threads
-concurrently), so small tables do not wait for the big one.
+load, also when an archive is damaged.  Several tables load at once (Spark runs
+jobs from several driver threads concurrently), so small tables do not wait for
+the big one.
 """
 
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -38,19 +42,11 @@ log = logging.getLogger(__name__)
 # File stem of each export -> raw table it loads into.
 MANIFEST: dict[str, str] = {name: name.upper() for name in RAW_SCHEMAS}
 
-# Exports whose text may hold line breaks (review titles and messages).  They
-# are parsed as multi-line files, one task per file; every other export is read
-# line by line, so Spark splits a large file across many tasks.
-MULTI_LINE_EXPORTS = frozenset({"market_reviews"})
-
-
-def is_multi_line(stem: str) -> bool:
-    return stem.lower() in MULTI_LINE_EXPORTS
-
 LOAD_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
 ])
+COLUMN_SCHEMA = "table_name string, column_name string, data_type string, row_count bigint, null_count bigint"
 STATUS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -84,13 +80,13 @@ def uppercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.upper() for c in df.columns])
 
 
-def validate_utf8(spark: SparkSession, path: str) -> None:
+def validate_utf8(spark: SparkSession, path: str | Sequence[str]) -> None:
     """Raise EncodingError unless every byte sequence of the file(s) is valid UTF-8.
 
     Lines are read as raw bytes and decoded strictly by Spark, in parallel
     across splits (a UTF-8 sequence never contains a newline byte).
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = spark.read.option("lineSep", "\n").text(path if isinstance(path, str) else list(path))
     decoded = F.decode(F.col("value").cast("binary"), "UTF-8")
     try:
         lines.agg(F.max(F.length(decoded))).collect()
@@ -100,66 +96,91 @@ def validate_utf8(spark: SparkSession, path: str) -> None:
         raise
 
 
-def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, warehouse: str,
-                   table_name: str, rows_per_file: int = ROWS_PER_FILE,
-                   utf8_checked: bool = False, multi_line: bool = True) -> int:
-    """Load one CSV export into ``table_name``; returns the row count written."""
+def load_csv_table(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None, warehouse: str,
+                   table_name: str, rows_per_file: int = ROWS_PER_FILE, utf8_checked: bool = False) -> int:
+    """Load the file(s) of one CSV export into ``table_name``; returns the row count written."""
     if not utf8_checked:
-        validate_utf8(spark, path)
-    df = read_csv_checked(spark, path, schema, multi_line=multi_line)
+        validate_utf8(spark, paths)
+    df = read_csv_checked(spark, paths, schema)
     rows = replace_table(uppercase_columns(df), warehouse, table_name, rows_per_file)
     log.info("loaded %s: %d rows", table_name, rows)
     return rows
 
 
-def locate_members(spark: SparkSession, archives: str, target: str) -> dict[str, dict]:
-    """Unpack every archive under ``archives``; map member file stem -> member info.
+def export_name(member: str) -> str:
+    """The export that a file belongs to: its name in lower case, without folder, ending and part number."""
+    name = re.sub(r"(?i)\.csv$", "", member.rsplit("/", 1)[-1]).lower()
+    return re.sub(r"[-_.](part[-_.]?)?[0-9]+$", "", name)
+
 
-    Only member names, paths, sizes and validity reach the driver.
+def unpack_exports(spark: SparkSession, archives: str, target: str) -> tuple[dict[str, list[dict]], list[str]]:
+    """Unpack every archive; the files of each export, and what is wrong with damaged archives.
+
+    Only member names, paths, sizes and errors reach the driver.
     """
     extracted = extract_archives(spark, archives, target).checkpoint(eager=True)
-    found: dict[str, dict] = {}
-    for row in extracted.collect():
-        stem = row["member"].rsplit("/", 1)[-1]
-        stem = stem[:-4] if stem.lower().endswith(".csv") else stem
-        if stem in found:
-            raise ValueError(f"member {stem} appears in more than one archive")
-        found[stem] = row.asDict()
-    return found
+    exports: dict[str, list[dict]] = {}
+    damaged = []
+    for row in extracted.orderBy("archive", "member").collect():
+        if row["member"] is None:
+            damaged.append(row["error"])
+        else:
+            exports.setdefault(export_name(row["member"]), []).append(row.asDict())
+    return exports, damaged
 
 
 def load_tables(spark: SparkSession, archives: str, warehouse: str,
-                manifest: dict[str, str] | None = None,
+                manifest: Mapping[str, str] | None = None,
                 rows_per_file: int = ROWS_PER_FILE, parallel_loads: int = 4,
-                work: str | None = None) -> list[LoadResult]:
-    """Load every manifest entry; never raises for a single table, reports it instead."""
+                work: str | None = None,
+                schemas: Mapping[str, T.StructType] | None = RAW_SCHEMAS) -> list[LoadResult]:
+    """Load every manifest entry; never raises for a single table, reports it instead.
+
+    Without ``schemas``, each table gets the column types found in its data.
+    """
     manifest = manifest or MANIFEST
     work = work or work_dir(spark, "ingest")
-    members = locate_members(spark, archives, f"{work}/members")
+    exports, damaged = unpack_exports(spark, archives, f"{work}/members")
 
-    def load(stem: str, table: str) -> LoadResult:
+    def load(name: str, table: str) -> LoadResult:
         try:
-            member = members.get(stem)
-            if member is None:
-                raise FileNotFoundError(f"no member named {stem}.csv in {archives}")
-            if not member["utf8_valid"]:
-                raise EncodingError(member["error"])
-            schema = RAW_SCHEMAS[stem.lower()] if stem.lower() in RAW_SCHEMAS else None
-            if schema is None:
-                raise KeyError(f"no declared schema for {stem}")
-            rows = load_csv_table(spark, member["path"], schema, warehouse, table,
-                                  rows_per_file, utf8_checked=True,
-                                  multi_line=is_multi_line(stem))
+            files = exports.get(name.lower())
+            if not files:
+                raise FileNotFoundError("; ".join([f"no file named {name}.csv in {archives}", *damaged]))
+            errors = [file["error"] for file in files if file["error"]]
+            if errors:
+                raise EncodingError("; ".join(errors))
+            schema = schemas[name.lower()] if schemas is not None else None
+            rows = load_csv_table(spark, [file["path"] for file in files], schema, warehouse, table,
+                                  rows_per_file, utf8_checked=True)
             return LoadResult(table, "loaded", rows)
         except Exception as exc:
             log.error("load of %s failed: %s", table, exc)
-            return LoadResult(table, "failed", None, f"{type(exc).__name__}: {exc}"[:2000])
+            return LoadResult(table, "failed", None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
-        futures = [pool.submit(load, stem, table) for stem, table in manifest.items()]
+        futures = [pool.submit(load, name, table) for name, table in manifest.items()]
         return [f.result() for f in futures]
 
 
+def ingest_undeclared_exports(spark: SparkSession, archives: str, warehouse: str, manifest: Mapping[str, str]) -> DataFrame:
+    """Load exports that no schema is declared for; describes every column of the new tables.
+
+    Types come from the data (see :func:`mercato.sources.csv.infer_schema`), so one decimal in
+    the last file of an export makes its column ``double``.  Raises IngestError if a table failed.
+    """
+    results = load_tables(spark, archives, warehouse, manifest, schemas=None)
+    if any(r.status != "loaded" for r in results):
+        raise IngestError(results)
+    described = []
+    for table in manifest.values():
+        loaded = read_table(spark, warehouse, table)
+        counts = loaded.agg(F.count(F.lit(1)), *[F.count(F.col(f"`{name}`")) for name in loaded.columns]).first()
+        described += [(table, name, kind, counts[0], counts[0] - filled)
+                      for (name, kind), filled in zip(loaded.dtypes, counts[1:])]
+    return spark.createDataFrame(described, COLUMN_SCHEMA)
+
+
 def ingest_tables(spark: SparkSession, archives: str, warehouse: str,
                   manifest: dict[str, str] | None = None,
                   rows_per_file: int = ROWS_PER_FILE, parallel_loads: int = 4) -> DataFrame:
@@ -191,8 +212,7 @@ def load_row_audit(spark: SparkSession, sources: dict[str, str], warehouse: str)
     rows = []
     for table_name, path in sources.items():
         schema = RAW_SCHEMAS[table_name.lower()]
-        records = scan_csv(spark, path, schema,
-                           multi_line=is_multi_line(table_name)).count()
+        records = scan_csv(spark, path, schema).count()
         loaded = read_table(spark, warehouse, table_name).count()
         rows.append((table_name, records, loaded, records == loaded))
     return spark.createDataFrame(

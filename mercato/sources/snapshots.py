@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.files import list_names, read_bytes, write_bytes
+from mercato.sources.files import file_names, get_file, put_file
 from mercato.sources.tables import ROWS_PER_FILE, new_version
 
 log = logging.getLogger(__name__)
@@ -53,13 +53,13 @@ class SnapshotStore:
         self._loaded = False
 
     def _commit_names(self) -> list[str]:
-        return list_names(f"{self.base}/commits", ".json")
+        return file_names(self.spark, f"{self.base}/commits", ".json")
 
     def latest(self) -> dict | None:
         """The newest commit record, or None for an empty store."""
         if not self._loaded:
             names = self._commit_names()
-            self._latest = (json.loads(read_bytes(f"{self.base}/commits/{names[-1]}"))
+            self._latest = (json.loads(get_file(self.spark, f"{self.base}/commits/{names[-1]}"))
                             if names else None)
             self._loaded = True
         return self._latest
@@ -106,8 +106,8 @@ class SnapshotStore:
         seq = 0 if latest is None else latest["seq"] + 1
         record = {"seq": seq, "batch_id": batch_id, "parts": parts, "rows": rows,
                   "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-        write_bytes(f"{self.base}/commits/{seq:012d}.{quote(batch_id, safe='')}.json",
-                    json.dumps(record).encode("utf-8"))
+        put_file(self.spark, f"{self.base}/commits/{seq:012d}.{quote(batch_id, safe='')}.json",
+                 json.dumps(record).encode("utf-8"))
         self._loaded = False
         log.info("store %s: batch %s committed as #%d", self.base, batch_id, seq)
         return rows

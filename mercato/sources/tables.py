@@ -6,15 +6,16 @@ every refresh into a new version folder and, only after Spark has committed that
 folder, appends one line to the table's commit log.  Readers take the newest
 committed version, so a failed or interrupted write is never visible and the
 previous copy stays readable.  Spark writes the data; the driver writes the
-small commit record under a temporary name and renames it into place, through
-the local file system or any file system pyarrow reaches (HDFS, object stores):
+small commit record under a temporary name and renames it into place, on the
+same file system:
 
     <root>/<name>/v-<version>/part-*.parquet    data, written by Spark
     <root>/<name>/commits/<version>.json        one small record per committed write
 
-Versions start with the write time, so the newest commit is found from the
-folder listing alone; the record holds the row count and the schema, so reading
-a table needs no footer scan to infer it.
+Commit names start with the time, or with the last commit's successor where a
+machine's clock lags behind it.  So the newest commit is found from the folder
+listing alone; the record holds the row count and the schema, so reading a
+table needs no footer scan to infer it.
 
 Older versions are kept; removing them is left to the operator's retention job.
 """
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.files import list_names, read_bytes, write_bytes
+from mercato.sources.files import file_names, full_path, get_file, put_file
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +88,10 @@ def write_version(df: DataFrame, root: str, name: str,
     rows = int(observation.get["rows"])
     record = {"version": version, "row_count": rows, "schema": df.schema.jsonValue(),
               "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-    write_bytes(f"{base}/commits/{version}.json", json.dumps(record).encode("utf-8"))
+    spark = df.sparkSession
+    last = file_names(spark, f"{base}/commits", ".json")[-1:]
+    stamp = max([int(version.split("-")[0]), *(int(name.split("-")[0]) + 1 for name in last)])
+    put_file(spark, f"{base}/commits/{stamp:015d}-{version.split('-')[1]}.json", json.dumps(record).encode("utf-8"))
     log.info("table %s replaced: %d rows (version %s)", name, rows, version)
     return TableVersion(path, df.schema, rows)
 
@@ -101,10 +105,10 @@ def replace_table(df: DataFrame, root: str, name: str,
 def current(spark: SparkSession, root: str, name: str) -> TableVersion:
     """Newest committed version of a table."""
     commits = f"{table_dir(root, name)}/commits"
-    names = [n for n in list_names(commits, ".json") if n[:1].isdigit()]
+    names = file_names(spark, commits, ".json")
     if not names:
         raise TableNotFoundError(f"table {name} has no committed version")
-    record = json.loads(read_bytes(f"{commits}/{names[-1]}"))
+    record = json.loads(get_file(spark, f"{commits}/{names[-1]}"))
     schema = T.StructType.fromJson(record["schema"])
     return TableVersion(f"{table_dir(root, name)}/v-{record['version']}", schema,
                         record["row_count"])
@@ -128,6 +132,36 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
         return False
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class NotOurTableError(ValueError):
+    """The catalog has a table of that name whose files this package doesn't keep."""
+
+
+def publish_table(spark: SparkSession, version: TableVersion, name: str, comments: dict[str, str]) -> None:
+    """Make a committed version queryable by ``name``, with a comment on each of its columns.
+
+    The name is an external table.  It moves from one version's folder to the next by one
+    change in the catalog, so readers see either all old rows or all new ones.  Only changed
+    columns or comments make it a new entry; the files stay in either case.
+    """
+    name = f"{spark.catalog.currentDatabase()}.{name}"
+    columns = [(f.name, f.dataType.simpleString(), comments[f.name]) for f in version.schema.fields]
+    place = _quoted(full_path(spark, version.path))
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise NotOurTableError(name)
+        if [(c.name, c.dataType, c.description) for c in spark.catalog.listColumns(name)] == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    listed = ", ".join(f"`{column}` {kind} COMMENT {_quoted(text)}" for column, kind, text in columns)
+    spark.sql(f"CREATE TABLE {name} ({listed}) USING parquet LOCATION {place}")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make a model queryable by name with ``spark.sql``; stores no rows."""
     df.createOrReplaceTempView(name)

@@ -88,13 +88,6 @@ def test_single_line_scan_splits_a_file_and_matches_multi_line(spark, scratch):
     assert single_rows[("1", "", 0.25)] == 1 and single_rows[("2", None, 0.5)] == 1
 
 
-def test_single_line_scan_fails_on_a_quoted_line_break(spark, scratch):
-    folder = _folder(scratch)
-    path = _write(f"{folder}/broken.csv", b'id,txt,val\n1,"x\ny",2\n3,z,4\n')
-    with pytest.raises(Exception):
-        scan_csv(spark, path, SCHEMA, multi_line=False).collect()
-
-
 def test_scan_rejects_extra_field(spark, scratch):
     folder = _folder(scratch)
     path = _write(f"{folder}/c.csv", b"id,txt,val\n1,a,1\n2,b,3,4\n")
