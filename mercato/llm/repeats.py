@@ -3,11 +3,14 @@
 A passage is repeated where ``min_words`` consecutive words also start earlier.  Every
 window of that many words contains an anchor, the short run of words in it with the
 smallest hash.  Equal windows have equal anchors, so each shard of anchors can be searched
-by itself.  Neighbouring windows with one anchor travel together, as word codes of two or four bytes.
-
-A shard is indexed by its Burrows-Wheeler transform in a wavelet matrix.  Its passages are
-streamed through the index from right to left: each step adds a word in front, and, once
-``min_words`` match, drops the last one.
+by itself.  Neighbouring windows with one anchor form a piece.
+
+First only fingerprints of the pieces are compared.  Later copies of a piece are repeated as
+they stand, and a piece whose anchor occurs in no other has nothing to share.  What is left,
+mostly the edges of repeated passages, is searched word by word: its words travel as codes of
+two or four bytes to a shard that is indexed by its Burrows-Wheeler transform in a wavelet
+matrix.  The pieces are streamed through the index from right to left: each step adds a word
+in front, and, once ``min_words`` match, drops the last one.
 """
 
 from __future__ import annotations
@@ -21,15 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.text import Words, range_prints, split_words, text_blocks, windows
+from mercato.session import work_dir
 
 MIN_WORDS = 20
 ANCHOR_WORDS = 6
 RUN_WINDOWS = 16           # windows that travel together, at most
-SHARD_BYTES = 8_000_000    # of text whose anchors share a shard, about
+SHARD_BYTES = 64_000_000   # of text whose pieces are compared together by fingerprint, about
+SHARD_WORDS = 1_500_000    # that share an index, about
 # What is known of each piece, in the order in which it is packed.
-_COLUMNS = (("doc_id", np.int64), ("start", np.int32), ("size", np.uint16), ("anchor", np.int32), ("state", np.uint8))
-_COPY, _LOOP = 1, 2        # states: a later copy without codes; a window occurs twice in the piece
-_SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+_PRINTS = (("doc_id", np.int64), ("start", np.int32), ("size", np.uint16), ("loops", np.uint8), ("anchor", np.uint64), ("key", np.uint64))
+_WORDS = (("doc_id", np.int64), ("start", np.int32), ("size", np.uint16))
+_PACKED = "shard long, pieces int, bytes int, packed binary"
+# Repeated spans have no anchor; pieces to search have one.
+_FOUND = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("anchor", pa.int64())])
 
 
 class WaveletMatrix:
@@ -167,10 +174,44 @@ def _unpacked_codes(units: np.ndarray) -> np.ndarray:
     return units[begin].astype(np.uint32) << 15 | np.where(long[begin], second, 0).astype(np.uint32)
 
 
-def _pieces(docs: DataFrame, min_words: int, shards: int) -> DataFrame:
-    """The windows of all documents in runs with one anchor, once for each batch of rows.
+def _pack(shard: np.ndarray, columns: list[np.ndarray], kinds: tuple, codes: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each shard, with the columns of its pieces and, last, their word codes."""
+    order = np.argsort(shard, kind="stable")
+    shard, columns = shard[order], [x[order].astype(kind) for x, (_, kind) in zip(columns, kinds)]
+    bounds = np.append(np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])) if len(shard) else [], len(shard)).astype(int)
+    out = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        packed = b"".join([*(x[a:b].tobytes() for x in columns), *(codes[order[a:b]] if codes is not None else ())])
+        out.append((int(shard[a]), b - a, len(packed), pa.compress(packed, "zstd", asbytes=True)))
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array([row[i] for row in out], kind) for i, kind in enumerate(types)], ["shard", "pieces", "bytes", "packed"])
+
+
+def _unpacked(rows: pa.Table, kinds: tuple) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The columns of all pieces, and what follows them as 16-bit units."""
+    columns, units = {name: [] for name, _ in kinds}, []
+    for count, size, packed in zip(*(rows[x].to_pylist() for x in ("pieces", "bytes", "packed"))):
+        data, at = pa.decompress(packed, size, "zstd", asbytes=True), 0
+        for name, kind in kinds:
+            columns[name].append(np.frombuffer(data, kind, count, at))
+            at += count * np.dtype(kind).itemsize
+        units.append(np.frombuffer(data[at:], np.uint16))
+    return {name: np.concatenate(parts) for name, parts in columns.items()}, np.concatenate(units)
+
+
+def _found(owner: np.ndarray, start: np.ndarray, size: np.ndarray, anchor: np.ndarray | None = None) -> pa.Table:
+    start = start.astype(np.int32)
+    anchors = pa.nulls(len(owner), pa.int64()) if anchor is None else pa.array(anchor.view(np.int64))
+    return pa.table([pa.array(owner), pa.array(start), pa.array(start + size.astype(np.int32)), anchors], schema=_FOUND)
 
-    Later copies within a batch are known to be repeated and travel without their codes.
+
+def _piece_prints(docs: DataFrame, min_words: int, shards: int) -> DataFrame:
+    """Fingerprints of the pieces of all documents, packed by shard for each batch of rows.
+
+    Of equal pieces in a batch only the first goes to the shard of its anchor.  The others are
+    repeated anyway and are dealt over all shards (numbered below 0), so that a passage in a
+    large part of all documents doesn't fill one task.
     """
     anchor_words = min(ANCHOR_WORDS, min_words)
 
@@ -198,86 +239,100 @@ def _pieces(docs: DataFrame, min_words: int, shards: int) -> DataFrame:
                 size = np.diff(np.append(begin, len(first))) + min_words - 1
                 begin, anchors, row = first[begin], anchors[begin], row[begin]
                 keys = range_prints(words.prints, begin, begin + size)
-                units, unit = _packed_codes(texts.data, words)
-                parts.append((keys, anchors, ids[texts.first + row], begin - words.rows[row], size, loops,
-                              np.array([units[a:b].tobytes() for a, b in zip(unit[begin], unit[begin + size])], object)))
+                parts.append((ids[texts.first + row], begin - words.rows[row], size, loops, anchors, keys))
             if not parts:
                 continue
-            keys, anchors, owner, start, size, loops, codes = (np.concatenate(x) for x in zip(*parts))
-            state = np.where(loops, _LOOP, 0)
-            state[_earlier_equal(keys, owner, start)[1]] = _COPY
-            shard = (anchors % np.uint64(shards)).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
-            columns = [x[order] for x in (owner, start, size, anchors >> np.uint64(33), state, codes)]
-            bounds = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(order))
-            out = []
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                *known, codes = (x[a:b] for x in columns)
-                packed = b"".join([*(x.astype(kind).tobytes() for x, (_, kind) in zip(known, _COLUMNS)),
-                                   *codes[known[-1] != _COPY]])
-                out.append((int(shard[order[a]]), b - a, len(packed), pa.compress(packed, "zstd", asbytes=True)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
-                ["shard", "pieces", "bytes", "packed"])
-
-    return docs.mapInArrow(run, "shard int, pieces int, bytes int, packed binary")
-
-
-def _unpacked(rows: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The columns of all pieces, and the word codes of those that aren't copies."""
-    columns, units = {name: [] for name, _ in _COLUMNS}, []
-    for count, size, packed in zip(*(rows[x].to_pylist() for x in ("pieces", "bytes", "packed"))):
-        data, at = pa.decompress(packed, size, "zstd", asbytes=True), 0
-        for name, kind in _COLUMNS:
-            columns[name].append(np.frombuffer(data, kind, count, at).astype(np.int64))
-            at += count * np.dtype(kind).itemsize
-        units.append(np.frombuffer(data[at:], np.uint16))
-    return {name: np.concatenate(parts) for name, parts in columns.items()}, _unpacked_codes(np.concatenate(units))
+            columns = [np.concatenate(x) for x in zip(*parts)]
+            owner, start, _, _, anchors, keys = columns
+            shard = (anchors % np.uint64(shards)).astype(np.int64)
+            later = _earlier_equal(keys, owner, start)[1]
+            shard[later] = -1 - owner[later] % shards
+            yield _pack(shard, columns, _PRINTS)
+
+    return docs.mapInArrow(run, _PACKED)
+
+
+def _compare_prints(rows: pa.Table) -> pa.Table:
+    """Spans of pieces that start earlier, and the pieces of the shard that may share a part with another."""
+    pieces, _ = _unpacked(rows, _PRINTS)
+    owner, start, size, loops, anchor, key = pieces.values()
+    if rows["shard"][0].as_py() < 0:
+        return _found(owner, start, size)
+    first, later = _earlier_equal(key, owner, start)
+    # Only anchors of several different pieces, and loops, can hide more.
+    _, place, often = np.unique(anchor[first], return_inverse=True, return_counts=True)
+    first = first[(often[place] > 1) | (loops[first] > 0)]
+    return pa.concat_tables([_found(owner[later], start[later], size[later]),
+                             _found(owner[first], start[first], size[first], anchor[first])])
+
+
+def _piece_words(rows: DataFrame, shards: int) -> DataFrame:
+    """Word codes of the pieces (``wanted``) of each document, packed by shard for each batch of rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch["wanted"].is_valid())
+            ids, parts = batch["doc_id"].to_numpy(), []
+            for texts in text_blocks(batch["text"], 1 << 20):
+                words = split_words(texts)
+                wanted = batch["wanted"].slice(texts.first, len(texts))
+                row = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy())
+                start, end, anchor = (x.to_numpy() for x in wanted.flatten().flatten())
+                units, unit = _packed_codes(texts.data, words)
+                begin, size = words.rows[row] + start, end - start
+                codes = np.empty(len(row), object)
+                codes[:] = [units[a:b].tobytes() for a, b in zip(unit[begin], unit[begin + size])]
+                parts.append((ids[texts.first + row], start, size, anchor, codes))
+            if parts:
+                owner, start, size, anchor, codes = (np.concatenate(x) for x in zip(*parts))
+                yield _pack(anchor.view(np.uint64) % np.uint64(shards), [owner, start, size], _WORDS, codes)
+
+    return rows.mapInArrow(run, _PACKED)
 
 
 def _search_shard(rows: pa.Table, min_words: int) -> pa.Table:
-    """Spans of words that start earlier in another piece of the shard."""
-    pieces, codes = _unpacked(rows)
-    copies = pieces["state"] == _COPY
-    spans = [tuple(pieces[x][copies] for x in ("doc_id", "start", "size"))]
-    owner, start, size, anchor, state = (pieces[x][~copies] for x, _ in _COLUMNS)
-    if len(owner):
-        ends = np.cumsum(size)
-        first, later = _earlier_equal(range_prints(codes.astype(np.uint64), ends - size, ends), owner, start)
-        spans.append((owner[later], start[later], size[later]))
-        # Only anchors of several different pieces and loops can hide more; in the order of the corpus.
-        _, place, often = np.unique(anchor[first], return_inverse=True, return_counts=True)
-        first = first[(often[place] > 1) | (state[first] == _LOOP)]
-        first = first[np.lexsort((start[first], owner[first]))]
-        if len(first):
-            lengths = size[first]
-            begin = np.cumsum(lengths + 1) - lengths - 1
-            where = np.repeat((ends - size)[first] - begin, lengths) + (
-                np.arange(lengths.sum()) + np.repeat(np.arange(len(first)), lengths))
-            text = np.zeros(int((lengths + 1).sum()), np.int64)
-            text[np.arange(lengths.sum()) + np.repeat(np.arange(len(first)), lengths)] = (
-                np.unique(codes[where], return_inverse=True)[1] + 1)
-            places, firsts = PassageIndex(text, min_words).first_places(text, begin, begin + lengths)
-            places = np.sort(places[firsts < places])
-            piece = np.searchsorted(begin, places, "right") - 1
-            new = np.concatenate([[True], (np.diff(places) != 1) | (np.diff(piece) != 0)]) if len(places) else []
-            runs = np.flatnonzero(new)
-            width = np.diff(np.append(runs, len(places))) + min_words - 1
-            spans.append((owner[first][piece[runs]], start[first][piece[runs]] + places[runs] - begin[piece[runs]], width))
-    owner, start, size = (np.concatenate(x).astype(np.int64) for x in zip(*spans))
-    return pa.table([pa.array(owner), pa.array(start.astype(np.int32)), pa.array((start + size).astype(np.int32))], schema=_SPANS)
+    """Spans of words that start earlier in another piece of the shard, or in the same."""
+    pieces, units = _unpacked(rows, _WORDS)
+    owner, start, size = (x.astype(np.int64) for x in pieces.values())
+    order = np.lexsort((start, owner))  # of the corpus
+    ends, codes = np.cumsum(size), _unpacked_codes(units)
+    lengths = size[order]
+    begin = np.cumsum(lengths + 1) - lengths - 1
+    piece = np.repeat(np.arange(len(order)), lengths)
+    within = np.arange(lengths.sum()) - (np.cumsum(lengths) - lengths)[piece]
+    text = np.zeros(int((lengths + 1).sum()), np.int64)
+    text[begin[piece] + within] = np.unique(codes[(ends - size)[order][piece] + within], return_inverse=True)[1] + 1
+    places, firsts = PassageIndex(text, min_words).first_places(text, begin, begin + lengths)
+    places = np.sort(places[firsts < places])
+    piece = np.searchsorted(begin, places, "right") - 1
+    new = np.concatenate([[True], (np.diff(places) != 1) | (np.diff(piece) != 0)]) if len(places) else []
+    runs = np.flatnonzero(new)
+    width = np.diff(np.append(runs, len(places))) + min_words - 1
+    piece, places = piece[runs], places[runs]
+    return _found(owner[order][piece], start[order][piece] + places - begin[piece], width)
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (in words) of passages that occur earlier; they may overlap.
 
     Earlier is a smaller ``doc_id``, or an earlier start in the same document.  Rows without
-    an id or a text take no part; rows that repeat an id are one document.
+    an id or a text take no part; rows that repeat an id are one document if their texts are equal.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    shards = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES))
-    return _pieces(docs, min_words, shards).groupBy("shard").applyInArrow(
-        lambda pieces: _search_shard(pieces, min_words), "doc_id long, start int, end int")
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    own = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    shards = max(1, math.ceil((own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES))
+    kinds = "doc_id long, start int, end int, anchor long"
+    folder = work_dir(spark, "repeats")
+    _piece_prints(own, min_words, shards).groupBy("shard").applyInArrow(_compare_prints, kinds).write.parquet(folder)
+    found = spark.read.schema(kinds).parquet(folder)
+
+    wanted = found.where("anchor IS NOT NULL")
+    shards = max(1, math.ceil((wanted.agg(F.sum(F.expr("end - start"))).first()[0] or 0) / SHARD_WORDS))
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "anchor")).alias("wanted"))
+    # Joined like the texts in remove_repeats, so that one shuffle of them serves both.
+    edges = _piece_words(docs.join(wanted, "doc_id", "left"), shards).groupBy("shard").applyInArrow(
+        lambda pieces: _search_shard(pieces, min_words), kinds)
+    return found.where("anchor IS NULL").unionByName(edges).drop("anchor")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
