@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm import (boilerplate, byte_pairs, centroids, credentials, language, mixing, near_copies, nearest, quality,
                          repeats, rules, whitening)
+from mercato.llm.tables import stored
 from mercato.session import ensure_checkpoint_dir, ship_package
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -83,7 +84,7 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages").select(
         "page_id", F.lower(F.regexp_extract("url", r"^[^/]*//([^/:?#]*)", 1)).alias("site"),
         boilerplate.html_lines(F.col("html")).alias("text"))
-    return boilerplate.remove_boilerplate(pages)
+    return boilerplate.remove_boilerplate(stored(pages))  # the text is read twice
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

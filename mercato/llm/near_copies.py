@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.tables import stored
 from mercato.llm.text import Texts, row_prints, split_words, text_blocks, windows
-from mercato.session import work_dir
 
 BANDS, BAND_ROWS = 32, 5      # a link at 0.8 shares no band with a chance of 3 in a million
 HASHES = BANDS * BAND_ROWS
@@ -37,17 +37,6 @@ _LOWER[65:91] += 32
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 3, 2**64) | 1 for k in range(HASHES)], np.uint64)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """The rows, written to the shared folder and read again.
-
-    This cuts their lineage, and Spark knows their size: it broadcasts small tables, so that
-    large ones needn't be shuffled to meet them.
-    """
-    folder = work_dir(rows.sparkSession, "near-copies")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     """The distinct shingles of each text, sorted; a text with fewer words is one shingle."""
     words = split_words(Texts(texts.first, _LOWER[texts.data], texts.offsets))
@@ -234,13 +223,21 @@ def links_between_groups(members: DataFrame, sketches: DataFrame, docs: DataFram
 def components(edges: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the smallest id that ``edges`` (``a``, ``b``) connect it with.
 
-    Every round moves each end of an edge to its smallest neighbour, until no edge is left.
+    Every round points each end of an edge to its smallest neighbour and follows the pointers to
+    their ends, twice as far in each step.  That leaves at most half of the ends, and mostly far
+    fewer, so a chain takes as many steps as its length has binary digits.
     """
     edges = stored(edges.where("a <> b").distinct())
     labels = edges.selectExpr("explode(array(a, b)) doc_id").distinct().selectExpr("doc_id", "doc_id component")
     while not edges.isEmpty():
         both = edges.selectExpr("inline(array(struct(a x, b y), struct(b x, a y)))")
         moves = stored(both.groupBy("x").agg(F.least("x", F.min("y")).alias("y")))
+        moving = True
+        while moving:
+            # What y points to; the end of a chain points to itself.
+            moves = stored(moves.join(moves.toDF("y", "z"), "y").selectExpr("x", "z y", "z <> y moved"))
+            moving = not moves.where("moved").isEmpty()
+            moves = moves.drop("moved")
         labels = stored(labels.join(moves.toDF("component", "to"), "component", "left").selectExpr(
             "doc_id", "coalesce(to, component) component"))
         edges = stored(edges.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b")

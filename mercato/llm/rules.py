@@ -1,13 +1,15 @@
 """Quality rules: simple counts, and how far a text's make-up is from its language's.
 
-For each document the shares of character classes and of common words form two
-histograms.  Their Jensen-Shannon distance to the mean histograms of each language tells
-prose from tables, shouting, markup and lists.  A text passes if it is near to any of
-the languages.  Short texts are judged by the counts alone.
+For each document the shares of character classes form one histogram, and those of common
+words another, with a bin for each word.  Their Jensen-Shannon distance to the mean histograms
+of each language tells prose from tables, shouting, markup and lists.  A text passes if it is
+near to any of the languages.  Short texts are judged by the counts alone, and texts in a
+language without a word list by the counts and the character classes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -18,6 +20,7 @@ from mercato.llm.text import WORD
 
 MIN_WORDS = 50
 MAX_DISTANCE = 0.25
+MAX_WORD_DISTANCE = 0.2
 # Frequent words of each language, in lower case.
 COMMON_WORDS = {
     "de": ("der", "die", "das", "und", "ist", "in", "zu", "den", "von", "mit", "ein", "eine", "nicht", "auf", "für", "des", "im", "dem"),
@@ -26,6 +29,8 @@ COMMON_WORDS = {
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par", "pas", "avec"),
 }
 # Capitals, digits, signs of markup and other punctuation; what is left are small letters.
+# Letters beyond Latin ones, from Greek on.
+_OTHER_SCRIPT = r"[\u0370-\u1DFF\u2E80-\uA7FF\uAC00-\uD7FF]"
 _CLASSES = (r"\p{Lu}", r"\p{N}", r"[#*$%&|<>=_{}\\^~+@]", r"[!?.,;:'\"()\[\]/-]")
 
 
@@ -45,10 +50,6 @@ def _packed_windows(prints: Column, bits: Column, size: int = 3) -> Column:
     return F.sort_array(F.transform(places, packed))
 
 
-def _count_in(column: str, words: Sequence[str]) -> Column:
-    return F.size(F.filter(column, lambda word: word.isin(*words)))
-
-
 def _histogram(counts: Sequence[Column], total: Column) -> list[Column]:
     """Shares of the counts, and last of what they leave."""
     shares = [F.coalesce(F.try_divide(count, total), F.lit(0.0)) for count in counts]
@@ -64,6 +65,29 @@ def _js_distance(shares: Sequence[Column], reference: Sequence[float]) -> Column
     return F.sqrt(F.greatest(reduce(lambda a, b: a + b, terms) / 2, F.lit(0.0)))
 
 
+def _word_distance(words: Column, total: Column, reference: Mapping[str, float]) -> Column:
+    """The same distance for ``words`` (array of ``word`` and ``n``), with a bin for each word and one for all others.
+
+    A text of few words is away from its language by chance alone.  What chance adds to the
+    divergence on average, about an eighth of the bins for each word of the text, is taken off.
+    A word that the text lacks adds half its share in the reference.  So only the text's own
+    words are compared, and the rest is what the shares leave of 1.
+    """
+    shares = F.create_map(*[F.lit(x) for pair in reference.items() for x in pair])
+
+    def gain(p: Column, q: Column) -> Column:
+        """What a bin adds beyond half of ``q``, doubled."""
+        with_q = F.when(q > 0, q * F.log2(2 * q / (p + q))).otherwise(0.0)
+        return F.when(p > 0, p * F.log2(2 * p / (p + q)) + with_q - q).otherwise(0.0)
+
+    own = F.filter(words, lambda x: F.map_contains_key(shares, x["word"]))
+    known = F.aggregate(own, F.lit(0).cast("long"), lambda n, x: n + x["n"]) / total
+    found = F.aggregate(own, F.lit(0.0), lambda sum, x: sum + gain(x["n"] / total, F.element_at(shares, x["word"])))
+    rest = gain(1 - known, F.lit(max(0.0, 1 - sum(reference.values()))))
+    chance = len(reference) / (8 * math.log(2) * total)
+    return F.sqrt(F.greatest((1 + found + rest) / 2 - chance, F.lit(0.0)))
+
+
 def measure(docs: DataFrame, common_words: Mapping[str, Sequence[str]] = COMMON_WORDS) -> DataFrame:
     """Counts of every document that the rules and the histograms are made of; NULL is an empty text."""
     text = F.coalesce("text", F.lit(""))
@@ -84,43 +108,53 @@ def measure(docs: DataFrame, common_words: Mapping[str, Sequence[str]] = COMMON_
     covered = F.aggregate(places, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
                           lambda done, p: F.struct((done["n"] + p + 3 - F.greatest(p, done["end"])).alias("n"),
                                                    (p + 3).alias("end")), lambda done: done["n"])
-    common = {f"common_{name}": _count_in("words", words)
-              for name, words in common_words.items()}
+    listed = sorted({word for words in common_words.values() for word in words})
+    common = F.filter("words", lambda word: word.isin(*listed))
+    counts = F.transform(F.array_distinct("common"), lambda word: F.struct(
+        word.alias("word"), (F.size("common") - F.size(F.array_remove("common", word))).cast("long").alias("n")))
     classes = {f"class_{i}": F.regexp_count("text", F.lit(pattern)) for i, pattern in enumerate(_CLASSES)}
     visible = reduce(lambda rest, gap: F.replace(rest, F.lit(gap), F.lit("")), " \t\n\x0b\x0c\r", F.col("text"))
-    return found.select(
+    return found.withColumn("common", common).select(
         "doc_id", "lang", F.size("words").cast("long").alias("n_words"),
         F.length(visible).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        covered.alias("n_repeat_words"), *[x.alias(name) for name, x in (common | classes).items()])
+        covered.alias("n_repeat_words"), counts.alias("common"),
+        F.regexp_count("text", F.lit(_OTHER_SCRIPT)).alias("other_script"), *[x.alias(name) for name, x in classes.items()])
 
 
-def judge(docs: DataFrame, common_words: Mapping[str, Sequence[str]] = COMMON_WORDS,
-          min_words: int = MIN_WORDS, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """The counts of every document with ``base_failed``, ``distance`` and ``kept``.
+def judge(docs: DataFrame, common_words: Mapping[str, Sequence[str]] = COMMON_WORDS, min_words: int = MIN_WORDS,
+          max_distance: float = MAX_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
+    """The counts of every document with ``base_failed``, ``distance``, ``word_distance`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in repeated
-    windows of three.  ``distance`` is the smallest one to a language's reference, which is
-    the sum over all documents of that ``lang``; it is NULL for failed texts, and if no
-    document has a known language every other text is kept.
+    windows of three.  The distances are the smallest ones to a language's reference, which is
+    the sum over all documents of that ``lang``; they are NULL for failed texts.  There is no
+    ``word_distance`` where ``lang`` is NULL or has no word list, nor for texts of mostly other than
+    Latin letters.  If no document has a known language, every text that isn't failed is kept.
     """
     measured = measure(docs, common_words).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).checkpoint()
-    classes = [F.col(f"class_{i}") for i in range(len(_CLASSES))]
-    sums = {x: F.sum(x) for x in (*(f"class_{i}" for i in range(len(_CLASSES))), *(f"common_{x}" for x in common_words),
-                                  "word_chars", "n_words")}
-    known = measured.where(~F.col("base_failed") & F.col("lang").isin(*common_words)).groupBy("lang").agg(
-        *[x.alias(name) for name, x in sums.items()])
-    distances = []
-    for row in known.orderBy("lang").collect():  # at most one for each key of common_words
-        letters = [row[f"class_{i}"] / max(row["word_chars"], 1) for i in range(len(_CLASSES))]
-        words = row[f"common_{row['lang']}"] / max(row["n_words"], 1)
-        distances.append(F.greatest(
-            _js_distance(_histogram(classes, F.col("word_chars")), [*letters, 1 - sum(letters)]),
-            _js_distance(_histogram([F.col(f"common_{row['lang']}")], F.col("n_words")), [words, 1 - words])))
-    nearest = F.lit(0.0) if not distances else distances[0] if len(distances) == 1 else F.least(*distances)
+    names = [f"class_{i}" for i in range(len(_CLASSES))]
+    known = measured.where(~F.col("base_failed") & F.col("lang").isin(*common_words))
+    # At most one row for each key of common_words, and for each of its words.
+    letters = known.groupBy("lang").agg(*[F.sum(x).alias(x) for x in (*names, "word_chars", "n_words")]).orderBy("lang").collect()
+    used = known.select("lang", F.inline("common")).groupBy("lang", "word").agg(F.sum("n").alias("n")).collect()
+
+    distances, word_distances = [], []
+    for row in letters:
+        shares = [row[x] / max(row["word_chars"], 1) for x in names]
+        distances.append(_js_distance(_histogram([F.col(x) for x in names], F.col("word_chars")), [*shares, 1 - sum(shares)]))
+        words = {x["word"]: x["n"] / row["n_words"] for x in used if x["lang"] == row["lang"] and x["word"] in common_words[row["lang"]]}
+        word_distances.append(_word_distance(F.col("common"), F.col("n_words"), words) if words else F.lit(0.0))
+
+    def nearest(found: list[Column]) -> Column:
+        return F.array_min(F.array(*found)) if found else F.lit(0.0)
+
+    by_words = F.coalesce(F.col("lang").isin(*common_words), F.lit(False)) & (2 * F.col("other_script") < F.col("word_chars"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.when(~F.col("base_failed"), nearest).alias("distance")).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))
+        F.when(~F.col("base_failed"), nearest(distances)).alias("distance"),
+        F.when(~F.col("base_failed") & by_words, nearest(word_distances)).alias("word_distance")).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("distance") <= max_distance)
+        & F.coalesce(F.col("word_distance") <= max_word_distance, F.lit(True)))

@@ -44,8 +44,8 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
-def text_blocks(column: pa.Array, block_bytes: int = 1 << 19) -> Iterator[Texts]:
-    """The column in runs of rows of about ``block_bytes``; a longer text is a block alone.
+def text_blocks(column: pa.Array, block_bytes: int = 1 << 19, block_rows: int = 1000) -> Iterator[Texts]:
+    """The column in runs of about ``block_bytes`` and at most ``block_rows``; a longer text is a block alone.
 
     NULL is read as the empty text.
     """
@@ -55,7 +55,7 @@ def text_blocks(column: pa.Array, block_bytes: int = 1 << 19) -> Iterator[Texts]
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + block_rows, len(column))
         yield Texts(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
