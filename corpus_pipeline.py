@@ -33,6 +33,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines that more than a hundredth of a source's documents share out of the texts."""
+    prepare(spark)
     cut = boilerplate.remove_boilerplate(
         docs.selectExpr("struct(doc_id, lang) page_id", "source site", "text"), LINE_SHARE, LINE_DOCUMENTS)
     return _with_size(cut.selectExpr("page_id.doc_id", "text", "page_id.lang", "site source"))
