@@ -8,13 +8,14 @@ highest cosine, and is rejected when even that one is too far away.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.llm.grams import BUCKETS, gram_counts, sampled_vectors, unit_rows
 from mercato.llm.text import Texts, text_blocks
@@ -77,8 +78,9 @@ def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, centroi
     return LanguageModel(languages, np.concatenate(centers).astype(np.float32), weights)
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``accepted`` of every document.
+def identify(docs: DataFrame, model: LanguageModel, min_similarity: float = MIN_SIMILARITY,
+             keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``accepted`` of every document.
 
     ``accepted`` is false where the nearest centroid is further than ``min_similarity``.  A
     text that is NULL or has no letter is ``und`` with score 0 and isn't accepted, and so is
@@ -90,8 +92,8 @@ def identify(docs: DataFrame, model: LanguageModel, min_similarity: float = MIN_
         languages, centroids, weights = shared.value
         names = np.array([*languages, UNDETERMINED], object)
         for batch in batches:
-            spoken = batch["spoken"].to_numpy(zero_copy_only=False)
-            for texts in text_blocks(batch["text"]):
+            spoken = batch["_spoken"].to_numpy(zero_copy_only=False)
+            for texts in text_blocks(batch["_text"]):
                 rows = slice(texts.first, texts.first + len(texts))
                 best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
                 if languages:
@@ -99,11 +101,11 @@ def identify(docs: DataFrame, model: LanguageModel, min_similarity: float = MIN_
                     best = np.where(spoken[rows], cosines.argmax(1), best)
                     score = np.where(spoken[rows], np.clip(cosines.max(1), 0, 1), 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(names[best], pa.string()),
+                    [*(batch[name].slice(texts.first, len(texts)) for name in keep), pa.array(names[best], pa.string()),
                      pa.array(score, pa.float64()), pa.array((score >= min_similarity) & (best < len(languages)))],
-                    ["doc_id", "lang_pred", "score", "accepted"])
+                    [*keep, "lang_pred", "score", "accepted"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    spoken = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("spoken")
-    return docs.select("doc_id", "text", spoken).mapInArrow(
-        run, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+    schema = T.StructType([docs.schema[name] for name in keep]).add("lang_pred", "string").add("score", "double").add(
+        "accepted", "boolean")
+    spoken = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_spoken")
+    return docs.select(*keep, F.col("text").alias("_text"), spoken).mapInArrow(run, schema)

@@ -80,7 +80,8 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED
 def score(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: better) of every document.
 
-    NULL counts as the empty text.  A text without any similar neighbour, such as an
+    Neighbours vote with the fourth power of their similarity, so that a few near ones outweigh
+    many distant ones.  NULL counts as the empty text.  A text without any similar neighbour, such as an
     empty one, gets the share of good labels.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
