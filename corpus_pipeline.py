@@ -25,14 +25,20 @@ def _with_size(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the predicted language; texts that are near to none, or have no letters, go."""
+    """Sets ``lang`` to the predicted language; texts that are near to none, are NULL or have no letters, go.
+
+    Repeated rows, and rows without an id or a source, are judged like others.
+    """
     prepare(spark)
-    found = language.identify(docs, language.learn(docs)).where("accepted")
-    return docs.drop("lang").join(found.selectExpr("doc_id", "lang_pred lang").dropDuplicates(["doc_id"]), "doc_id").select(*COLUMNS)
+    found = language.identify(docs, language.learn(docs), keep=("doc_id", "text", "source", "n_chars")).where("accepted")
+    return found.withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts lines that more than a hundredth of a source's documents share out of the texts."""
+    """Cuts lines that more than a hundredth of a source's documents share out of the texts.
+
+    Every row stays; rows without a source are one source, and a NULL text stays NULL.
+    """
     prepare(spark)
     cut = boilerplate.remove_boilerplate(
         docs.selectExpr("struct(doc_id, lang) page_id", "source site", "text"), LINE_SHARE, LINE_DOCUMENTS)
@@ -40,21 +46,29 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
+    """Keeps the document with the smallest id of each group of near copies.
+
+    NULL and empty texts are copies of nothing and stay.  Rows that repeat an id become one, and
+    rows without an id go.
+    """
     prepare(spark)
     kept = near_copies.group_near_copies(docs).where("kept").select("doc_id").distinct()
     return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each source to its target: documents that are taken twice appear twice."""
+    """Takes each source to its target: documents that are taken twice appear twice.
+
+    Expects each id once, as near-duplicate removal leaves them.  NULL and empty texts have no
+    words to take and go.
+    """
     prepare(spark)
     taken = mixing.mix(docs).where("taken > 0").selectExpr("doc_id", "int(taken / size) times")
     return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id`` and ``token_ids`` of every document, in the vocabulary's byte-level tokens."""
+    """``doc_id`` and ``token_ids`` of every row, in the vocabulary's byte-level tokens; NULL has none."""
     prepare(spark)
     return byte_pairs.encode(docs, vocabulary_lines())
 
