@@ -63,18 +63,19 @@ def orphan_counts(relation: str, child: DataFrame, child_key: str,
                   parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows with a non-NULL key, those whose key has no parent, and their distinct keys.
 
-    The parent side is reduced to its distinct keys first; the left join then
-    never multiplies child rows.
+    Child rows are counted per key and parents reduced to their distinct keys first, so the
+    join moves one row for each key and no key is hot.
     """
-    keys = child.select(F.col(child_key).alias("k")).where(F.col("k").isNotNull())
+    keys = child.select(F.col(child_key).alias("k")).where(F.col("k").isNotNull()).groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"))
     parents = (parent.select(F.col(parent_key).alias("k")).where(F.col("k").isNotNull())
                .distinct().withColumn("found", F.lit(True)))
     joined = keys.join(parents, on="k", how="left")
     missing = F.col("found").isNull()
     return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(missing).alias("unmatched_rows"),
-        F.countDistinct(F.when(missing, F.col("k"))).alias("unmatched_keys"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("unmatched_rows"),
+        F.count_if(missing).alias("unmatched_keys"),
     ).select(F.lit(relation).alias("relation"), "child_rows", "unmatched_rows", "unmatched_keys")
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import local_date, to_local_timestamp
 from mercato.operators.incremental import latest_per_key, order_version
+from mercato.operators.reports import COUNTRY_LAT, COUNTRY_LNG
 
 TRAINING_PARTITIONS = 32
 SEED = 42
@@ -200,14 +201,15 @@ def late_delivery_forecast(orders_raw: DataFrame, items_raw: DataFrame, products
 
 
 def zip_points(geolocation_raw: DataFrame) -> DataFrame:
-    """One robust point per zip prefix: the median of its distinct coordinates.
+    """One robust point per zip prefix: the median of its distinct coordinates in the country.
 
-    Medians ignore the few coordinates far outside the country; repeated rows
-    are removed first so a repeated outlier carries no extra weight.
+    Repeated rows are removed first so a repeated outlier carries no extra weight.  A prefix
+    whose coordinates all lie outside the country has no point.
     """
     distinct = geolocation_raw.select(
         F.col("geolocation_zip_code_prefix").alias("zip_prefix"),
-        F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng")).distinct()
+        F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng")).where(
+        F.col("lat").between(*COUNTRY_LAT) & F.col("lng").between(*COUNTRY_LNG)).distinct()
     return distinct.groupBy("zip_prefix").agg(
         F.percentile_approx("lat", 0.5, 10_000).alias("lat"),
         F.percentile_approx("lng", 0.5, 10_000).alias("lng"),

@@ -28,7 +28,8 @@ def test_review_model_is_deterministic(spark, data_dir):
 def test_zip_clusters_cover_every_prefix_once(spark, data_dir):
     root = f"{data_dir}/odd"
     areas = jobs.zip_area_clusters(spark, root)
-    prefixes = spark.read.parquet(f"{root}/market_geolocation.parquet").select(
+    inside = "geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -34"
+    prefixes = spark.read.parquet(f"{root}/market_geolocation.parquet").where(inside).select(
         "geolocation_zip_code_prefix").distinct().count()
     assert areas.count() == prefixes
     assert areas.select("zip_prefix").distinct().count() == prefixes
