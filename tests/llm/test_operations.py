@@ -186,6 +186,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found.query_id.nunique() == 10
 
 
+def test_trees_of_small_pages_match_brute_force(monkeypatch):
+    monkeypatch.setattr(nearest, "PAGE", 8)
+    rng = np.random.default_rng(2)
+    rows = (rng.integers(-50, 50, (20, 6))[rng.integers(0, 20, 3000)] * 9 + rng.integers(-5, 5, (3000, 6))).astype(float)
+    rows[500:1500] = rows[500]
+    ids = rng.permutation(3000)
+    tree = nearest.Tree(ids, rows)
+    for i in range(0, 3000, 37):
+        scores = rows @ rows[i]
+        order = [j for j in np.lexsort((ids, -scores)) if j != i][:5]
+        assert tree.best(ids[i], rows[i], 5) == [(scores[j], -ids[j]) for j in order]
+
+
 def test_vectors_with_odd_numbers_are_no_neighbours(spark, scratch):
     good = [(i, [float(i), 1.0]) for i in range(8)]
     odd = [(50, [float("nan"), 1.0]), (51, [float("inf"), 1.0]), (52, [float("-inf"), 1.0]), (53, [None, 1.0]), (100, [float("inf"), 1.0])]
