@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import (audits, baskets, complaints, demand, marts, payments, places, predictive, reports,
-                               sales_gap)
+from mercato.operators import (audits, baskets, complaints, demand, marts, payments, places, predictive, promises,
+                               reports, sales_gap)
 from mercato.operators.quality import quality_report as evaluate_checks
 from mercato.plans import models as model_plans
 from mercato.session import warehouse_root
@@ -331,3 +331,10 @@ def reconcile_order_payments(spark: SparkSession, root: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Item lines by category for January to June 2019, learned from earlier purchases."""
     return demand.category_demand_forecast(_models(spark, root).items_with_products, dt.date(2019, 1, 1))
+
+
+def delivery_promise(spark: SparkSession, root: str) -> DataFrame:
+    """The date to promise for each order bought since 2019, learned from earlier deliveries."""
+    m = _models(spark, root)
+    return promises.delivery_promise(m.stg_orders, m.stg_order_items, m.stg_customers,
+                                     read_raw(spark, root, "market_sellers"), dt.date(2019, 1, 1))

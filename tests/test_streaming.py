@@ -15,6 +15,8 @@ from mercato.sources.csv import write_csv
 from mercato.sources.raw import RAW_SCHEMAS, read_raw
 from mercato.streaming import files as file_streams
 from mercato.streaming import marts as mart_streams
+from mercato.streaming import shipments
+from tests.sql_compare import compare
 
 
 def _rows(df):
@@ -108,3 +110,34 @@ def test_hourly_counts_keep_late_rows(spark, scratch):
     got = {(r["window_start"].day, r["window_start"].hour): r["active_orders"]
            for r in result.collect()}
     assert got == {(1, 10): 2, (2, 10): 1}
+
+
+def test_overdue_shipments_in_any_order_of_arrival(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    orders = _split(read_raw(spark, root, "market_orders"), f"{scratch}/o", 4, "parquet")
+    items = _split(read_raw(spark, root, "market_order_items"), f"{scratch}/i", 4, "parquet")
+    inboxes = [local_path(f"{scratch}/{name}") for name in ("orders", "items")]
+
+    def run():
+        return shipments.stream_overdue_shipments(spark, *inboxes, f"{scratch}/cp", f"{scratch}/store", files_per_trigger=1,
+                                                  compact_after=2)
+
+    _drop(orders[:1], inboxes[0])
+    _drop(items, inboxes[1])  # all lines come before most of their orders
+    assert run().count() > 0
+    _drop(orders[1:], inboxes[0])
+    assert compare(run(), root, shipments.OVERDUE_SHIPMENTS_SQL) is None
+    assert compare(run(), root, shipments.OVERDUE_SHIPMENTS_SQL) is None  # nothing new
+
+
+def test_a_handover_that_arrives_later_corrects_the_result(spark):
+    def orders(*rows):
+        return spark.createDataFrame(rows, shipments.ORDERS)
+
+    lines = spark.createDataFrame([("a", 1, "s", "2019-01-05"), ("a", 1, "s", "2019-01-05"), ("a", 2, "s", "2019-01-09"),
+                                   ("b", 1, "s", "2019-01-01"), ("x", 1, "s", "2019-01-01")], shipments.LINES)
+    known = [("a", True, "2019-01-01", None), ("b", False, "2019-01-08", None), (None, False, "2019-01-08", None)]
+    for more, expected in (([], [None]), ([("a", False, None, "2019-01-06")], ["2019-01-06"]),
+                           ([("a", False, None, "2019-01-06"), ("a", True, None, "2019-01-05")], [])):
+        found = shipments.overdue_lines(orders(*known, *more), lines).collect()
+        assert [(r["order_id"], r["order_item_id"], r["handed_over_at"]) for r in found] == [("a", 1, late) for late in expected]
