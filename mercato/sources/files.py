@@ -59,6 +59,19 @@ def file_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(n for n in names if n.endswith(suffix) and ".tmp-" not in n)
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder``."""
+    filesystem, inner = _hadoop(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(inner) if status.isDirectory())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its files; only for folders that the caller has made itself."""
+    filesystem, inner = _hadoop(spark, path)
+    if not filesystem.delete(inner, True) and filesystem.exists(inner):
+        raise OSError(f"{path} could not be removed")
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path of a ``file:`` or plain path, else None."""
     if path.startswith("file://"):

@@ -13,6 +13,8 @@ For every manifest entry (export -> table name) the loader:
 4. upper-cases the column names and replaces the table in full, in files of at
    most 50,000 rows, logging the row count.
 
+Rows of persons who were erased (:mod:`mercato.sources.erasure`) are left out.
+
 A failed table raises and keeps its previous version; the other tables still
 load, also when an archive is damaged.  Several tables load at once (Spark runs
 jobs from several driver threads concurrently), so small tables do not wait for
@@ -23,9 +25,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +37,9 @@ from pyspark.sql import types as T
 from mercato.session import work_dir
 from mercato.sources.archives import extract_archives
 from mercato.sources.csv import read_csv_checked, scan_csv
+from mercato.sources.erasure import ERASED, ERASED_BY, extend_list, without_erased
 from mercato.sources.raw import RAW_SCHEMAS
-from mercato.sources.tables import ROWS_PER_FILE, read_table, replace_table
+from mercato.sources.tables import ROWS_PER_FILE, read_table, replace_table, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -97,12 +101,16 @@ def validate_utf8(spark: SparkSession, path: str | Sequence[str]) -> None:
 
 
 def load_csv_table(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None, warehouse: str,
-                   table_name: str, rows_per_file: int = ROWS_PER_FILE, utf8_checked: bool = False) -> int:
-    """Load the file(s) of one CSV export into ``table_name``; returns the row count written."""
+                   table_name: str, rows_per_file: int = ROWS_PER_FILE, utf8_checked: bool = False,
+                   select: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    """Load the file(s) of one CSV export into ``table_name``; returns the row count written.
+
+    ``select`` may leave rows out.
+    """
     if not utf8_checked:
         validate_utf8(spark, paths)
     df = read_csv_checked(spark, paths, schema)
-    rows = replace_table(uppercase_columns(df), warehouse, table_name, rows_per_file)
+    rows = replace_table(uppercase_columns(select(df) if select else df), warehouse, table_name, rows_per_file)
     log.info("loaded %s: %d rows", table_name, rows)
     return rows
 
@@ -141,24 +149,39 @@ def load_tables(spark: SparkSession, archives: str, warehouse: str,
     manifest = manifest or MANIFEST
     work = work or work_dir(spark, "ingest")
     exports, damaged = unpack_exports(spark, archives, f"{work}/members")
+    erasing = table_exists(spark, warehouse, ERASED)
+
+    def paths(name: str) -> list[str]:
+        files = exports.get(name.lower())
+        if not files:
+            raise FileNotFoundError("; ".join([f"no file named {name}.csv in {archives}", *damaged]))
+        errors = [file["error"] for file in files if file["error"]]
+        if errors:
+            raise EncodingError("; ".join(errors))
+        return [file["path"] for file in files]
+
+    def list_new_orders() -> None:
+        """Orders of erased persons may be new in these exports."""
+        customers, orders = [scan_csv(spark, paths(name), RAW_SCHEMAS[name]) if name in exports else None
+                             for name in ("market_customers", "market_orders")]
+        extend_list(spark, warehouse, customers, orders)
 
     def load(name: str, table: str) -> LoadResult:
         try:
-            files = exports.get(name.lower())
-            if not files:
-                raise FileNotFoundError("; ".join([f"no file named {name}.csv in {archives}", *damaged]))
-            errors = [file["error"] for file in files if file["error"]]
-            if errors:
-                raise EncodingError("; ".join(errors))
+            found = paths(name)
+            select = None
+            if erasing and table in ERASED_BY:
+                listed.result()  # without the list nothing may be stored
+                select = partial(without_erased, spark, warehouse, table)
             schema = schemas[name.lower()] if schemas is not None else None
-            rows = load_csv_table(spark, [file["path"] for file in files], schema, warehouse, table,
-                                  rows_per_file, utf8_checked=True)
+            rows = load_csv_table(spark, found, schema, warehouse, table, rows_per_file, utf8_checked=True, select=select)
             return LoadResult(table, "loaded", rows)
         except Exception as exc:
             log.error("load of %s failed: %s", table, exc)
             return LoadResult(table, "failed", None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        listed = pool.submit(list_new_orders) if erasing else None
         futures = [pool.submit(load, name, table) for name, table in manifest.items()]
         return [f.result() for f in futures]
 

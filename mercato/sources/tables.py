@@ -17,7 +17,8 @@ machine's clock lags behind it.  So the newest commit is found from the folder
 listing alone; the record holds the row count and the schema, so reading a
 table needs no footer scan to infer it.
 
-Older versions are kept; removing them is left to the operator's retention job.
+Older versions are kept; removing them is left to the operator's retention job, but for
+those that :func:`remove_older_versions` may take away.
 """
 
 from __future__ import annotations
@@ -33,13 +34,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.sources.files import file_names, full_path, get_file, put_file
+from mercato.sources.files import file_names, folder_names, full_path, get_file, put_file, remove_folder
 
 log = logging.getLogger(__name__)
 
 # Largest number of rows written to a single data file.
 ROWS_PER_FILE = 50_000
 
+# Version folders that this run has begun to write.
+_WRITTEN: set[str] = set()
 
 
 class TableNotFoundError(FileNotFoundError):
@@ -80,6 +83,7 @@ def write_version(df: DataFrame, root: str, name: str,
     version = new_version()
     base = table_dir(root, name)
     path = f"{base}/v-{version}"
+    _WRITTEN.add(path)
     observation = Observation(f"rows_{name}_{version}".replace("-", "_"))
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (counted.write.mode("errorifexists")
@@ -114,6 +118,20 @@ def current(spark: SparkSession, root: str, name: str) -> TableVersion:
                         record["row_count"])
 
 
+def remove_older_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Removes what this run has written of a table's older and unfinished versions.
+
+    Returns the folders of other runs, which stay.
+    """
+    base, newest = table_dir(root, name), current(spark, root, name).path
+    older = [f"{base}/{folder}" for folder in folder_names(spark, base) if folder.startswith("v-") and f"{base}/{folder}" != newest]
+    for path in _WRITTEN.intersection(older):
+        remove_folder(spark, path)
+        _WRITTEN.discard(path)
+        older.remove(path)
+    return older
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str:
     """Version id of the newest committed version of a table."""
     return current(spark, root, name).path.rsplit("/v-", 1)[1]
