@@ -5,7 +5,8 @@ numbers, the distinct values it has already counted: (seller, order) pairs for
 the seller mart, (year, status, kind, value) tokens for fact_orders,
 (category, kind, value) tokens for category performance.  A batch adds only
 its values not seen before (an anti-join against the state) and the sums of its
-rows.  Everything is committed through a
+rows.  The new values are written first and counted from there, so that the state is read
+once.  Everything is committed through a
 :class:`~mercato.sources.snapshots.SnapshotStore` together with the batch id,
 so re-applying a batch - interrupted or not - never counts twice.
 
@@ -73,8 +74,8 @@ def merge_seller_batch(store: SnapshotStore, items_raw: DataFrame, batch_id: str
     sales = intermediate.int_order_items_sales(staging.stg_order_items(items_raw, source_tz))
     sums = sales.groupBy("seller_id").agg(F.sum("price").alias("batch_sales"))
     pairs = sales.select("seller_id", "order_id").distinct()
-    fresh = _new_values(pairs, store.read("pairs"), ["seller_id", "order_id"])
-    counts = fresh.groupBy("seller_id").agg(F.count(F.lit(1)).alias("batch_orders"))
+    fresh = store.write("pairs", _new_values(pairs, store.read("pairs"), ["seller_id", "order_id"]))
+    counts = fresh.rows.groupBy("seller_id").agg(F.count(F.lit(1)).alias("batch_orders"))
     delta = sums.join(counts, _null_safe_keys(sums, counts, ["seller_id"]), "left").select(
         sums["seller_id"], "batch_sales", "batch_orders")
     old = store.read("mart")
@@ -126,8 +127,8 @@ def merge_orders_batch(store: SnapshotStore, orders_raw: DataFrame, batch_id: st
     active = staged.where(is_active("order_status"))
     groups = active.select(
         F.year("order_purchase_timestamp").alias("order_purchase_year"), "order_status").distinct()
-    fresh = _new_values(order_tokens(staged), store.read("tokens"), ORDER_KEYS + ["kind", "value"])
-    counts = fresh.groupBy(*ORDER_KEYS).agg(
+    fresh = store.write("tokens", _new_values(order_tokens(staged), store.read("tokens"), ORDER_KEYS + ["kind", "value"]))
+    counts = fresh.rows.groupBy(*ORDER_KEYS).agg(
         F.count_if(F.col("kind") == "order").alias("new_orders"),
         F.count_if(F.col("kind") == "customer").alias("new_customers"))
     delta = groups.join(counts, _null_safe_keys(groups, counts, ORDER_KEYS), "left").select(
@@ -188,8 +189,8 @@ def merge_product_batch(store: SnapshotStore, items_raw: DataFrame, orders_raw:
             F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("value")),
         )).alias("t")).select("category", "t.kind", "t.value").where(
         F.col("value").isNotNull()).distinct()
-    fresh = _new_values(tokens, store.read("tokens"), ["category", "kind", "value"])
-    counts = fresh.groupBy("category").agg(
+    fresh = store.write("tokens", _new_values(tokens, store.read("tokens"), ["category", "kind", "value"]))
+    counts = fresh.rows.groupBy("category").agg(
         F.count_if(F.col("kind") == "product").alias("b_products"),
         F.count_if(F.col("kind") == "order").alias("b_orders"))
     delta = sums.join(counts, "category", "left")

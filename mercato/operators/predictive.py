@@ -32,6 +32,9 @@ from mercato.operators.incremental import latest_per_key, order_version
 from mercato.operators.reports import COUNTRY_LAT, COUNTRY_LNG
 
 TRAINING_PARTITIONS = 32
+# Rows that a model learns from, about: boosting passes over them many times, and a few
+# features gain nothing from more.  Beyond that, a sample by hash of the ids is taken.
+TRAINING_ROWS = 2_000_000
 SEED = 42
 # Orders bought (local time) before this date train the models; later ones are scored.
 DEFAULT_CUTOFF = dt.date(2019, 1, 1)
@@ -120,14 +123,17 @@ def fulfilment_features(orders: DataFrame) -> list:
 
 
 def _train_and_score(examples: DataFrame, label: str, features: list[str],
-                     train_mask, score_mask, id_columns: list[str], output: str) -> DataFrame:
+                     train_mask, score_mask, id_columns: list[str], output: str,
+                     training_rows: int = TRAINING_ROWS) -> DataFrame:
     filled = examples.fillna(0.0, subset=features)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     model = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
                           stepSize=0.1, seed=SEED)
     # The trees sample their split candidates; a fixed partitioning and row order of
     # the training rows make that sample, and so the model, the same on any cluster.
-    training = (filled.where(train_mask)
+    known = filled.where(train_mask)
+    sampled = F.pmod(F.xxhash64(*id_columns[:2]), F.lit(max(known.count(), 1))) < training_rows
+    training = (known.where(sampled)
                 .repartition(TRAINING_PARTITIONS, *id_columns[:2])
                 .sortWithinPartitions(*id_columns[:2]))
     fitted = Pipeline(stages=[assembler, model]).fit(training)

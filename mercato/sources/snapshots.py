@@ -28,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +41,13 @@ from mercato.sources.tables import ROWS_PER_FILE, new_version
 log = logging.getLogger(__name__)
 
 
+class Written(NamedTuple):
+    """Rows of a part that are on disk, but invisible until a commit names them."""
+
+    folder: str
+    count: int
+    rows: DataFrame
+
 
 class SnapshotStore:
     """A named group of parts under ``root`` with a batch-aware commit log."""
@@ -79,8 +87,17 @@ class SnapshotStore:
         paths = [f"{self.base}/{part}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schemas[part]).parquet(*paths)
 
-    def commit(self, batch_id: str, replace: dict[str, DataFrame] | None = None,
-               append: dict[str, DataFrame] | None = None,
+    def write(self, part: str, df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> Written:
+        """Write rows of a part ahead of their commit, so that other parts can be computed from them."""
+        folder = f"v-{new_version()}"
+        path = f"{self.base}/{part}/{folder}"
+        observation = Observation(f"rows_{part}_{folder}".replace("-", "_"))
+        (df.select(*self.schemas[part].names).observe(observation, F.count(F.lit(1)).alias("n"))
+         .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(path))
+        return Written(folder, int(observation.get["n"]), self.spark.read.schema(self.schemas[part]).parquet(path))
+
+    def commit(self, batch_id: str, replace: dict[str, DataFrame | Written] | None = None,
+               append: dict[str, DataFrame | Written] | None = None,
                rows_per_file: int = ROWS_PER_FILE) -> dict[str, int]:
         """Write the new parts, then record them with ``batch_id`` in one commit line.
 
@@ -90,19 +107,13 @@ class SnapshotStore:
         parts = {k: list(v) for k, v in ((latest or {}).get("parts") or {}).items()}
         rows = dict((latest or {}).get("rows") or {})
         for mode, frames in (("replace", replace or {}), ("append", append or {})):
-            for part, df in frames.items():
-                folder = f"v-{new_version()}"
-                written = df.select(*self.schemas[part].names)
-                observation = Observation(f"rows_{part}_{folder}".replace("-", "_"))
-                (written.observe(observation, F.count(F.lit(1)).alias("n"))
-                 .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
-                 .parquet(f"{self.base}/{part}/{folder}"))
-                written_rows = int(observation.get["n"])
-                rows[part] = written_rows if mode == "replace" else rows.get(part, 0) + written_rows
+            for part, given in frames.items():
+                written = given if isinstance(given, Written) else self.write(part, given, rows_per_file)
                 if mode == "replace":
-                    parts[part] = [folder]
+                    parts[part], rows[part] = [written.folder], written.count
                 else:
-                    parts[part] = parts.get(part, []) + [folder]
+                    parts[part] = parts.get(part, []) + [written.folder]
+                    rows[part] = rows.get(part, 0) + written.count
         seq = 0 if latest is None else latest["seq"] + 1
         record = {"seq": seq, "batch_id": batch_id, "parts": parts, "rows": rows,
                   "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}

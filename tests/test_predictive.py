@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from mercato.operators import predictive
 from mercato.operators.promises import delivery_promise
 from mercato.plans import jobs
 
@@ -28,6 +29,17 @@ def test_review_model_is_deterministic(spark, data_dir):
     assert first == second and first
 
 
+def test_a_model_learns_from_a_bounded_number_of_rows(spark, monkeypatch):
+    seen = []
+    fit = predictive.Pipeline.fit
+    monkeypatch.setattr(predictive.Pipeline, "fit", lambda self, rows: (seen.append(rows.count()), fit(self, rows))[1])
+    rows = spark.range(4000).selectExpr("id", "id % 7 other", "double(id % 10) x", "double(id % 10 > 4) label")
+    for bound in (1000, 4000):
+        found = predictive._train_and_score(rows, "label", ["x"], F.col("id") < 3000, F.col("id") >= 3000, ["id", "other"], "p", bound)
+        assert found.where("(p > 0.5) = (id % 10 > 4)").count() == 1000
+    assert 800 < seen[0] < 1200 and seen[1] == 3000
+
+
 def test_zip_clusters_cover_every_prefix_once(spark, data_dir):
     root = f"{data_dir}/odd"
     areas = jobs.zip_area_clusters(spark, root)
