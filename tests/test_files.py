@@ -13,6 +13,7 @@ from mercato.sources.archives import UnsafeMemberError, safe_member_path, unpack
 from mercato.sources.files import local_path
 from mercato.sources.csv import (
     EmptyInputError,
+    SchemaMismatchError,
     read_csv_checked,
     scan_csv,
     write_csv,
@@ -228,3 +229,39 @@ def test_ingest_replaces_and_keeps_failed_table(spark, scratch):
 def test_uppercase_columns(spark):
     df = spark.createDataFrame([(1, "a")], "product_id int, product_name_lenght string")
     assert uppercase_columns(df).columns == ["PRODUCT_ID", "PRODUCT_NAME_LENGHT"]
+
+
+def _split_rows(spark, path, split_bytes=8_000, **options):
+    """The rows of a file that many tasks read."""
+    df = scan_csv(spark, path, SCHEMA, split_bytes=split_bytes, **options)
+    return df.rdd.getNumPartitions(), Counter(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_line_breaks_in_fields(spark, scratch, line_end):
+    folder = _folder(scratch)
+    texts = ['"a,b ""q""\r\nline\rx\n\ny"', '""', "", " pad ", '"""\n"""', '"' + 'long, "",\n' * 40 + '"', "plain é"]
+    lines = ["﻿txt,id,val"] + [f"{texts[i % 7]},{i},{'' if i % 5 == 0 else i / 4}" for i in range(3000)] + ["", "last,x,1"]
+    path = _write(f"{folder}/big.csv", line_end.join(lines).encode("utf-8"))
+    tasks, rows = _split_rows(spark, path)
+    assert tasks > 10
+    assert rows == Counter(tuple(r) for r in scan_csv(spark, path, SCHEMA).collect())
+    assert sum(rows.values()) == 3001 and rows[("0", 'a,b "q"\r\nline\rx\n\ny', None)] == 1
+
+
+def test_quotes_inside_unquoted_fields_leave_a_file_whole(spark, scratch):
+    folder = _folder(scratch)
+    lines = ["id,txt,val"] + [f'{i},5" pipe,1' if i == 700 else f'{i},"x\ny",1' for i in range(2000)]
+    path = _write(f"{folder}/big.csv", ("\n".join(lines) + "\n").encode("utf-8"))
+    tasks, rows = _split_rows(spark, path)
+    assert tasks == 1 and rows[("700", '5" pipe', 1.0)] == 1 and sum(rows.values()) == 2000
+
+
+def test_many_tasks_reject_an_extra_field_and_another_header(spark, scratch):
+    folder = _folder(scratch)
+    body = b"".join(b"%d,a,1\n" % i for i in range(3000))
+    with pytest.raises(Exception, match="(?i)malformed"):
+        _split_rows(spark, _write(f"{folder}/extra.csv", b"id,txt,val\n" + body + b"2,b,3,4\n"))
+    paths = [_write(f"{folder}/one.csv", b"id,txt,val\n" + body), _write(f"{folder}/two.csv", b"txt,id,val\n" + body)]
+    with pytest.raises(SchemaMismatchError):
+        _split_rows(spark, paths)
