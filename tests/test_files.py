@@ -265,3 +265,13 @@ def test_many_tasks_reject_an_extra_field_and_another_header(spark, scratch):
     paths = [_write(f"{folder}/one.csv", b"id,txt,val\n" + body), _write(f"{folder}/two.csv", b"txt,id,val\n" + body)]
     with pytest.raises(SchemaMismatchError):
         _split_rows(spark, paths)
+
+
+def test_load_unpacks_only_the_exports_it_needs(spark, scratch):
+    folder = _folder(f"{scratch}/archives")
+    _zip(f"{folder}/a.zip", {"category_translation.csv": b"product_category_name,product_category_name_english\na,b\n",
+                             "market_sellers.csv": b"not needed"})
+    results = load_tables(spark, folder, f"{scratch}/warehouse", {"category_translation": "T"}, work=f"{scratch}/work")
+    assert results[0].row_count == 1
+    found = [name for _, _, files in os.walk(f"{local_path(scratch)}/work") for name in files]
+    assert len(found) == 1 and found[0].endswith("category_translation.csv")
