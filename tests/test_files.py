@@ -182,6 +182,30 @@ def test_recode_chunks_keeps_split_characters_and_line_endings():
         b"".join(recode_chunks(io.BytesIO(b"abc\xe2\x82"), "UTF-8", "UTF-8", 2))
 
 
+def test_many_tasks_transcode_one_large_file(spark, scratch, monkeypatch):
+    from mercato.sources import text
+
+    whole = []
+    monkeypatch.setattr(text, "_convert_large", lambda *args, run=text._convert_large: whole.append(args[1]) or run(*args))
+    folder = _folder(scratch)
+    lines = "".join(f"{i},são €\U0001f600{'ü' * (i % 7)}\r\n" for i in range(2000))
+    good = _write(f"{folder}/good.csv", lines.encode("utf-8"))
+    # Made-up corruption: a character without its last byte, and one that is only a last byte.
+    _write(f"{folder}/cut.csv", lines.encode("utf-8")[:30_000] + b"\xe2\x82" + b"a" * 9_000)
+    _write(f"{folder}/stray.csv", b"a" * 8_000 + b"\x82" + b"a" * 8_000)
+    _write(f"{folder}/small.csv", b"abc\n")
+    report = transcode_text(spark, folder, "UTF-8", "UTF-8", strict=False, split_bytes=1_001)
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("cut.csv", False), ("good.csv", True), ("small.csv", True), ("stray.csv", False)]
+    assert len(whole[0]) == 3
+    assert open(f"{folder}/good_utf8.csv", "rb").read() == open(good, "rb").read()
+    assert sorted(os.listdir(folder)) == ["cut.csv", "good.csv", "good_utf8.csv", "small.csv", "small_utf8.csv", "stray.csv"]
+    latin = _folder(f"{scratch}/latin")
+    _write(f"{latin}/a.csv", ("são\xa0\xbf\n" * 3000).encode("latin-1"))
+    transcode_text(spark, latin, "ISO-8859-1", "UTF-8", split_bytes=1_000)
+    assert open(f"{latin}/a_utf8.csv", "rb").read() == ("são\xa0\xbf\n" * 3000).encode("utf-8")
+
+
 def _export(spark, scratch, name, rows) -> bytes:
     # One file, as an export arrives.
     df = spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1)
