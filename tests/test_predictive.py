@@ -40,6 +40,20 @@ def test_a_model_learns_from_a_bounded_number_of_rows(spark, monkeypatch):
     assert 800 < seen[0] < 1200 and seen[1] == 3000
 
 
+def test_examples_are_computed_once_for_training_and_scoring(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(400).selectExpr("id", "id AS pair", "CAST(id % 2 AS double) AS low", "CAST(id % 3 AS double) AS x")
+    scored = predictive._train_and_score(rows.mapInPandas(counted, rows.schema), "low", ["x"], F.col("id") < 200,
+                                         F.col("id") >= 200, ["id", "pair"], "p_low")
+    assert len(scored.collect()) == 200 and computed.value == 400
+
+
 def test_zip_clusters_cover_every_prefix_once(spark, data_dir):
     root = f"{data_dir}/odd"
     areas = jobs.zip_area_clusters(spark, root)
