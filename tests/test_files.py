@@ -15,6 +15,7 @@ from mercato.sources.csv import (
     EmptyInputError,
     SchemaMismatchError,
     read_csv_checked,
+    require_rows,
     scan_csv,
     write_csv,
 )
@@ -106,6 +107,22 @@ def test_guard_missing_empty_header_only(spark, scratch):
         read_csv_checked(spark, _write(f"{folder}/head.csv", b"id,txt,val\n"), SCHEMA)
 
 
+def test_guard_computes_one_partition(spark, scratch):
+    seen = f"{local_path(scratch)}/seen"
+    os.makedirs(seen)
+
+    def noted(batches):
+        for batch in batches:
+            open(f"{seen}/{batch['id'].min()}", "w").close()
+            yield batch
+
+    rows = spark.range(0, 80, 1, 8)
+    require_rows(rows.mapInPandas(noted, rows.schema), "rows")
+    assert os.listdir(seen) == ["0"]
+    # The first partitions have no row.
+    assert require_rows(rows.where("id >= 70"), "rows").count() == 10
+
+
 def test_csv_round_trip(spark, scratch):
     rows = [("1", 'quote " and, comma', 1.0), ("2", "", None), ("3", None, 2.5),
             ("4", "multi\nline\r\nfield", -0.5), ("5", "  spaces  ", 3.0)]
