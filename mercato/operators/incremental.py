incremental_fact_orders: read each batch of orders once

Symptom: Merging a batch scanned its order rows twice, once for the new ids and once for the list of groups.
Evidence: Over 423,061 orders in ten batches the merges read 14,493,445 rows; the plans had 69 exchanges and 29 joins.
Fix: An order row without an id now leaves a token for its group, so the new tokens alone give groups and counts, which are added to the mart by one aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 821 -> 731 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 4.63 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2639 -> 1981 s, shuffle 11.71 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 42.81 -> 26.52 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 796 -> 643 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 4.57 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -105,41 +105,35 @@ def orders_store(spark: SparkSession, root: str,
 
 
 def order_tokens(stg_orders: DataFrame) -> DataFrame:
-    """Distinct (year, status, kind, value) of active orders: one token per order and per account."""
-    active = stg_orders.where(is_active("order_status"))
-    tokens = active.select(
-        F.year("order_purchase_timestamp").alias("order_purchase_year"),
-        "order_status",
-        F.explode(F.array(
-            F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("value")),
-            F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("value")),
-        )).alias("t"))
-    return (tokens.select(*ORDER_KEYS, "t.kind", "t.value")
-            .where(F.col("value").isNotNull()).distinct())
+    """Distinct (year, status, kind, value) of active orders: one token per order and per account.
+
+    A missing id leaves a token without kind and value, which only keeps the group.
+    """
+    active = stg_orders.where(is_active("order_status")).select(
+        F.year("order_purchase_timestamp").alias("order_purchase_year"), "order_status", "order_id", "customer_id")
+    tokens = active.select(*ORDER_KEYS, F.explode(F.array(*[
+        F.struct(F.when(F.col(name).isNotNull(), kind).alias("kind"), F.col(name).alias("value"))
+        for kind, name in (("order", "order_id"), ("customer", "customer_id"))])).alias("t"))
+    return tokens.select(*ORDER_KEYS, "t.kind", "t.value").distinct()
 
 
 def merge_orders_batch(store: SnapshotStore, orders_raw: DataFrame, batch_id: str,
                        source_tz: str = "UTC") -> bool:
-    """Merge raw order rows into fact_orders; False when the batch was already applied."""
+    """Merge raw order rows into fact_orders; False when the batch was already applied.
+
+    The new tokens alone tell the new counts and groups, so the batch is read once.
+    """
     if store.applied(batch_id):
         return False
-    staged = staging.stg_orders(orders_raw, source_tz)
-    active = staged.where(is_active("order_status"))
-    groups = active.select(
-        F.year("order_purchase_timestamp").alias("order_purchase_year"), "order_status").distinct()
-    fresh = store.write("tokens", _new_values(order_tokens(staged), store.read("tokens"), ORDER_KEYS + ["kind", "value"]))
-    counts = fresh.rows.groupBy(*ORDER_KEYS).agg(
-        F.count_if(F.col("kind") == "order").alias("new_orders"),
-        F.count_if(F.col("kind") == "customer").alias("new_customers"))
-    delta = groups.join(counts, _null_safe_keys(groups, counts, ORDER_KEYS), "left").select(
-        *[groups[k] for k in ORDER_KEYS], "new_orders", "new_customers")
-    old = store.read("mart")
-    merged = old.join(delta, _null_safe_keys(old, delta, ORDER_KEYS), "full").select(
-        *[F.coalesce(old[k], delta[k]).alias(k) for k in ORDER_KEYS],
-        (F.coalesce(F.col("cnt_distinct_order"), F.lit(0))
-         + F.coalesce(F.col("new_orders"), F.lit(0))).alias("cnt_distinct_order"),
-        (F.coalesce(F.col("cnt_distinct_customer"), F.lit(0))
-         + F.coalesce(F.col("new_customers"), F.lit(0))).alias("cnt_distinct_customer"))
+    tokens = order_tokens(staging.stg_orders(orders_raw, source_tz))
+    fresh = store.write("tokens", _new_values(tokens, store.read("tokens"), ORDER_KEYS + ["kind", "value"]))
+    added = fresh.rows.select(
+        *ORDER_KEYS,
+        F.when(F.col("kind") == "order", 1).otherwise(0).alias("cnt_distinct_order"),
+        F.when(F.col("kind") == "customer", 1).otherwise(0).alias("cnt_distinct_customer"))
+    merged = store.read("mart").unionByName(added).groupBy(*ORDER_KEYS).agg(
+        F.sum("cnt_distinct_order").alias("cnt_distinct_order"),
+        F.sum("cnt_distinct_customer").alias("cnt_distinct_customer"))
     store.commit(batch_id, replace={"mart": merged}, append={"tokens": fresh})
     return True
 

@@ -15,6 +15,15 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def _counted(df, reads):
+    """The same rows, each of which adds one to ``reads`` whenever it is read."""
+    def count(parts):
+        for part in parts:
+            reads.add(part.num_rows)
+            yield part
+    return df.mapInArrow(count, df.schema)
+
+
 def test_seller_merge_equals_rebuild(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     store = incremental.seller_store(spark, scratch)
@@ -43,6 +52,28 @@ def test_orders_merge_with_null_year_and_interruption(spark, data_dir, scratch):
     assert any(key[0] is None for key in merged)
 
 
+def test_orders_merge_reads_each_batch_once(spark, scratch):
+    """Groups whose rows have no id stay in the mart, with counts of zero."""
+    def order(order_id, customer_id, status, bought):
+        return order_id, customer_id, status, bought, None, None, None, None
+
+    bought = "2018-05-01 10:00:00"
+    batches = [
+        [order("o1", "c1", "shipped", bought), order("o1", "c1", "shipped", bought), order(None, None, "approved", bought)],
+        [order("o1", "c2", "shipped", bought), order(None, "c1", "shipped", bought), order("o2", None, "delivered", None),
+         order(None, None, "approved", bought), order(None, None, "delivered", bought), order("o3", "c3", "canceled", bought)],
+        [],
+    ]
+    store = incremental.orders_store(spark, scratch)
+    for i, rows in enumerate(batches):
+        reads = spark.sparkContext.accumulator(0)
+        batch = spark.createDataFrame(rows, RAW_SCHEMAS["market_orders"])
+        assert incremental.merge_orders_batch(store, _counted(batch, reads), f"b{i}")
+        assert reads.value == len(rows)
+    assert _rows(store.read("mart")) == Counter([
+        (2018, "shipped", 1, 2), (2018, "approved", 0, 0), (2018, "delivered", 0, 0), (None, "delivered", 1, 0)])
+
+
 def test_upsert_customers_repeated_batch(spark, scratch):
     schema = RAW_SCHEMAS["market_customers"]
     first = spark.createDataFrame([("c1", "u1", "01037", "Sao Paulo ", "SP"),
