incremental_fact_seller_performance: read each batch of lines once

Symptom: Merging a batch scanned its item lines twice, once for the sales and once for the (seller, order) pairs.
Evidence: Over the larger test tables, in ten batches, the merges read 16,659,633 rows; the plans had 79 exchanges and 29 joins.
Fix: The lines are summed by seller and order in one pass. These sums are stored with a flag for new pairs, and give both the sales and the order counts. Stores written before go on as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 668 -> 490 s, shuffle 2.33 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.63 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 152 -> 153 MB; at 6 GB of input CPU 2365 -> 1654 s, shuffle 13.91 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 32.53 -> 21.60 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 407 -> 411 MB; with hot keys, at 1 GB of input CPU 711 -> 577 s, shuffle 2.19 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 152 -> 153 MB.

@@ -5,12 +5,13 @@ numbers, the distinct values it has already counted: (seller, order) pairs for
 the seller mart, (year, status, kind, value) tokens for fact_orders,
 (category, kind, value) tokens for category performance.  A batch adds only
 its values not seen before (an anti-join against the state) and the sums of its
-rows.  The new values are written first and counted from there, so that the state is read
-once.  Everything is committed through a
+rows.  The seller mart stores all pairs of a batch instead, with their sales and
+a flag for the new ones.  The new values are written first and counted from
+there, so that the state is read once.  Everything is committed through a
 :class:`~mercato.sources.snapshots.SnapshotStore` together with the batch id,
 so re-applying a batch - interrupted or not - never counts twice.
 
-The anti-joins shuffle on the full distinct key (seller *and* order, group
+These joins shuffle on the full distinct key (seller *and* order, group
 *and* value), so a hot seller or category is spread over many tasks.
 """
 
@@ -47,9 +48,16 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Colum
     return cond
 
 
-def _new_values(batch: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` (already distinct) whose key is not in ``seen``; NULL keys compare equal."""
-    return batch.join(seen, on=_null_safe_keys(batch, seen, keys), how="left_anti")
+def _new_values(batch: DataFrame, seen: DataFrame, keys: list[str], flag: str | None = None) -> DataFrame:
+    """Rows of ``batch`` (already distinct) whose key is not in ``seen``; NULL keys compare equal.
+
+    With ``flag``, all rows stay and that column tells which are new; ``seen`` must be distinct then.
+    """
+    if flag is None:
+        return batch.join(seen, on=_null_safe_keys(batch, seen, keys), how="left_anti")
+    seen = seen.select(*keys, F.lit(True).alias("_seen"))
+    return batch.join(seen, on=_null_safe_keys(batch, seen, keys), how="left").select(
+        batch["*"], F.col("_seen").isNull().alias(flag))
 
 
 # --- seller mart -------------------------------------------------------------
@@ -57,7 +65,9 @@ def _new_values(batch: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame
 SELLER_SCHEMAS = {
     "mart": _schema(("seller_id", STRING), ("total_sales_value", T.DecimalType(20, 2)),
                     ("order_count", BIGINT)),
-    "pairs": _schema(("seller_id", STRING), ("order_id", STRING)),
+    # What each batch sold by seller and order, and whether it was the first with that pair.
+    "pairs": _schema(("seller_id", STRING), ("order_id", STRING),
+                     ("sales_value", T.DecimalType(20, 2)), ("is_new", T.BooleanType())),
 }
 
 
@@ -68,23 +78,26 @@ def seller_store(spark: SparkSession, root: str,
 
 def merge_seller_batch(store: SnapshotStore, items_raw: DataFrame, batch_id: str,
                        source_tz: str = "UTC") -> bool:
-    """Merge raw item lines into the seller mart; False when the batch was already applied."""
+    """Merge raw item lines into the seller mart; False when the batch was already applied.
+
+    The stored pairs carry the batch's sales, so the batch is read once for sums and counts.
+    """
     if store.applied(batch_id):
         return False
     sales = intermediate.int_order_items_sales(staging.stg_order_items(items_raw, source_tz))
-    sums = sales.groupBy("seller_id").agg(F.sum("price").alias("batch_sales"))
-    pairs = sales.select("seller_id", "order_id").distinct()
-    fresh = store.write("pairs", _new_values(pairs, store.read("pairs"), ["seller_id", "order_id"]))
-    counts = fresh.rows.groupBy("seller_id").agg(F.count(F.lit(1)).alias("batch_orders"))
-    delta = sums.join(counts, _null_safe_keys(sums, counts, ["seller_id"]), "left").select(
-        sums["seller_id"], "batch_sales", "batch_orders")
+    pairs = sales.groupBy("seller_id", "order_id").agg(F.sum("price").alias("sales_value"))
+    # Pairs stored without the flag were all new.
+    counted = store.read("pairs").where(F.coalesce("is_new", F.lit(True)))
+    sold = store.write("pairs", _new_values(pairs, counted, ["seller_id", "order_id"], flag="is_new"))
+    delta = sold.rows.groupBy("seller_id").agg(
+        F.sum("sales_value").alias("batch_sales"), F.count_if("is_new").alias("batch_orders"))
     old = store.read("mart")
     merged = old.join(delta, _null_safe_keys(old, delta, ["seller_id"]), "full").select(
         F.coalesce(old["seller_id"], delta["seller_id"]).alias("seller_id"),
         _plus("total_sales_value", "batch_sales").cast("decimal(20,2)").alias("total_sales_value"),
         (F.coalesce(F.col("order_count"), F.lit(0)) + F.coalesce(F.col("batch_orders"), F.lit(0)))
         .alias("order_count"))
-    store.commit(batch_id, replace={"mart": merged}, append={"pairs": fresh})
+    store.commit(batch_id, replace={"mart": merged}, append={"pairs": sold})
     return True
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from mercato.operators import incremental
 from mercato.plans.jobs import fact_orders, fact_seller_performance
 from mercato.sources.raw import RAW_SCHEMAS, read_raw
+from mercato.sources.snapshots import SnapshotStore
 
 
 def _rows(df):
@@ -34,6 +36,38 @@ def test_seller_merge_equals_rebuild(spark, data_dir, scratch):
     assert _rows(store.read("mart")) == _rows(fact_seller_performance(spark, root))
 
 
+def test_seller_merge_reads_each_batch_once(spark, scratch):
+    """Lines of one order in several batches, repeated lines, and lines without a seller, order or price."""
+    def line(seller, order, price):
+        return order, 1, "p1", seller, None, price, None
+
+    batches = [
+        [line("s1", "o1", 10.0), line("s1", "o1", 10.0), line("s1", None, 1.5), line(None, "o1", 2.0), line("s2", "o2", None)],
+        [line("s1", "o1", 0.25), line("s1", "o3", 5.0), line("s1", None, 1.5), line(None, "o1", 2.0), line("s3", "o2", 7.0)],
+        [line("s1", "o1", 0.25), line("s3", "o2", -7.0)],
+        [],
+    ]
+    store = incremental.seller_store(spark, scratch)
+    for i, rows in enumerate(batches):
+        reads = spark.sparkContext.accumulator(0)
+        batch = spark.createDataFrame(rows, RAW_SCHEMAS["market_order_items"])
+        assert incremental.merge_seller_batch(store, _counted(batch, reads), f"b{i}")
+        assert reads.value == len(rows)
+    assert _rows(store.read("mart")) == Counter([
+        ("s1", Decimal("28.50"), 3), (None, Decimal("4.00"), 1), ("s3", Decimal("0.00"), 1)])
+
+
+def test_seller_merge_continues_a_store_of_bare_pairs(spark, scratch):
+    name, mart = "fact_seller_performance_merged", incremental.SELLER_SCHEMAS["mart"]
+    pairs = spark.createDataFrame([("s1", "o1")], "seller_id string, order_id string")
+    SnapshotStore(spark, scratch, name, {"mart": mart, "pairs": pairs.schema}).commit(
+        "b0", replace={"mart": spark.createDataFrame([("s1", Decimal("10.00"), 1)], mart)}, append={"pairs": pairs})
+    store = incremental.seller_store(spark, scratch)
+    lines = [("o1", 2, "p1", "s1", None, 1.0, None), ("o2", 1, "p1", "s1", None, 2.0, None)]
+    incremental.merge_seller_batch(store, spark.createDataFrame(lines, RAW_SCHEMAS["market_order_items"]), "b1")
+    assert _rows(store.read("mart")) == Counter([("s1", Decimal("13.00"), 2)])
+
+
 def test_orders_merge_with_null_year_and_interruption(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     store = incremental.orders_store(spark, scratch)
