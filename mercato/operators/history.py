@@ -53,14 +53,18 @@ def add_export(store: SnapshotStore, orders: DataFrame, day: dt.date) -> bool:
         F.when(F.col("old.order_id").isNotNull(), F.struct("old.*")).alias("old"),
         F.when(F.col("new.order_id").isNotNull(), F.struct("new.*", F.lit(day).alias("valid_from"))).alias("new"),
         (F.col("new.order_id").isNull() | (F.col("old.order_id").isNotNull() & same)).alias("stays"))
-    merged.persist(StorageLevel.DISK_ONLY)  # both parts come from one join
+    # Both parts come from one join. Few orders change, so few rows hold a closed version too.
+    versions = merged.select(
+        F.when(F.col("stays"), F.col("old")).otherwise(F.col("new")).alias("current"),
+        F.when(~F.col("stays"), F.col("old")).alias("closed")).select("current.*", "closed")
+    versions.persist(StorageLevel.DISK_ONLY)
     try:
         store.commit(
             day.isoformat(),
-            replace={"current": merged.select(F.when(F.col("stays"), F.col("old")).otherwise(F.col("new")).alias("v")).select("v.*")},
-            append={"closed": merged.where(~F.col("stays") & F.col("old").isNotNull()).select("old.*", F.lit(day).alias("valid_to"))})
+            replace={"current": versions.drop("closed")},
+            append={"closed": versions.where(F.col("closed").isNotNull()).select("closed.*", F.lit(day).alias("valid_to"))})
     finally:
-        merged.unpersist()
+        versions.unpersist()
     return True
 
 

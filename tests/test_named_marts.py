@@ -61,3 +61,18 @@ def test_history_of_orders(spark, scratch):
         ("y", days[0], days[2], a, None), ("y", days[2], None, a, b), ("z", days[1], None, None, None)]
     with pytest.raises(ValueError, match="before"):
         history.add_export(store, exports[0], dt.date(2020, 1, 2))
+
+
+def test_history_keeps_closed_versions_of_changed_orders_only(spark, scratch, monkeypatch):
+    """What is kept between the writes has one version of an order that stays; a row without an id stays as well."""
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, level: kept.append(df) or persist(df, level))
+    store = history.history_store(spark, scratch)
+    first, second, a = dt.date(2020, 1, 1), dt.date(2020, 1, 8), "2019-12-01 00:00:00"
+    history.add_export(store, orders(spark, ("x", None, None, None), ("y", a, None, None), (None, a, None, None)), first)
+    history.add_export(store, orders(spark, ("x", a, None, None), ("x", None, None, None), ("y", a, None, None)), second)
+    assert [r["order_id"] for r in kept[-1].where("closed IS NOT NULL").collect()] == ["x"]
+    found = [(r["order_id"], r["order_approved_at"], r["valid_from"], r["valid_to"]) for r in history.order_history(store).collect()]
+    assert sorted(found, key=str) == sorted([
+        ("x", None, first, second), ("x", a, second, None), ("y", a, first, None), (None, None, None, None)], key=str)
